@@ -27,7 +27,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tidemark.operators.capture import batch_page, filter_new_or_changed, filter_new_rows
+from tidemark.operators.capture import (
+    assign_pages,
+    batch_page,
+    filter_new_or_changed,
+    filter_new_rows,
+)
 from tidemark.operators.conform import conform_schema
 from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, append, bounded_broadcast, upsert
 from tidemark.operators.marks import EMPTY_MARK, Mark, read_mark, session_now, ts_literal
@@ -57,6 +62,7 @@ class SyncContext:
     null_token: str = DEFAULT_NULL_TOKEN
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     cleanup_staging: bool = False
+    observed_marks: dict = field(default_factory=dict)
 
     def clock(self) -> dt.datetime:
         return self.now if self.now is not None else session_now(self.spark)
@@ -76,6 +82,8 @@ class SyncResult:
 
 def current_target(ctx: SyncContext, spec: TableSpec) -> DataFrame | None:
     """The target's current rows in the spec's schema, or ``None`` when it is missing."""
+    if ctx.store.latest(spec.name) is not None:
+        return ctx.store.read(spec.name, spec.schema)
     t = ctx.store.read(spec.name)
     return None if t is None else conform_schema(t, spec.schema, by_position=False)
 
@@ -151,7 +159,7 @@ def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mar
     else:
         new = upsert(target, frozen, spec.target_key, batch_rows=rows,
                      max_broadcast_rows=ctx.max_broadcast_rows)
-    return _publish_counted(ctx, spec.name, new, run_id)
+    return _publish_counted(ctx, spec.name, new, run_id, spec)
 
 
 def sync_table(ctx: SyncContext, spec: TableSpec, run_id: str, *,
@@ -172,31 +180,22 @@ def sync_table(ctx: SyncContext, spec: TableSpec, run_id: str, *,
 
 def sync_table_paged(ctx: SyncContext, spec: TableSpec, run_id: str, page_size: int = 1000,
                      lookback: dt.timedelta = dt.timedelta(0)) -> SyncResult:
-    """Sync reading the delta in pages of ``page_size`` rows in source-key order.
+    """Sync with the delta split into pages of ``page_size`` rows in key order.
 
-    The mark is frozen once before the first page; each page is a bounded read
-    above the previous page's largest key, transformed and staged in its own
-    folder; all pages are then loaded and published together as one version.
+    The mark is frozen once. Every delta row gets the number of its page from
+    its exact rank in key order (``assign_pages``), and the pages are staged in
+    one write, each in its own folder (``page=<n>``); all pages are then loaded
+    and published together as one version. No page is read twice and none is
+    skipped, and the work is one distributed pass rather than one job per page.
     """
     target = current_target(ctx, spec)
     mark = target_mark(ctx, spec, target)
-    delta = capture(ctx, spec, mark, lookback)
-    base = stage_path(ctx.stage_root, spec.source, run_id)
-    staged: list[StagedBatch] = []
-    cursor = None
-    while True:
-        page = batch_page(delta, spec.source_key, cursor, page_size)
-        batch = build_batch(ctx, spec, page)
-        s = stage_csv(batch, f"{base}/page-{len(staged) + 1:06d}", null_token=ctx.null_token,
-                      key=spec.target_key)
-        if s.rows == 0:
-            break
-        staged.append(s)
-        if s.rows < page_size:
-            break
-        cursor = s.max_key
-    version, rows = load_staged(ctx, spec, target, mark, staged, run_id)
-    return SyncResult(spec.name, mark, sum(s.rows for s in staged), rows, version, staged)
+    batch = build_batch(ctx, spec, capture(ctx, spec, mark, lookback))
+    paged = assign_pages(batch, spec.target_key, page_size)
+    staged = stage_csv(paged, stage_path(ctx.stage_root, spec.source, run_id),
+                       null_token=ctx.null_token, key=spec.target_key, partition_by="page")
+    version, rows = load_staged(ctx, spec, target, mark, [staged], run_id)
+    return SyncResult(spec.name, mark, staged.rows, rows, version, [staged])
 
 
 def catch_up(ctx: SyncContext, spec: TableSpec, run_id: str, page_size: int = 1000,
@@ -209,25 +208,46 @@ def catch_up(ctx: SyncContext, spec: TableSpec, run_id: str, page_size: int = 10
     """
     results = []
     rnd = 0
+    mark = None
     while max_rounds is None or rnd < max_rounds:
         rnd += 1
         rid = f"{run_id}-r{rnd:05d}"
         target = current_target(ctx, spec)
-        mark = target_mark(ctx, spec, target)
+        if mark is None:
+            mark = target_mark(ctx, spec, target)
         page = batch_page(capture(ctx, spec, mark), spec.source_key, None, page_size)
         staged = stage_batch(ctx, spec, build_batch(ctx, spec, page), rid)
         if staged.rows == 0:
             break
         version, rows = load_staged(ctx, spec, target, mark, [staged], rid)
         results.append(SyncResult(spec.name, mark, staged.rows, rows, version, [staged]))
+        # the mark of the version just published, observed while it was written
+        mark = ctx.observed_marks.get((spec.name, version.number))
     return results
 
 
-def _publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str
-                     ) -> tuple[Version, int]:
+def _publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str,
+                     spec: TableSpec | None = None) -> tuple[Version, int]:
+    """Publish ``df`` as the next version, counting its rows during the write.
+
+    With a ``spec``, the new version's high-water mark is observed in the same
+    pass and kept in ``ctx.observed_marks``, so a following round need not
+    scan the target again to learn it.
+    """
     obs = Observation(f"publish_{uuid.uuid4().hex}")
-    version = ctx.store.publish(name, df.observe(obs, F.count(F.lit(1)).alias("rows")), run_id)
-    return version, int(obs.get["rows"])
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if spec is not None:
+        change = F.col(spec.target_change) if spec.target_change else F.lit(None)
+        metrics += [F.max(spec.target_key).alias("last_id"),
+                    F.max(change).alias("last_updated")]
+    version = ctx.store.publish(name, df.observe(obs, *metrics), run_id)
+    got = obs.get
+    if spec is not None:
+        last_id, last_updated = got.get("last_id"), got.get("last_updated")
+        if last_id is not None and last_updated is None and spec.target_change:
+            last_updated = ctx.clock()
+        ctx.observed_marks[(name, version.number)] = Mark(last_id, last_updated)
+    return version, int(got["rows"])
 
 
 def backfill_range(ctx: SyncContext, spec: TableSpec, run_id: str, lo, hi) -> SyncResult:

@@ -23,18 +23,26 @@ class Catalog:
 
 
 class ParquetCatalog(Catalog):
-    """Tables stored as ``<folder>/<name>.parquet`` (a file or a directory)."""
+    """Tables stored as ``<folder>/<name>.parquet`` (a file or a directory).
+
+    Each table is resolved once per catalog: its file listing and schema are
+    read the first time it is asked for, so every step of a run sees the same
+    files and no step pays for schema discovery again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, suffix: str = ".parquet"):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.suffix = suffix
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}{self.suffix}"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(self.path(name))
+        return self._tables[name]
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table read as a file stream: each new file under it arrives as new rows.
