@@ -15,6 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+# Internal column names, chosen so they cannot clash with table columns.
+_SRC = "__tidemark_source_rows"
+_TGT = "__tidemark_target_rows"
+_DIFFERS = "__tidemark_differs"
+_ROWS = "__tidemark_rows"
+_BEST = "__tidemark_best"
+
 MISSING = "missing"
 EXTRA = "extra"
 STALE = "stale"
@@ -29,7 +36,8 @@ def _canonical(df: DataFrame, columns: Sequence[str], float_digits: int | None)
         if float_digits is not None and isinstance(types[c], (DoubleType, FloatType)):
             # round to a relative precision: scale by the value's decimal exponent
             exp = F.floor(F.log10(F.abs(col)))
-            scaled = F.when((col == 0) | col.isNull() | F.isnan(col), col).otherwise(
+            keep = (col == 0) | col.isNull() | F.isnan(col) | (F.abs(col) == F.lit(float("inf")))
+            scaled = F.when(keep, col).otherwise(
                 F.round(col / F.pow(F.lit(10.0), exp), float_digits - 1)
                 * F.pow(F.lit(10.0), exp))
             col = scaled
@@ -45,12 +53,12 @@ def side_counts(source: DataFrame, target: DataFrame, key: str,
     """
     cols = target.columns
     s = source.select(*_canonical(source, cols, float_digits),
-                      F.lit(1).alias("_src"), F.lit(0).alias("_tgt"))
+                      F.lit(1).alias(_SRC), F.lit(0).alias(_TGT))
     t = target.select(*_canonical(target, cols, float_digits),
-                      F.lit(0).alias("_src"), F.lit(1).alias("_tgt"))
+                      F.lit(0).alias(_SRC), F.lit(1).alias(_TGT))
     return (s.unionByName(t).where(F.col(key).isNotNull())
             .groupBy(*cols)
-            .agg(F.sum("_src").alias("src"), F.sum("_tgt").alias("tgt")))
+            .agg(F.sum(_SRC).alias(_SRC), F.sum(_TGT).alias(_TGT)))
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, *, bags: bool = False,
@@ -65,16 +73,16 @@ def reconcile(source: DataFrame, target: DataFrame, key: str, *, bags: bool = Fa
     """
     per_row = side_counts(source, target, key, float_digits)
     if bags:
-        differs = F.col("src") != F.col("tgt")
+        differs = F.col(_SRC) != F.col(_TGT)
     else:
-        differs = (F.col("src") == 0) & (F.col("tgt") > 0)
+        differs = (F.col(_SRC) == 0) & (F.col(_TGT) > 0)
     per_key = per_row.groupBy(key).agg(
-        F.sum("src").cast("bigint").alias("source_rows"),
-        F.sum("tgt").cast("bigint").alias("target_rows"),
-        F.max(differs.cast("int")).alias("_differs"))
+        F.sum(_SRC).cast("bigint").alias("source_rows"),
+        F.sum(_TGT).cast("bigint").alias("target_rows"),
+        F.max(differs.cast("int")).alias(_DIFFERS))
     status = (F.when(F.col("target_rows") == 0, F.lit(MISSING))
               .when(F.col("source_rows") == 0, F.lit(EXTRA))
-              .when(F.col("_differs") == 1, F.lit(STALE)))
+              .when(F.col(_DIFFERS) == 1, F.lit(STALE)))
     return (per_key.select(key, status.alias("status"), "source_rows", "target_rows")
             .where(F.col("status").isNotNull()))
 
@@ -85,9 +93,9 @@ def duplicate_keys(target: DataFrame, key: str) -> DataFrame:
     ``versions`` counts distinct rows among the copies (NULL equals NULL).
     """
     per_row = (target.where(F.col(key).isNotNull())
-               .groupBy(*target.columns).agg(F.count(F.lit(1)).alias("n")))
+               .groupBy(*target.columns).agg(F.count(F.lit(1)).alias(_ROWS)))
     return (per_row.groupBy(key)
-            .agg(F.sum("n").cast("bigint").alias("copies"),
+            .agg(F.sum(_ROWS).cast("bigint").alias("copies"),
                  F.count(F.lit(1)).cast("bigint").alias("versions"))
             .where(F.col("copies") >= 2))
 
@@ -100,10 +108,10 @@ def latest_versions(target: DataFrame, key: str, order_by: Sequence[str]) -> Dat
     step, so a key with very many versions is reduced inside each task.
     """
     rest = [c for c in target.columns if c != key and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in list(order_by) + rest]).alias("_best")
+    packed = F.struct(*[F.col(c) for c in list(order_by) + rest])
     best = (target.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.max(packed).alias("_best")))
-    return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c)
+            .groupBy(key).agg(F.max(packed).alias(_BEST)))
+    return best.select(*[F.col(key) if c == key else F.col(_BEST).getField(c).alias(c)
                          for c in target.columns])
 
 

@@ -56,6 +56,10 @@ def batch_page(delta: DataFrame, key: str, cursor: int | None, n: int = 1000) ->
     return rows.orderBy(F.col(key).asc()).limit(n)
 
 
+_BUCKET = "__tidemark_bucket"
+_OFFSET = "__tidemark_offset"
+
+
 def assign_pages(df: DataFrame, key: str, page_size: int, *, rows: int | None = None,
                  rows_per_bucket: int = 1_000_000, accuracy: int = 1_000_000) -> DataFrame:
     """Number every row's page: page k holds ranks ``(k-1)*page_size+1 .. k*page_size`` in key order.
@@ -71,26 +75,26 @@ def assign_pages(df: DataFrame, key: str, page_size: int, *, rows: int | None =
     n = rows if rows is not None else df.count()
     buckets = max(1, -(-n // rows_per_bucket))
     if buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0))
+        bucketed = df.withColumn(_BUCKET, F.lit(0))
     else:
         qs = [i / buckets for i in range(1, buckets)]
         bounds = df.agg(F.percentile_approx(F.col(key), qs, accuracy)).first()[0]
         bucket = F.lit(0)
         for b in sorted(set(bounds)):
             bucket = bucket + (F.col(key) >= F.lit(b)).cast("int")
-        bucketed = df.withColumn("_bucket", bucket)
-    sizes = sorted(tuple(r) for r in bucketed.groupBy("_bucket").count().collect())
+        bucketed = df.withColumn(_BUCKET, bucket)
+    sizes = sorted(tuple(r) for r in bucketed.groupBy(_BUCKET).count().collect())
     offsets, acc = [], 0
     for b, c in sizes:
         offsets.append((b, acc))
         acc += c
     spark = df.sparkSession
-    off = F.broadcast(spark.createDataFrame(offsets, "_bucket int, _offset long"))
-    w = Window.partitionBy("_bucket").orderBy(F.col(key).asc())
-    rank = F.col("_offset") + F.row_number().over(w)
-    return (bucketed.join(off, "_bucket")
+    off = F.broadcast(spark.createDataFrame(offsets, f"{_BUCKET} int, {_OFFSET} long"))
+    w = Window.partitionBy(_BUCKET).orderBy(F.col(key).asc())
+    rank = F.col(_OFFSET) + F.row_number().over(w)
+    return (bucketed.join(off, _BUCKET)
             .withColumn("page", F.floor((rank - 1) / F.lit(page_size)).cast("long") + 1)
-            .drop("_bucket", "_offset"))
+            .drop(_BUCKET, _OFFSET))
 
 
 def split_delta_counts(source: DataFrame, key: str, change: str, mark: Mark) -> DataFrame:
