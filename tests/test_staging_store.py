@@ -90,3 +90,31 @@ def test_existing_table_backs_a_missing_target(spark, scratch):
     base = spark.createDataFrame([(9, "z")], "k long, v string")
     store = TableStore(spark, scratch, {"t": base})
     assert [tuple(r) for r in store.read("t").collect()] == [(9, "z")]
+
+
+def test_appends_stack_on_the_snapshot(spark, scratch):
+    base = spark.createDataFrame([(9, "z")], "k long, v string")
+    store = TableStore(spark, scratch, {"t": base})
+    store.append("t", spark.createDataFrame([(1, "a")], "k long, v string"), "r1")
+    store.append("t", spark.createDataFrame([(2, "b")], "k long, v string"), "r2")
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b"), (9, "z")]
+    assert store.appends_since_snapshot("t") == 2
+    store.publish("t", spark.createDataFrame([(5, "s")], "k long, v string"), "r3")
+    store.append("t", spark.createDataFrame([(6, "t")], "k long, v string"), "r4")
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(5, "s"), (6, "t")]
+    store.compact("t", "r5")
+    assert store.appends_since_snapshot("t") == 0
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(5, "s"), (6, "t")]
+
+
+def test_failed_append_is_invisible(spark, scratch):
+    from pyspark.sql import functions as F
+    store = TableStore(spark, scratch)
+    store.publish("t", spark.createDataFrame([(1, "a")], "k long, v string"), "r1")
+    bad = spark.range(50).select(
+        F.col("id").alias("k"),
+        F.when(F.col("id") == 33, F.raise_error(F.lit("boom"))).otherwise("x").alias("v"))
+    with pytest.raises(Exception):
+        store.append("t", bad, "r2")
+    store.append("t", spark.createDataFrame([(2, "b")], "k long, v string"), "r3")
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b")]

@@ -233,3 +233,17 @@ def test_staging_cleanup_removes_only_the_runs_folder(spark, scratch):
     assert not fs.exists(spark, res.staged[0].path)
     assert fs.exists(spark, f"{scratch}/stage")
     assert len(target_rows(ctx)) == 5
+
+
+def test_new_rows_only_are_appended_without_rewriting(spark, scratch):
+    src = make_orders(40, seed=9, late=0.0)
+    old = [r for r in src if r[0] <= src[25][0]]
+    ctx = context(spark, scratch, src, old)
+    res = sy.sync_table(ctx, retail.ORDERS, "run1")
+    assert res.version.kind == "a" and res.batch_rows == 14
+    assert len(target_rows(ctx)) == 40
+    ctx.max_appends = 1
+    more = context(spark, scratch + "-b", src, old)
+    more.max_appends = 0
+    res = sy.sync_table(more, retail.ORDERS, "run1")
+    assert res.version.kind == "v" and res.target_rows == 40

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +24,13 @@ class Mark:
     """A target's high-water mark as plain Python values.
 
     ``last_id`` is ``None`` when the target is missing or holds no key, which
-    makes the next sync a full load.
+    makes the next sync a full load. ``from_clock`` tells that ``last_updated``
+    is the supplied clock time because the target has no change time at all.
     """
 
     last_id: int | None
     last_updated: dt.datetime | None
+    from_clock: bool = field(default=False, compare=False)
 
     @property
     def is_empty(self) -> bool:
@@ -83,9 +85,13 @@ def read_mark(target: DataFrame | None, key: str, change: str | None = None,
     if target is None:
         return EMPTY_MARK
     row = high_water_mark(target, key, change).first()
-    last_id, last_updated = row["last_id"], row["last_updated"]
+    return mark_from(row["last_id"], row["last_updated"], change, now)
+
+
+def mark_from(last_id, last_updated, change: str | None, now: dt.datetime | None) -> Mark:
+    """A mark from observed maxima, with the clock fallback applied when asked for."""
     if last_id is not None and last_updated is None and now is not None and change:
-        last_updated = now
+        return Mark(last_id, now, from_clock=True)
     return Mark(last_id, last_updated)
 
 

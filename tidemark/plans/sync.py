@@ -35,7 +35,14 @@ from tidemark.operators.capture import (
 )
 from tidemark.operators.conform import conform_schema
 from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, append, bounded_broadcast, upsert
-from tidemark.operators.marks import EMPTY_MARK, Mark, read_mark, session_now, ts_literal
+from tidemark.operators.marks import (
+    EMPTY_MARK,
+    Mark,
+    mark_from,
+    read_mark,
+    session_now,
+    ts_literal,
+)
 from tidemark.plans.spec import APPEND, TableSpec
 from tidemark.sources import fs
 from tidemark.sources.staging import (
@@ -62,6 +69,7 @@ class SyncContext:
     null_token: str = DEFAULT_NULL_TOKEN
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     cleanup_staging: bool = False
+    max_appends: int = 64
     observed_marks: dict = field(default_factory=dict)
 
     def clock(self) -> dt.datetime:
@@ -82,9 +90,7 @@ class SyncResult:
 
 def current_target(ctx: SyncContext, spec: TableSpec) -> DataFrame | None:
     """The target's current rows in the spec's schema, or ``None`` when it is missing."""
-    if ctx.store.latest(spec.name) is not None:
-        return ctx.store.read(spec.name, spec.schema)
-    t = ctx.store.read(spec.name)
+    t = ctx.store.read(spec.name, spec.schema)
     return None if t is None else conform_schema(t, spec.schema, by_position=False)
 
 
@@ -138,10 +144,15 @@ def stage_batch(ctx: SyncContext, spec: TableSpec, batch: DataFrame, run_id: str
 def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mark: Mark,
                 staged: Sequence[StagedBatch], run_id: str, load: str | None = None
                 ) -> tuple[Version | None, int | None]:
-    """Upsert or append staged batches into the target and publish the new version.
-
-    Returns the published version and the new target's row count, or
-    ``(None, None)`` when the batches are empty and the target already exists.
+    """Upsert or append staged batches into the target, all or nothing.
+
+    An upsert writes a new snapshot of the target. An append (plain append
+    loads, and batches whose keys all lie above the target's highest key)
+    commits only the batch's rows as one new entry, unless ``max_appends``
+    entries already sit on the snapshot, in which case a compacting snapshot
+    is written. Returns the new entry and the new target's row count when it
+    was counted on the way (``None`` otherwise), or ``(None, None)`` when the
+    batches are empty and the target already exists.
     """
     rows = sum(s.rows for s in staged)
     if target is not None and rows == 0:
@@ -154,14 +165,34 @@ def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mar
     nonempty = [s for s in staged if s.rows]
     all_new = (mark.last_id is not None and bool(nonempty)
                and all(s.min_key is not None and s.min_key > mark.last_id for s in nonempty))
-    if target is None or mode == APPEND or all_new:
-        new = append(target, frozen)
-    else:
-        new = upsert(target, frozen, spec.target_key, batch_rows=rows,
-                     max_broadcast_rows=ctx.max_broadcast_rows)
+    if target is None:
+        return _publish_counted(ctx, spec.name, frozen, run_id, spec)
+    if mode == APPEND or all_new:
+        if ctx.store.appends_since_snapshot(spec.name) < ctx.max_appends:
+            return _append_observed(ctx, spec, frozen, run_id, mark), None
+        return _publish_counted(ctx, spec.name, append(target, frozen), run_id, spec)
+    new = upsert(target, frozen, spec.target_key, batch_rows=rows,
+                 max_broadcast_rows=ctx.max_broadcast_rows)
     return _publish_counted(ctx, spec.name, new, run_id, spec)
 
 
+def _append_observed(ctx: SyncContext, spec: TableSpec, batch: DataFrame, run_id: str,
+                     mark: Mark) -> Version:
+    """Append ``batch`` as one entry; the new mark follows from the old one and the batch."""
+    obs = Observation(f"append_{uuid.uuid4().hex}")
+    change = F.col(spec.target_change) if spec.target_change else F.lit(None)
+    version = ctx.store.append(spec.name, batch.observe(
+        obs, F.max(spec.target_key).alias("last_id"), F.max(change).alias("last_updated")), run_id)
+    got = obs.get
+    ids = [v for v in (mark.last_id, got.get("last_id")) if v is not None]
+    prev_time = None if mark.from_clock else mark.last_updated
+    times = [v for v in (prev_time, got.get("last_updated")) if v is not None]
+    ctx.observed_marks[(spec.name, version.number)] = mark_from(
+        max(ids) if ids else None, max(times) if times else None, spec.target_change,
+        ctx.clock())
+    return version
+
+
 def sync_table(ctx: SyncContext, spec: TableSpec, run_id: str, *,
                lookback: dt.timedelta = dt.timedelta(0), load: str | None = None) -> SyncResult:
     """Bring one target up to date with its source."""
@@ -243,10 +274,8 @@ def _publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str,
     version = ctx.store.publish(name, df.observe(obs, *metrics), run_id)
     got = obs.get
     if spec is not None:
-        last_id, last_updated = got.get("last_id"), got.get("last_updated")
-        if last_id is not None and last_updated is None and spec.target_change:
-            last_updated = ctx.clock()
-        ctx.observed_marks[(name, version.number)] = Mark(last_id, last_updated)
+        ctx.observed_marks[(name, version.number)] = mark_from(
+            got.get("last_id"), got.get("last_updated"), spec.target_change, ctx.clock())
     return version, int(got["rows"])
 
 

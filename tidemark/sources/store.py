@@ -1,45 +1,54 @@
 """A folder of target tables whose every load is published all or nothing.
 
-Each table is a directory of complete Parquet snapshots::
-
-    <root>/<table>/v00000001-<run id>/part-*.parquet, _SUCCESS
-    <root>/<table>/v00000002-<run id>/...
-
-A load writes the next snapshot into a new directory; Spark's committer creates
-``_SUCCESS`` only after every task's files are in place. Readers take the
-newest directory holding ``_SUCCESS``, so a failed or half-written load leaves
-the previous version whole and readable. Rewriting a Parquet path while reading
-it is never needed, because the new version never shares a directory with the
-one it is computed from. The run id in the directory name records which run
-published a version, which lets a restarted run skip loads it already made.
-
-A table that has no version yet can be backed by an existing warehouse table
-(``existing``), which is then read in place as the starting state.
+Each table is a directory of numbered entries, each a Parquet directory::
+
+    <root>/<table>/v00000001-<run id>/   a complete snapshot of the table
+    <root>/<table>/a00000002-<run id>/   rows appended on top of it
+    <root>/<table>/a00000003-<run id>/   more appended rows
+    <root>/<table>/v00000004-<run id>/   a new snapshot (an upsert, a repair)
+
+Spark's committer writes ``_SUCCESS`` into an entry only after every task's
+files are in place, and readers ignore entries without it, so a failed or
+half-written load leaves the table exactly as it was. The table's rows are the
+newest committed snapshot plus every committed append after it. An upsert
+writes a new snapshot into a new directory, so no Parquet path is ever
+rewritten while it is being read; an append writes only its own rows, so an
+insert-only table grows by the size of each batch, not by rewriting itself.
+The run id in each name records which run made an entry, which lets a
+restarted run skip loads it already made.
+
+A table without any snapshot can be backed by an existing warehouse table
+(``existing``), which is then read in place as its starting state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.sources import fs
 
+SNAPSHOT = "v"
+APPENDED = "a"
+
 
 @dataclass(frozen=True, order=True)
 class Version:
     number: int
     run_id: str
     path: str
+    kind: str = SNAPSHOT
 
 
-def _parse(name: str) -> tuple[int, str] | None:
-    if not name.startswith("v") or "-" not in name:
+def _parse(name: str) -> tuple[str, int, str] | None:
+    if len(name) < 3 or name[0] not in (SNAPSHOT, APPENDED) or "-" not in name:
         return None
     num, _, run = name[1:].partition("-")
-    return (int(num), run) if num.isdigit() else None
+    return (name[0], int(num), run) if num.isdigit() else None
 
 
 class TableStore:
@@ -54,26 +63,34 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _all(self, name: str) -> list[tuple[int, str, str]]:
+    def _entries(self, name: str) -> list[Version]:
         out = []
         base = self.table_path(name)
         for d in fs.list_dirs(self.spark, base):
             parsed = _parse(d)
             if parsed:
-                out.append((parsed[0], parsed[1], f"{base}/{d}"))
+                kind, number, run = parsed
+                out.append(Version(number, run, f"{base}/{d}", kind))
         return sorted(out)
 
     def versions(self, name: str) -> list[Version]:
-        """Committed versions, oldest first."""
-        return [Version(n, r, p) for n, r, p in self._all(name)
-                if fs.exists(self.spark, f"{p}/_SUCCESS")]
+        """Committed entries, oldest first."""
+        return [v for v in self._entries(name) if fs.exists(self.spark, f"{v.path}/_SUCCESS")]
 
     def latest(self, name: str) -> Version | None:
         vs = self.versions(name)
         return vs[-1] if vs else None
 
+    def layers(self, name: str) -> tuple[Version | None, list[Version]]:
+        """The newest committed snapshot (None: the existing table) and the appends after it."""
+        committed = self.versions(name)
+        snaps = [i for i, v in enumerate(committed) if v.kind == SNAPSHOT]
+        if not snaps:
+            return None, committed
+        return committed[snaps[-1]], committed[snaps[-1] + 1:]
+
     def committed_by(self, name: str, run_id: str) -> Version | None:
-        """The committed version a run published, if any."""
+        """The committed entry a run made, if any."""
         for v in reversed(self.versions(name)):
             if v.run_id == run_id:
                 return v
@@ -86,20 +103,53 @@ class TableStore:
             return self._existing(name)
         return self._existing.get(name)
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """The newest committed version, else the existing table, else ``None`` (missing)."""
-        v = self.latest(name)
-        if v is None:
-            return self.existing(name)
+    def _read_parquet(self, paths: list[str], schema: StructType | None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(v.path)
+        return reader.parquet(*paths)
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The table's current rows, or ``None`` when it is missing.
+
+        That is the newest committed snapshot (else the existing table) plus
+        every committed append after it.
+        """
+        snapshot, appends = self.layers(name)
+        parts = []
+        if snapshot is not None:
+            parts.append(self._read_parquet([snapshot.path], schema))
+        else:
+            base = self.existing(name)
+            if base is not None:
+                parts.append(base if schema is None else base.select(*schema.names))
+        if appends:
+            parts.append(self._read_parquet([v.path for v in appends], schema))
+        if not parts:
+            return None
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def appends_since_snapshot(self, name: str) -> int:
+        return len(self.layers(name)[1])
+
+    def _next(self, name: str, kind: str, run_id: str) -> str:
+        taken = self._entries(name)
+        number = (taken[-1].number + 1) if taken else 1
+        return f"{self.table_path(name)}/{kind}{number:08d}-{run_id}", number
 
     def publish(self, name: str, df: DataFrame, run_id: str) -> Version:
-        """Write ``df`` as the next version; it becomes visible only once complete."""
-        taken = self._all(name)
-        number = (taken[-1][0] + 1) if taken else 1
-        path = f"{self.table_path(name)}/v{number:08d}-{run_id}"
+        """Write ``df`` as the table's next snapshot; visible only once complete."""
+        path, number = self._next(name, SNAPSHOT, run_id)
         df.write.mode("errorifexists").parquet(path)
-        return Version(number, run_id, path)
+        return Version(number, run_id, path, SNAPSHOT)
+
+    def append(self, name: str, df: DataFrame, run_id: str) -> Version:
+        """Add ``df``'s rows to the table as one entry; visible only once complete."""
+        path, number = self._next(name, APPENDED, run_id)
+        df.write.mode("errorifexists").parquet(path)
+        return Version(number, run_id, path, APPENDED)
+
+    def compact(self, name: str, run_id: str, schema: StructType | None = None) -> Version | None:
+        """Fold the snapshot and its appends into one new snapshot."""
+        df = self.read(name, schema)
+        return None if df is None else self.publish(name, df, run_id)
