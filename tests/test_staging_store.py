@@ -118,3 +118,13 @@ def test_failed_append_is_invisible(spark, scratch):
         store.append("t", bad, "r2")
     store.append("t", spark.createDataFrame([(2, "b")], "k long, v string"), "r3")
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_batch_without_line_breaks_reads_back_splittable(spark, scratch):
+    rows = [r for r in AWKWARD if r[1] is None or ("\n" not in r[1] and "\r" not in r[1])]
+    staged = stage_csv(spark.createDataFrame(rows, DDL), stage_path(scratch, "t", "flat"))
+    assert staged.multiline is False
+    back = sorted((tuple(r) for r in staged.read(spark).collect()), key=lambda r: r[0])
+    assert [repr(r) for r in back] == [repr(r) for r in rows]
+    with_breaks = stage_csv(spark.createDataFrame(AWKWARD, DDL), stage_path(scratch, "t", "multi"))
+    assert with_breaks.multiline is True

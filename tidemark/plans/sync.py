@@ -158,7 +158,9 @@ def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mar
     if target is not None and rows == 0:
         return None, None
     paths = [s.path for s in staged]
-    frozen = read_staged(ctx.spark, paths, spec.schema, ctx.null_token) if paths else None
+    multiline = any(s.multiline for s in staged)
+    frozen = (read_staged(ctx.spark, paths, spec.schema, ctx.null_token, multiline)
+              if paths else None)
     if frozen is None:
         frozen = ctx.spark.createDataFrame([], spec.schema)
     mode = load or spec.load

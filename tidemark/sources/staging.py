@@ -8,13 +8,14 @@ All CSV options are explicit in both directions, because Spark's defaults trim
 spaces on write, read an empty field as NULL, split rows at embedded newlines
 and cut timestamps to milliseconds. NULL is written as a configurable token
 that must not occur as a value; the write checks this in the same pass (an
-``Observation``), together with the row count and key range.
+``Observation``), together with the row count, the key range and whether any
+value holds a line break (which decides if the files can be split on read).
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +59,10 @@ class StagedBatch:
     rows: int = 0
     min_key: object = None
     max_key: object = None
-    extra: dict = field(default_factory=dict)
+    multiline: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_staged(spark, self.path, self.schema, self.null_token)
+        return read_staged(spark, self.path, self.schema, self.null_token, self.multiline)
 
 
 def stage_path(root: str, table: str, run_id: str) -> str:
@@ -89,8 +90,11 @@ def stage_csv(df: DataFrame, path: str, *, null_token: str = DEFAULT_NULL_TOKEN,
     if strings:
         metrics.append(sum((F.count_if(F.col(c) == F.lit(null_token)) for c in strings),
                            F.lit(0)).alias("collisions"))
+        breaks = [F.col(c).contains("\n") | F.col(c).contains("\r") for c in strings]
+        metrics.append(sum((F.count_if(b) for b in breaks), F.lit(0)).alias("line_breaks"))
     else:
         metrics.append(F.lit(0).alias("collisions"))
+        metrics.append(F.lit(0).alias("line_breaks"))
     if key:
         metrics += [F.min(key).alias("min_key"), F.max(key).alias("max_key")]
     obs = Observation(f"stage_{uuid.uuid4().hex}")
@@ -108,18 +112,22 @@ def stage_csv(df: DataFrame, path: str, *, null_token: str = DEFAULT_NULL_TOKEN,
             f"{got['collisions']} values equal the null token {null_token!r}; choose another token")
     schema = StructType([f for f in df.schema.fields if f.name != partition_by])
     return StagedBatch(path, schema, null_token, int(got["rows"]),
-                       got.get("min_key"), got.get("max_key"))
+                       got.get("min_key"), got.get("max_key"),
+                       multiline=bool(got.get("line_breaks", 1)))
 
 
 def read_staged(spark: SparkSession, path: str | list[str], schema: StructType,
-                null_token: str = DEFAULT_NULL_TOKEN) -> DataFrame:
+                null_token: str = DEFAULT_NULL_TOKEN, multiline: bool = True) -> DataFrame:
     """Read staged CSV with its declared schema, failing on any malformed line.
 
-    Sub-folder columns of a partitioned stage are dropped again.
+    ``multiline`` must be True when a value may hold a line break; a batch
+    the staging write saw none in is read with ``multiline=False``, which lets
+    Spark split large files across tasks. Sub-folder columns of a partitioned
+    stage are dropped again.
     """
     return (spark.read.schema(schema)
             .options(**csv_options(null_token))
-            .option("multiLine", "true")
+            .option("multiLine", "true" if multiline else "false")
             .option("mode", "FAILFAST")
             .csv(path)
             .select(*schema.names))
