@@ -11,7 +11,8 @@ option_id)``. That table is broadcast when its size is proven small, so the
 lines - the largest table, with one best-selling product on a large share of
 them - never shuffle on the product key and a hot product cannot unbalance a
 task. Only the join with orders shuffles, on ``order_id``, where AQE splits a
-skewed key.
+skewed key. Orders are broadcast instead only when their row count is proven
+to be under the broadcast bound.
 """
 
 from __future__ import annotations
@@ -68,21 +69,29 @@ def lookup_multiplicity(products: DataFrame, options: DataFrame, costs: DataFram
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line whose order exists, with the order's total, discount, VAT rate and placing time."""
-    o = orders.select("order_id", "total_price", "discount", "vat", "added")
+    o = _orders_side(orders.select("order_id", "total_price", "discount", "vat", "added"),
+                     DEFAULT_BROADCAST_ROWS)
     return line_columns(lines).join(o, "order_id").select(
         "order_detail_id", "order_id", "product_id", "option_id", "price",
         "total_price", "discount", "vat", "added")
 
 
-def _existing_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return lines.join(orders.select("order_id"), "order_id", "left_semi")
+def _orders_side(orders: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Orders grow with the data: broadcast only when their count is proven small."""
+    return bounded_broadcast(orders, max_broadcast_rows)
+
+
+def _existing_orders(lines: DataFrame, orders: DataFrame,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    keys = _orders_side(orders.select("order_id"), max_broadcast_rows)
+    return lines.join(keys, "order_id", "left_semi")
 
 
 def lines_with_products(lines: DataFrame, orders: DataFrame, products: DataFrame,
                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Lines of existing orders whose product exists and has a collection."""
     pc = bounded_broadcast(product_collections(products), max_broadcast_rows)
-    return (_existing_orders(line_columns(lines), orders)
+    return (_existing_orders(line_columns(lines), orders, max_broadcast_rows)
             .join(pc, "product_id")
             .select("order_detail_id", "product_id", "option_id", "collection_id"))
 
@@ -93,7 +102,7 @@ def lines_with_options(lines: DataFrame, orders: DataFrame, products: DataFrame,
     """As ``lines_with_products``, then the SKU by product and option number together."""
     dim = bounded_broadcast(product_collections(products).join(option_skus(options), "product_id"),
                             max_broadcast_rows)
-    return (_existing_orders(line_columns(lines), orders)
+    return (_existing_orders(line_columns(lines), orders, max_broadcast_rows)
             .join(dim, ["product_id", "option_id"])
             .select("order_detail_id", "collection_id", "sku"))
 
@@ -103,7 +112,7 @@ def lines_with_costs(lines: DataFrame, orders: DataFrame, products: DataFrame,
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """As ``lines_with_options``, then the cost rows by ``(collection_id, sku)``; NULL cost gives 0."""
     dim = bounded_broadcast(product_lookup(products, options, costs), max_broadcast_rows)
-    return (_existing_orders(line_columns(lines), orders)
+    return (_existing_orders(line_columns(lines), orders, max_broadcast_rows)
             .join(dim, ["product_id", "option_id"])
             .select("order_detail_id", "collection_id", "sku",
                     null_to_zero("cost_price").cast("double").alias("cost_price")))
@@ -122,7 +131,7 @@ def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     dim = bounded_broadcast(product_lookup(products, options, costs), max_broadcast_rows)
     joined = (line_columns(lines)
               .join(dim, ["product_id", "option_id"])
-              .join(order_columns(orders), "order_id"))
+              .join(_orders_side(order_columns(orders), max_broadcast_rows), "order_id"))
     return joined.select(
         "order_detail_id",
         "order_id",
@@ -147,7 +156,7 @@ def multiplied_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     """
     mult = lookup_multiplicity(products, options, costs).where(F.col("copies") >= 2)
     mult = bounded_broadcast(mult, max_broadcast_rows)
-    return (_existing_orders(line_columns(lines), orders)
+    return (_existing_orders(line_columns(lines), orders, max_broadcast_rows)
             .join(mult, ["product_id", "option_id"])
             .select("order_detail_id", F.col("copies").cast("bigint")))
 
@@ -170,7 +179,8 @@ def unmatched_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
         costs.select("collection_id", "sku").where(
             F.col("collection_id").isNotNull() & F.col("sku").isNotNull())
         .distinct().withColumn("has_cost", F.lit(True)), max_broadcast_rows)
-    ords = orders.select("order_id", F.lit(True).alias("has_order"))
+    ords = _orders_side(orders.select("order_id", F.lit(True).alias("has_order")),
+                        max_broadcast_rows)
     checked = (line_columns(lines)
                .join(prod, "product_id", "left")
                .join(opt, ["product_id", "option_id"], "left")
@@ -201,7 +211,7 @@ def invalid_discount_lines(lines: DataFrame, orders: DataFrame, products: DataFr
            .select("order_id", "discount"))
     return (line_columns(lines)
             .join(has_fact, ["product_id", "option_id"], "left_semi")
-            .join(bad, "order_id")
+            .join(_orders_side(bad, max_broadcast_rows), "order_id")
             .select("order_detail_id", "order_id", "price", "discount"))
 
 
@@ -224,7 +234,7 @@ def discount_allocation_gap(lines: DataFrame, orders: DataFrame, products: DataF
     discounted = (orders.where((F.col("discount") > 0) & F.col("total_price").isNotNull()
                                & (F.col("total_price") != 0))
                   .select("order_id", "discount", "total_price"))
-    return (per_order.join(discounted, "order_id")
+    return (per_order.join(_orders_side(discounted, max_broadcast_rows), "order_id")
             .select("order_id", "discount",
                     (F.col("line_prices") / F.col("total_price") * F.col("discount"))
                     .alias("allocated"))

@@ -509,6 +509,16 @@ def reconcile_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.reconcile(src, tgt, "user_id").select("user_id", "status", "target_rows")
 
 
+def reconcile_collections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collections whose warehouse rows are missing, extra or stale against the source."""
+    cat = shop_catalog(spark, data_dir)
+    src = retail.transform_collections(cat.table("collections"))
+    tgt = conform_schema(cat.table("dw_collections"), retail.COLLECTIONS_SCHEMA,
+                         by_position=False)
+    return au.reconcile(src, tgt, "collection_id").select("collection_id", "status",
+                                                          "target_rows")
+
+
 def reconcile_order_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose warehouse rows differ, as bags, from the rebuilt line fact."""
     lines, orders, products, options, costs = _line_inputs(spark, data_dir)
