@@ -247,3 +247,16 @@ def test_new_rows_only_are_appended_without_rewriting(spark, scratch):
     more.max_appends = 0
     res = sy.sync_table(more, retail.ORDERS, "run1")
     assert res.version.kind == "v" and res.target_rows == 40
+
+
+def test_stage_and_load_upserts_with_a_key_and_appends_without(spark, scratch):
+    ctx = context(spark, scratch, make_orders(3))
+    a = spark.createDataFrame([(1, "a"), (2, "a")], "k long, v string")
+    b = spark.createDataFrame([(2, "b"), (3, "b")], "k long, v string")
+    sy.stage_and_load(ctx, a, "t", "r1", key="k")
+    sy.stage_and_load(ctx, b, "t", "r2", key="k")
+    assert sorted(tuple(r) for r in ctx.store.read("t").collect()) == [(1, "a"), (2, "b"), (3, "b")]
+    staged, _ = sy.stage_and_load(ctx, b, "t", "r3", cleanup=True)
+    assert not fs.exists(spark, staged.path)
+    assert sorted(tuple(r) for r in ctx.store.read("t").collect()) == [
+        (1, "a"), (2, "b"), (2, "b"), (3, "b"), (3, "b")]

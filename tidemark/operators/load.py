@@ -33,10 +33,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
 def delete_matched(target: DataFrame, batch: DataFrame, key: str,
                    batch_rows: int | None = None,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Target rows whose key occurs in no batch row; repeats kept, NULL keys never match."""
+    """Target rows whose key occurs in no batch row; repeats kept, NULL keys never match.
+
+    Target rows with a NULL key bypass the join altogether: they cannot match,
+    and in a shuffled anti join they would all hash to one task.
+    """
     keys = batch.select(key).where(F.col(key).isNotNull())
     keys = bounded_broadcast(keys, max_broadcast_rows, batch_rows)
-    return target.join(keys, on=key, how="left_anti")
+    k = F.col(key)
+    matched = target.where(k.isNotNull()).join(keys, on=key, how="left_anti")
+    return matched.unionByName(target.where(k.isNull()))
 
 
 def insert_all(target: DataFrame, batch: DataFrame) -> DataFrame:

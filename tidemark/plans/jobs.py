@@ -379,15 +379,10 @@ def stage_and_load_job(spark: SparkSession, data_dir: str, key: str | None = "co
                        cleanup: bool = True) -> DataFrame:
     """Every collection staged, then upserted by ``key`` (appended when ``key`` is None)."""
     ctx = warehouse_context(spark, data_dir, "stage_and_load")
-    run_id = fs.new_run_id()
     spec = retail.COLLECTIONS
-    target = sy.current_target(ctx, spec)
     batch = sy.build_batch(ctx, spec, ctx.catalog("collections"))
-    staged = sy.stage_batch(ctx, spec, batch, run_id)
-    sy.load_staged(ctx, spec, target, mk.EMPTY_MARK, [staged], run_id,
-                   load=UPSERT if key else APPEND)
-    if cleanup:
-        fs.remove_created(spark, staged.path)
+    sy.stage_and_load(ctx, batch, spec.name, fs.new_run_id(), key=key, source_name=spec.source,
+                      cleanup=cleanup)
     return _published(ctx, spec)
 
 

@@ -195,6 +195,35 @@ def _append_observed(ctx: SyncContext, spec: TableSpec, batch: DataFrame, run_id
     return version
 
 
+def stage_and_load(ctx: SyncContext, df: DataFrame, table: str, run_id: str, *,
+                   key: str | None = None, source_name: str | None = None,
+                   cleanup: bool = False) -> tuple[StagedBatch, Version | None]:
+    """Stage any batch as CSV, then upsert it by ``key`` into ``table``, or append it without one.
+
+    The batch is staged under ``<stage root>/<source name>/<run id>`` and loaded
+    from the staged files; the target becomes a new entry of the store, all or
+    nothing. With ``cleanup`` the staged folder (made by this call) is removed
+    after the load.
+    """
+    staged = stage_csv(df, stage_path(ctx.stage_root, source_name or table, run_id),
+                       null_token=ctx.null_token, key=key)
+    frozen = staged.read(ctx.spark)
+    target = ctx.store.read(table, df.schema)
+    if target is None:
+        version = ctx.store.publish(table, frozen, run_id)
+    elif key is None:
+        version = ctx.store.append(table, frozen, run_id)
+    elif staged.rows == 0:
+        version = None
+    else:
+        version = ctx.store.publish(
+            table, upsert(target, frozen, key, batch_rows=staged.rows,
+                          max_broadcast_rows=ctx.max_broadcast_rows), run_id)
+    if cleanup:
+        fs.remove_created(ctx.spark, staged.path)
+    return staged, version
+
+
 def sync_table(ctx: SyncContext, spec: TableSpec, run_id: str, *,
                lookback: dt.timedelta = dt.timedelta(0), load: str | None = None) -> SyncResult:
     """Bring one target up to date with its source."""

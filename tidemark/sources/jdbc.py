@@ -104,3 +104,28 @@ def slice_filters(column: str, bounds: Sequence[int]) -> list[Column]:
 def sliced_scan(source: DataFrame, column: str, bounds: Sequence[int]) -> DataFrame:
     """Union of key-range slices of ``source``, each a separately filtered read."""
     return reduce(DataFrame.unionAll, [source.where(p) for p in slice_filters(column, bounds)])
+
+
+def append_rows(df: DataFrame, url: str, table: str,
+                properties: Mapping[str, str] | None = None, batchsize: int = 10_000) -> None:
+    """Append ``df`` to an existing database table with batched inserts, one connection per task.
+
+    Spark commits each task's inserts separately, so a failed job can leave
+    part of the batch behind; stage first and make the load idempotent (for
+    example by key) when that matters.
+    """
+    (df.write.format("jdbc").mode("append")
+       .option("url", url).option("dbtable", table).option("batchsize", str(batchsize))
+       .options(**dict(properties or {})).save())
+
+
+def create_table(df: DataFrame, url: str, table: str,
+                 properties: Mapping[str, str] | None = None, batchsize: int = 10_000) -> None:
+    """Write ``df`` as a new database table; fails if the table exists.
+
+    A keyed upsert into a database is written this way, as the merged result
+    in a new table that then replaces the old one by a rename in the database.
+    """
+    (df.write.format("jdbc").mode("errorifexists")
+       .option("url", url).option("dbtable", table).option("batchsize", str(batchsize))
+       .options(**dict(properties or {})).save())
