@@ -11,8 +11,8 @@ option_id)``. That table is broadcast when its size is proven small, so the
 lines - the largest table, with one best-selling product on a large share of
 them - never shuffle on the product key and a hot product cannot unbalance a
 task. Only the join with orders shuffles, on ``order_id``, where AQE splits a
-skewed key. Orders are broadcast instead only when their row count is proven
-to be under the broadcast bound.
+skewed key (or, when the orders' measured size is small, AQE turns the join
+into a broadcast).
 """
 
 from __future__ import annotations
@@ -77,8 +77,14 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _orders_side(orders: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """Orders grow with the data: broadcast only when their count is proven small."""
-    return bounded_broadcast(orders, max_broadcast_rows)
+    """Orders grow with the data, so they get no broadcast hint.
+
+    Counting them to prove a bound would read every partition of a large
+    table; instead the join is left to the planner, and with adaptive query
+    execution Spark broadcasts the side only once its shuffled size has been
+    measured to be small.
+    """
+    return orders
 
 
 def _existing_orders(lines: DataFrame, orders: DataFrame,

@@ -34,7 +34,7 @@ from tidemark.operators.capture import (
     filter_new_rows,
 )
 from tidemark.operators.conform import conform_schema
-from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, append, bounded_broadcast, upsert
+from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, append, upsert
 from tidemark.operators.marks import (
     EMPTY_MARK,
     Mark,
@@ -344,7 +344,6 @@ def refresh_lines_of_changed_orders(ctx: SyncContext, spec: TableSpec, run_id: s
     else:
         changed = orders.where(F.col(order_change) > ts_literal(orders_mark.last_updated)
                                ).select(order_key)
-    changed = bounded_broadcast(changed, ctx.max_broadcast_rows)
     lines = ctx.catalog(spec.source).join(changed, order_key, "left_semi")
     staged = stage_batch(ctx, spec, build_batch(ctx, spec, lines), run_id)
     frozen = staged.read(ctx.spark)
