@@ -252,7 +252,8 @@ def sync_table_paged(ctx: SyncContext, spec: TableSpec, run_id: str, page_size:
     """
     target = current_target(ctx, spec)
     mark = target_mark(ctx, spec, target)
-    batch = build_batch(ctx, spec, capture(ctx, spec, mark, lookback))
+    # frozen once, so counting, ranking and writing all see the same rows
+    batch = fs.freeze(build_batch(ctx, spec, capture(ctx, spec, mark, lookback)))
     paged = assign_pages(batch, spec.target_key, page_size)
     staged = stage_csv(paged, stage_path(ctx.stage_root, spec.source, run_id),
                        null_token=ctx.null_token, key=spec.target_key, partition_by="page")
@@ -344,6 +345,8 @@ def refresh_lines_of_changed_orders(ctx: SyncContext, spec: TableSpec, run_id: s
     else:
         changed = orders.where(F.col(order_change) > ts_literal(orders_mark.last_updated)
                                ).select(order_key)
+    # frozen once: the same orders are rebuilt and removed even if the source moves
+    changed = fs.freeze(changed)
     lines = ctx.catalog(spec.source).join(changed, order_key, "left_semi")
     staged = stage_batch(ctx, spec, build_batch(ctx, spec, lines), run_id)
     frozen = staged.read(ctx.spark)

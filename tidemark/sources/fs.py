@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -58,6 +58,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once with a reliable checkpoint in the shared checkpoint folder.
+
+    Later reads of the result see exactly the same rows, even if the source
+    changes, and survive the loss of executors.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
