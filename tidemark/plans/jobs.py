@@ -590,12 +590,16 @@ def jdbc_query_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+def _checkpoint_dir(ctx: sy.SyncContext) -> str:
+    """The stream checkpoint folder beside the job's staging and warehouse folders."""
+    return ctx.stage_root.rsplit("/", 1)[0] + "/checkpoint"
+
+
 def stream_orders_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source orders read as a stream, each micro-batch upserted into an empty orders target."""
     ctx = warehouse_context(spark, data_dir, "stream_orders_upsert", existing=False)
     stream = ctx.catalog.stream("shop_orders")
-    q = st.upsert_stream(stream, ctx, retail.ORDERS, f"{ctx.stage_root}/../checkpoint",
-                         "orders")
+    q = st.upsert_stream(stream, ctx, retail.ORDERS, _checkpoint_dir(ctx), "orders")
     q.awaitTermination()
     return _published(ctx, retail.ORDERS)
 
@@ -604,7 +608,7 @@ def stream_users_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source accounts read as a stream, each micro-batch upserted into an empty users target."""
     ctx = warehouse_context(spark, data_dir, "stream_users_upsert", existing=False)
     stream = ctx.catalog.stream("shop_users")
-    q = st.upsert_stream(stream, ctx, retail.USERS, f"{ctx.stage_root}/../checkpoint", "users")
+    q = st.upsert_stream(stream, ctx, retail.USERS, _checkpoint_dir(ctx), "users")
     q.awaitTermination()
     return _published(ctx, retail.USERS)
 
