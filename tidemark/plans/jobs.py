@@ -300,15 +300,22 @@ def sync_all_job(spark: SparkSession, data_dir: str, now: dt.datetime | None = N
 
 
 def resume_sync_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sync run that stopped after the orders table, restarted under the same run id.
-
-    The restart re-reads every mark from the targets, skips the tables the run
-    already published and finishes the rest; the state of each target after it
-    equals one uninterrupted run. Returns per-target row counts and maxima.
+    """A sync run that stopped part way, restarted under the same run id.
+
+    The first attempt publishes users and orders and stops during the order
+    lines' load: their batch is staged but never loaded. The restart re-reads
+    every mark from the targets, skips the tables the run already published,
+    loads the order lines from the batch staged before the stop, and syncs the
+    collections; each target then equals one uninterrupted run. Returns
+    per-target row counts and maxima.
     """
     ctx = warehouse_context(spark, data_dir, "resume_sync_all", now=mk.session_now(spark))
     run_id = fs.new_run_id()
     sy.sync_all(ctx, retail.RETAIL_SPECS, run_id, tables=("users", "orders"))
+    lines = retail.ORDER_DETAILS
+    target = sy.current_target(ctx, lines)
+    mark = sy.target_mark(ctx, lines, target)
+    sy.stage_batch(ctx, lines, sy.build_batch(ctx, lines, sy.capture(ctx, lines, mark)), run_id)
     sy.sync_all(ctx, retail.RETAIL_SPECS, run_id)
     return sy.target_state(ctx, retail.RETAIL_SPECS)
 
