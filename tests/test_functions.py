@@ -71,3 +71,16 @@ def test_expressions_stay_in_the_jvm(spark):
                     C.extract_vat("p", "d"), F.col("c"))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_text_form_ignores_the_session_time_zone(spark):
+    # 02:30 on 2024-03-10 does not exist in New York local time; a zone-free value keeps it
+    ts = [dt.datetime(2024, 3, 10, 2, 30, 15, 5), dt.datetime(2024, 11, 3, 1, 30)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = one_col(spark, ts, "t timestamp_ntz")
+        got = [r[0] for r in df.select(C.timestamp_to_text("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-03-10 02:30:15", "2024-11-03 01:30:00"]

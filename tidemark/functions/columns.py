@@ -28,8 +28,8 @@ PAYMENT_PREFIXES: Mapping[str, str] = {
 }
 PAYMENT_DEFAULT = "Other"
 
-# Text form of a time column in the positional target files.
-TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Text form of a time column in the positional target files: yyyy-MM-dd HH:mm:ss
+TEXT_TIME_LENGTH = 19
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -102,5 +102,12 @@ def empty_time() -> Column:
 
 
 def timestamp_to_text(c: ColumnOrName) -> Column:
-    """Render a time as ``yyyy-MM-dd HH:mm:ss`` (fraction dropped, no zone shift), ``''`` if NULL."""
-    return null_to_empty(F.date_format(_col(c), TEXT_TIME_FORMAT))
+    """Render a time as ``yyyy-MM-dd HH:mm:ss`` (fraction dropped, no zone shift), ``''`` if NULL.
+
+    A ``timestamp_ntz`` is cut from its own string form, which involves no time
+    zone: formatting it with ``date_format`` would pass through the session
+    zone and move wall-clock times that fall in a daylight-saving gap.
+    """
+    col = _col(c)
+    text = F.substring(col.cast("timestamp_ntz").cast("string"), 1, TEXT_TIME_LENGTH)
+    return null_to_empty(text)
