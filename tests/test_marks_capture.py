@@ -114,3 +114,11 @@ def test_hot_keys_brute_force(spark):
             counts[p] = counts.get(p, 0) + 1
     expected = {p: c for p, c in counts.items() if c >= 0.01 * len(rows)}
     assert got == expected and 7 in got
+
+
+def test_bucket_of_is_a_binary_search(spark):
+    bounds = [-7, 0, 3, 10, 11, 500]
+    keys = [-100, -7, -6, 0, 2, 3, 9, 10, 11, 12, 499, 500, 10**9]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = [r[0] for r in df.select(cap.bucket_of(F.col("k"), bounds)).collect()]
+    assert got == [sum(1 for b in bounds if b <= k) for k in keys]

@@ -60,8 +60,22 @@ _BUCKET = "__tidemark_bucket"
 _OFFSET = "__tidemark_offset"
 
 
+def bucket_of(c: Column, bounds: list) -> Column:
+    """Number of ``bounds`` (sorted, distinct) that are <= ``c``: a binary search as nested CASEs.
+
+    Each row makes about log2(len(bounds)) comparisons.
+    """
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(c < F.lit(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
+    return tree(0, len(bounds))
+
+
 def assign_pages(df: DataFrame, key: str, page_size: int, *, rows: int | None = None,
-                 rows_per_bucket: int = 1_000_000, accuracy: int = 1_000_000) -> DataFrame:
+                 rows_per_bucket: int = 1_000_000, accuracy: int = 1_000_000,
+                 max_buckets: int = 4096) -> DataFrame:
     """Number every row's page: page k holds ranks ``(k-1)*page_size+1 .. k*page_size`` in key order.
 
     The global rank is computed without a single-partition window: rows are cut
@@ -73,16 +87,13 @@ def assign_pages(df: DataFrame, key: str, page_size: int, *, rows: int | None =
     from pyspark.sql import Window
 
     n = rows if rows is not None else df.count()
-    buckets = max(1, -(-n // rows_per_bucket))
+    buckets = min(max(1, -(-n // rows_per_bucket)), max_buckets)
     if buckets == 1:
         bucketed = df.withColumn(_BUCKET, F.lit(0))
     else:
         qs = [i / buckets for i in range(1, buckets)]
         bounds = df.agg(F.percentile_approx(F.col(key), qs, accuracy)).first()[0]
-        bucket = F.lit(0)
-        for b in sorted(set(bounds)):
-            bucket = bucket + (F.col(key) >= F.lit(b)).cast("int")
-        bucketed = df.withColumn(_BUCKET, bucket)
+        bucketed = df.withColumn(_BUCKET, bucket_of(F.col(key), sorted(set(bounds))))
     sizes = sorted(tuple(r) for r in bucketed.groupBy(_BUCKET).count().collect())
     offsets, acc = [], 0
     for b, c in sizes:
