@@ -128,3 +128,12 @@ def test_batch_without_line_breaks_reads_back_splittable(spark, scratch):
     assert [repr(r) for r in back] == [repr(r) for r in rows]
     with_breaks = stage_csv(spark.createDataFrame(AWKWARD, DDL), stage_path(scratch, "t", "multi"))
     assert with_breaks.multiline is True
+
+
+def test_superseded_entries_are_listed_not_removed(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.publish("t", spark.createDataFrame([(1, "a")], "k long, v string"), "r1")
+    store.append("t", spark.createDataFrame([(2, "b")], "k long, v string"), "r2")
+    store.publish("t", spark.createDataFrame([(3, "c")], "k long, v string"), "r3")
+    assert [v.run_id for v in store.superseded("t")] == ["r1", "r2"]
+    assert len(store.versions("t")) == 3

@@ -74,7 +74,7 @@ def bucket_of(c: Column, bounds: list) -> Column:
 
 
 def assign_pages(df: DataFrame, key: str, page_size: int, *, rows: int | None = None,
-                 rows_per_bucket: int = 1_000_000, accuracy: int = 1_000_000,
+                 rows_per_bucket: int = 1_000_000, accuracy: int = 10_000,
                  max_buckets: int = 4096) -> DataFrame:
     """Number every row's page: page k holds ranks ``(k-1)*page_size+1 .. k*page_size`` in key order.
 

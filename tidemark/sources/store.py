@@ -73,29 +73,48 @@ class TableStore:
                 out.append(Version(number, run, f"{base}/{d}", kind))
         return sorted(out)
 
+    def _committed(self, v: Version) -> bool:
+        return fs.exists(self.spark, f"{v.path}/_SUCCESS")
+
     def versions(self, name: str) -> list[Version]:
-        """Committed entries, oldest first."""
-        return [v for v in self._entries(name) if fs.exists(self.spark, f"{v.path}/_SUCCESS")]
+        """All committed entries, oldest first."""
+        return [v for v in self._entries(name) if self._committed(v)]
 
     def latest(self, name: str) -> Version | None:
-        vs = self.versions(name)
-        return vs[-1] if vs else None
+        for v in reversed(self._entries(name)):
+            if self._committed(v):
+                return v
+        return None
 
     def layers(self, name: str) -> tuple[Version | None, list[Version]]:
-        """The newest committed snapshot (None: the existing table) and the appends after it."""
-        committed = self.versions(name)
-        snaps = [i for i, v in enumerate(committed) if v.kind == SNAPSHOT]
-        if not snaps:
-            return None, committed
-        return committed[snaps[-1]], committed[snaps[-1] + 1:]
+        """The newest committed snapshot (None: the existing table) and the appends after it.
+
+        Entries are checked newest first and only back to that snapshot, so
+        the cost of a read does not grow with the table's history.
+        """
+        appends: list[Version] = []
+        for v in reversed(self._entries(name)):
+            if not self._committed(v):
+                continue
+            if v.kind == SNAPSHOT:
+                return v, appends[::-1]
+            appends.append(v)
+        return None, appends[::-1]
 
     def committed_by(self, name: str, run_id: str) -> Version | None:
         """The committed entry a run made, if any."""
-        for v in reversed(self.versions(name)):
-            if v.run_id == run_id:
+        for v in reversed(self._entries(name)):
+            if v.run_id == run_id and self._committed(v):
                 return v
         return None
 
+    def superseded(self, name: str) -> list[Version]:
+        """Entries older than the newest committed snapshot: no longer read, safe to remove."""
+        snapshot, _ = self.layers(name)
+        if snapshot is None:
+            return []
+        return [v for v in self._entries(name) if v.number < snapshot.number]
+
     def existing(self, name: str) -> DataFrame | None:
         if self._existing is None:
             return None
@@ -132,7 +151,7 @@ class TableStore:
     def appends_since_snapshot(self, name: str) -> int:
         return len(self.layers(name)[1])
 
-    def _next(self, name: str, kind: str, run_id: str) -> str:
+    def _next(self, name: str, kind: str, run_id: str) -> tuple[str, int]:
         taken = self._entries(name)
         number = (taken[-1].number + 1) if taken else 1
         return f"{self.table_path(name)}/{kind}{number:08d}-{run_id}", number
