@@ -76,3 +76,13 @@ def test_empty_inputs(spark, scratch):
     assert sy.current_target(ctx, retail.ORDERS).count() == 0
     again = sy.sync_table(ctx, retail.ORDERS, "run2")
     assert again.version is None
+
+
+def test_session_helper_keeps_the_clusters_checkpoint_folder(spark):
+    from tidemark.session import build_session
+    s = build_session(checkpoint_dir="/never/used")
+    assert s is spark or s.sparkContext is spark.sparkContext
+    assert s.conf.get("spark.sql.adaptive.enabled") == "true"
+    root = s.sparkContext.getConf().get("spark.checkpoint.dir", None) or s.conf.get(
+        "spark.checkpoint.dir")
+    assert root != "/never/used"
