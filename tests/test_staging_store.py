@@ -137,3 +137,25 @@ def test_superseded_entries_are_listed_not_removed(spark, scratch):
     store.publish("t", spark.createDataFrame([(3, "c")], "k long, v string"), "r3")
     assert [v.run_id for v in store.superseded("t")] == ["r1", "r2"]
     assert len(store.versions("t")) == 3
+
+
+def test_maxima_use_recorded_stats_and_scan_the_rest(spark, scratch):
+    import datetime as dt
+    from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+    from tidemark.sources import fs as tfs
+    schema = StructType([StructField("k", LongType()), StructField("u", TimestampNTZType())])
+    t1, t2 = dt.datetime(2024, 1, 1, 0, 0, 0, 5), dt.datetime(2025, 1, 1)
+    base = spark.createDataFrame([(4, t1), (None, None)], schema)
+    store = TableStore(spark, scratch, {"t": base})
+    assert store.maxima("x", ["k"], schema) is None
+    assert store.maxima("t", ["k", "u"], schema) == (2, {"k": 4, "u": t1})
+    a = store.append("t", spark.createDataFrame([(9, None)], schema), "r1")
+    store.write_stats(a, 1, {"k": 9, "u": None})
+    # an entry without stats is scanned; a broken stats file counts as missing
+    store.append("t", spark.createDataFrame([(7, t2)], schema), "r2")
+    b = store.append("t", spark.createDataFrame([(8, None)], schema), "r3")
+    tfs.write_text(spark, f"{b.path}/_stats.json", "{not json")
+    assert store.maxima("t", ["k", "u"], schema) == (5, {"k": 9, "u": t2})
+    snap = store.publish("t", spark.createDataFrame([(1, t1)], schema), "r4")
+    store.write_stats(snap, 1, {"k": 1, "u": t1})
+    assert store.maxima("t", ["k", "u"], schema) == (1, {"k": 1, "u": t1})

@@ -260,3 +260,14 @@ def test_stage_and_load_upserts_with_a_key_and_appends_without(spark, scratch):
     assert not fs.exists(spark, staged.path)
     assert sorted(tuple(r) for r in ctx.store.read("t").collect()) == [
         (1, "a"), (2, "b"), (2, "b"), (3, "b"), (3, "b")]
+
+
+def test_marks_from_recorded_stats_match_a_scan(spark, scratch):
+    from tidemark.operators.marks import read_mark
+    src = make_orders(60, seed=10, late=0.3)
+    ctx = context(spark, scratch, src, prior_state(src, src[30][0]))
+    sy.catch_up(ctx, retail.ORDERS, "run1", page_size=9)
+    target = sy.current_target(ctx, retail.ORDERS)
+    assert sy.target_mark(ctx, retail.ORDERS, target) == read_mark(
+        target, "order_id", "updated", now=NOW)
+    assert sy.target_rows(ctx, retail.ORDERS) == target.count()

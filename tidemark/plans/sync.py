@@ -94,8 +94,36 @@ def current_target(ctx: SyncContext, spec: TableSpec) -> DataFrame | None:
     return None if t is None else conform_schema(t, spec.schema, by_position=False)
 
 
+def _mark_columns(spec: TableSpec) -> list[str]:
+    return [spec.target_key] + ([spec.target_change] if spec.target_change else [])
+
+
 def target_mark(ctx: SyncContext, spec: TableSpec, target: DataFrame | None) -> Mark:
-    return read_mark(target, spec.target_key, spec.target_change, now=ctx.clock())
+    """The target's high-water mark.
+
+    Store entries carry the maxima observed when they were written, so only
+    entries without them (and a pre-existing warehouse table) are scanned.
+    """
+    if target is None:
+        return EMPTY_MARK
+    got = ctx.store.maxima(spec.name, _mark_columns(spec), spec.schema)
+    if got is None:
+        return read_mark(target, spec.target_key, spec.target_change, now=ctx.clock())
+    _, maxima = got
+    return mark_from(maxima.get(spec.target_key),
+                     maxima.get(spec.target_change) if spec.target_change else None,
+                     spec.target_change, ctx.clock())
+
+
+def target_rows(ctx: SyncContext, spec: TableSpec) -> int:
+    """The target's row count, from recorded entry stats where possible."""
+    got = ctx.store.maxima(spec.name, [spec.target_key], spec.schema)
+    if got is None:
+        return 0
+    rows, _ = got
+    if rows is not None:
+        return rows
+    return current_target(ctx, spec).count()
 
 
 def capture(ctx: SyncContext, spec: TableSpec, mark: Mark,
@@ -184,8 +212,10 @@ def _append_observed(ctx: SyncContext, spec: TableSpec, batch: DataFrame, run_id
     obs = Observation(f"append_{uuid.uuid4().hex}")
     change = F.col(spec.target_change) if spec.target_change else F.lit(None)
     version = ctx.store.append(spec.name, batch.observe(
-        obs, F.max(spec.target_key).alias("last_id"), F.max(change).alias("last_updated")), run_id)
+        obs, F.count(F.lit(1)).alias("rows"), F.max(spec.target_key).alias("last_id"),
+        F.max(change).alias("last_updated")), run_id)
     got = obs.get
+    _record_stats(ctx, spec, version, got)
     ids = [v for v in (mark.last_id, got.get("last_id")) if v is not None]
     prev_time = None if mark.from_clock else mark.last_updated
     times = [v for v in (prev_time, got.get("last_updated")) if v is not None]
@@ -306,11 +336,20 @@ def _publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str,
     version = ctx.store.publish(name, df.observe(obs, *metrics), run_id)
     got = obs.get
     if spec is not None:
+        _record_stats(ctx, spec, version, got)
         ctx.observed_marks[(name, version.number)] = mark_from(
             got.get("last_id"), got.get("last_updated"), spec.target_change, ctx.clock())
     return version, int(got["rows"])
 
 
+def _record_stats(ctx: SyncContext, spec: TableSpec, version: Version, got: dict) -> None:
+    """Keep an entry's observed row count and maxima beside its files."""
+    maxima = {spec.target_key: got.get("last_id")}
+    if spec.target_change:
+        maxima[spec.target_change] = got.get("last_updated")
+    ctx.store.write_stats(version, int(got["rows"]), maxima)
+
+
 def backfill_range(ctx: SyncContext, spec: TableSpec, run_id: str, lo, hi) -> SyncResult:
     """Rebuild the target rows whose key lies in ``[lo, hi]`` from the source, all or nothing.
 
@@ -377,8 +416,7 @@ def sync_all(ctx: SyncContext, specs: Sequence[TableSpec], run_id: str,
             continue
         res = sync_table(ctx, spec, run_id)
         if res.target_rows is None:
-            t = current_target(ctx, spec)
-            res.target_rows = 0 if t is None else t.count()
+            res.target_rows = target_rows(ctx, spec)
         results.append(res)
     return results
 

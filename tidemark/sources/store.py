@@ -17,23 +17,32 @@ insert-only table grows by the size of each batch, not by rewriting itself.
 The run id in each name records which run made an entry, which lets a
 restarted run skip loads it already made.
 
+A load may also leave ``_stats.json`` in its entry: the entry's row count and
+the maxima of some columns, observed while the entry was written. The
+table's maxima (a sync's high-water mark) and row count then come from these
+small files; only entries without one, and an existing table, are scanned.
+
 A table without any snapshot can be backed by an existing warehouse table
 (``existing``), which is then read in place as its starting state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import datetime as dt
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from tidemark.sources import fs
 
 SNAPSHOT = "v"
 APPENDED = "a"
+STATS_FILE = "_stats.json"
 
 
 @dataclass(frozen=True, order=True)
@@ -168,6 +177,64 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return Version(number, run_id, path, APPENDED)
 
+    def write_stats(self, version: Version, rows: int, maxima: Mapping[str, object]) -> None:
+        """Record an entry's row count and column maxima, observed while it was written."""
+        enc = {k: (v.isoformat() if isinstance(v, dt.datetime) else v) for k, v in maxima.items()}
+        fs.write_text(self.spark, f"{version.path}/{STATS_FILE}",
+                      json.dumps({"rows": rows, "max": enc}))
+
+    def entry_stats(self, version: Version) -> dict | None:
+        text = fs.read_text(self.spark, f"{version.path}/{STATS_FILE}")
+        if not text:
+            return None
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    def maxima(self, name: str, columns: Sequence[str], schema: StructType | None = None
+               ) -> tuple[int | None, dict] | None:
+        """``(row count or None, {column: max})`` of the table, or ``None`` when it is missing.
+
+        Maxima ignore NULLs, as ``max`` does. Entries with recorded stats are
+        not read; the others (and an existing table) are aggregated in one job.
+        """
+        snapshot, appends = self.layers(name)
+        base = self.existing(name) if snapshot is None else None
+        if snapshot is None and base is None and not appends:
+            return None
+        types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
+        found: dict = {c: [] for c in columns}
+        rows: int | None = 0
+        scan: list[str] = []
+        for v in ([snapshot] if snapshot is not None else []) + appends:
+            st = self.entry_stats(v)
+            if st is None or any(c not in st.get("max", {}) for c in columns):
+                scan.append(v.path)
+                continue
+            rows = None if rows is None else rows + int(st["rows"])
+            for c in columns:
+                val = st["max"][c]
+                if val is not None and isinstance(types.get(c), (TimestampNTZType, TimestampType)):
+                    val = dt.datetime.fromisoformat(val)
+                found[c].append(val)
+        parts = []
+        if base is not None:
+            parts.append(base.select(*columns))
+        if scan:
+            parts.append(self._read_parquet(scan, schema).select(*columns))
+        if parts:
+            row = reduce(lambda a, b: a.unionByName(b), parts).agg(
+                F.count(F.lit(1)).alias("__rows"), *[F.max(c).alias(c) for c in columns]).first()
+            rows = None if rows is None else rows + int(row["__rows"])
+            for c in columns:
+                found[c].append(row[c])
+        out = {}
+        for c in columns:
+            vals = [v for v in found[c] if v is not None]
+            out[c] = max(vals) if vals else None
+        return rows, out
+
     def compact(self, name: str, run_id: str, schema: StructType | None = None) -> Version | None:
         """Fold the snapshot and its appends into one new snapshot."""
         df = self.read(name, schema)
