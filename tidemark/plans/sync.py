@@ -363,7 +363,7 @@ def backfill_range(ctx: SyncContext, spec: TableSpec, run_id: str, lo, hi) -> Sy
     frozen = staged.read(ctx.spark)
     k = F.col(spec.target_key)
     kept = None if target is None else target.where(k.isNull() | ~k.between(F.lit(lo), F.lit(hi)))
-    version, rows = _publish_counted(ctx, spec.name, append(kept, frozen), run_id)
+    version, rows = _publish_counted(ctx, spec.name, append(kept, frozen), run_id, spec)
     return SyncResult(spec.name, EMPTY_MARK, staged.rows, rows, version, [staged])
 
 
@@ -390,7 +390,7 @@ def refresh_lines_of_changed_orders(ctx: SyncContext, spec: TableSpec, run_id: s
     staged = stage_batch(ctx, spec, build_batch(ctx, spec, lines), run_id)
     frozen = staged.read(ctx.spark)
     kept = None if target is None else target.join(changed, order_key, "left_anti")
-    version, rows = _publish_counted(ctx, spec.name, append(kept, frozen), run_id)
+    version, rows = _publish_counted(ctx, spec.name, append(kept, frozen), run_id, spec)
     return SyncResult(spec.name, orders_mark, staged.rows, rows, version, [staged])
 
 
