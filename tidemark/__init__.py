@@ -16,6 +16,7 @@ Sub-packages:
   versioned target store).
 * ``plans`` - table specs and sync jobs built from the operators.
 * ``streaming`` - Structured Streaming upsert and append sinks.
+* ``session`` - a session builder with the settings the jobs rely on.
 """
 
 __version__ = "0.1.0"
