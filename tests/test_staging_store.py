@@ -159,3 +159,12 @@ def test_maxima_use_recorded_stats_and_scan_the_rest(spark, scratch):
     snap = store.publish("t", spark.createDataFrame([(1, t1)], schema), "r4")
     store.write_stats(snap, 1, {"k": 1, "u": t1})
     assert store.maxima("t", ["k", "u"], schema) == (1, {"k": 1, "u": t1})
+
+
+def test_compact_adopts_an_existing_table_with_stats(spark, scratch):
+    base = spark.createDataFrame([(4, "a"), (2, "b")], "k long, v string")
+    store = TableStore(spark, scratch, {"t": base})
+    store.append("t", spark.createDataFrame([(9, "c")], "k long, v string"), "r1")
+    v = store.compact("t", "adopt", stats_columns=["k"])
+    assert store.entry_stats(v) == {"rows": 3, "max": {"k": 9}}
+    assert store.maxima("t", ["k"]) == (3, {"k": 9})

@@ -30,11 +30,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
@@ -235,7 +236,20 @@ class TableStore:
             out[c] = max(vals) if vals else None
         return rows, out
 
-    def compact(self, name: str, run_id: str, schema: StructType | None = None) -> Version | None:
-        """Fold the snapshot and its appends into one new snapshot."""
+    def compact(self, name: str, run_id: str, schema: StructType | None = None,
+                stats_columns: Sequence[str] = ()) -> Version | None:
+        """Fold the snapshot (or the existing table) and its appends into one new snapshot.
+
+        Run once on a table that starts as an existing warehouse table, this
+        adopts it: later marks and counts then come from recorded stats
+        (kept for ``stats_columns``) instead of scanning that table.
+        """
         df = self.read(name, schema)
-        return None if df is None else self.publish(name, df, run_id)
+        if df is None:
+            return None
+        obs = Observation(f"compact_{uuid.uuid4().hex}")
+        metrics = [F.count(F.lit(1)).alias("__rows")] + [F.max(c).alias(c) for c in stats_columns]
+        version = self.publish(name, df.observe(obs, *metrics), run_id)
+        got = obs.get
+        self.write_stats(version, int(got["__rows"]), {c: got.get(c) for c in stats_columns})
+        return version
