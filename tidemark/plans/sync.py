@@ -21,7 +21,6 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -428,17 +427,27 @@ def summary_frame(spark: SparkSession, results: Sequence[SyncResult]) -> DataFra
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+STATE_SCHEMA = StructType([
+    StructField("table_name", StringType()),
+    StructField("target_rows", LongType()),
+    StructField("max_id", LongType()),
+    StructField("max_time", TimestampNTZType()),
+])
+
+
 def target_state(ctx: SyncContext, specs: Sequence[TableSpec]) -> DataFrame:
-    """Per target: row count with repeats, max key and max change time (one job)."""
-    parts = []
+    """Per target: row count with repeats, max key and max change time (NULLs ignored).
+
+    Figures come from the entries' recorded stats; only entries without
+    them, and a pre-existing table, are scanned.
+    """
+    rows = []
     for spec in specs:
-        t = current_target(ctx, spec)
-        if t is None:
-            t = ctx.spark.createDataFrame([], spec.schema)
-        change = F.col(spec.target_change) if spec.target_change else F.lit(None)
-        parts.append(t.agg(
-            F.count(F.lit(1)).cast("bigint").alias("target_rows"),
-            F.max(spec.target_key).cast("bigint").alias("max_id"),
-            F.max(change).cast("timestamp_ntz").alias("max_time"),
-        ).select(F.lit(spec.name).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+        got = ctx.store.maxima(spec.name, _mark_columns(spec), spec.schema)
+        if got is None:
+            rows.append((spec.name, 0, None, None))
+            continue
+        n, maxima = got
+        rows.append((spec.name, n, maxima.get(spec.target_key),
+                     maxima.get(spec.target_change) if spec.target_change else None))
+    return ctx.spark.createDataFrame(rows, STATE_SCHEMA)
