@@ -69,7 +69,6 @@ class SyncContext:
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     cleanup_staging: bool = False
     max_appends: int = 64
-    observed_marks: dict = field(default_factory=dict)
 
     def clock(self) -> dt.datetime:
         return self.now if self.now is not None else session_now(self.spark)
@@ -198,29 +197,22 @@ def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mar
         return _publish_counted(ctx, spec.name, frozen, run_id, spec)
     if mode == APPEND or all_new:
         if ctx.store.appends_since_snapshot(spec.name) < ctx.max_appends:
-            return _append_observed(ctx, spec, frozen, run_id, mark), None
+            return _append_observed(ctx, spec, frozen, run_id), None
         return _publish_counted(ctx, spec.name, append(target, frozen), run_id, spec)
     new = upsert(target, frozen, spec.target_key, batch_rows=rows,
                  max_broadcast_rows=ctx.max_broadcast_rows)
     return _publish_counted(ctx, spec.name, new, run_id, spec)
 
 
-def _append_observed(ctx: SyncContext, spec: TableSpec, batch: DataFrame, run_id: str,
-                     mark: Mark) -> Version:
-    """Append ``batch`` as one entry; the new mark follows from the old one and the batch."""
+def _append_observed(ctx: SyncContext, spec: TableSpec, batch: DataFrame,
+                     run_id: str) -> Version:
+    """Append ``batch`` as one entry, recording its row count and maxima beside it."""
     obs = Observation(f"append_{uuid.uuid4().hex}")
     change = F.col(spec.target_change) if spec.target_change else F.lit(None)
     version = ctx.store.append(spec.name, batch.observe(
         obs, F.count(F.lit(1)).alias("rows"), F.max(spec.target_key).alias("last_id"),
         F.max(change).alias("last_updated")), run_id)
-    got = obs.get
-    _record_stats(ctx, spec, version, got)
-    ids = [v for v in (mark.last_id, got.get("last_id")) if v is not None]
-    prev_time = None if mark.from_clock else mark.last_updated
-    times = [v for v in (prev_time, got.get("last_updated")) if v is not None]
-    ctx.observed_marks[(spec.name, version.number)] = mark_from(
-        max(ids) if ids else None, max(times) if times else None, spec.target_change,
-        ctx.clock())
+    _record_stats(ctx, spec, version, obs.get)
     return version
 
 
@@ -300,21 +292,17 @@ def catch_up(ctx: SyncContext, spec: TableSpec, run_id: str, page_size: int = 10
     """
     results = []
     rnd = 0
-    mark = None
     while max_rounds is None or rnd < max_rounds:
         rnd += 1
         rid = f"{run_id}-r{rnd:05d}"
         target = current_target(ctx, spec)
-        if mark is None:
-            mark = target_mark(ctx, spec, target)
+        mark = target_mark(ctx, spec, target)
         page = batch_page(capture(ctx, spec, mark), spec.source_key, None, page_size)
         staged = stage_batch(ctx, spec, build_batch(ctx, spec, page), rid)
         if staged.rows == 0:
             break
         version, rows = load_staged(ctx, spec, target, mark, [staged], rid)
         results.append(SyncResult(spec.name, mark, staged.rows, rows, version, [staged]))
-        # the mark of the version just published, observed while it was written
-        mark = ctx.observed_marks.get((spec.name, version.number))
     return results
 
 
@@ -322,9 +310,9 @@ def _publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str,
                      spec: TableSpec | None = None) -> tuple[Version, int]:
     """Publish ``df`` as the next version, counting its rows during the write.
 
-    With a ``spec``, the new version's high-water mark is observed in the same
-    pass and kept in ``ctx.observed_marks``, so a following round need not
-    scan the target again to learn it.
+    With a ``spec``, the new version's key and change-column maxima are
+    observed in the same pass and recorded beside it, so the next mark is
+    read without scanning the target.
     """
     obs = Observation(f"publish_{uuid.uuid4().hex}")
     metrics = [F.count(F.lit(1)).alias("rows")]
@@ -336,8 +324,6 @@ def _publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str,
     got = obs.get
     if spec is not None:
         _record_stats(ctx, spec, version, got)
-        ctx.observed_marks[(name, version.number)] = mark_from(
-            got.get("last_id"), got.get("last_updated"), spec.target_change, ctx.clock())
     return version, int(got["rows"])
 
 
