@@ -118,3 +118,28 @@ def test_vanished_keys(spark):
     tgt = spark.createDataFrame([(1, "a", 1), (9, "z", 0), (9, "z", 0), (None, "n", 0)], KDDL)
     src = spark.createDataFrame([(1, "a", 1)], KDDL)
     assert [tuple(r) for r in au.vanished_keys(tgt, src, "k").collect()] == [(9, 2)]
+
+
+def test_hot_key_split_gives_the_same_fact(spark, data_root):
+    import os
+    from tidemark.plans import jobs
+    cat = jobs.shop_catalog(spark, os.path.join(data_root, "odd"))
+    args = [cat.table(n) for n in ("order_details", "shop_orders", "products",
+                                   "product_options", "product_collection")]
+    plain = ln.enrich_lines(*args)
+    split = ln.enrich_lines(*args, max_broadcast_rows=0)
+    assert sorted(map(repr, (tuple(r) for r in split.collect()))) == sorted(
+        map(repr, (tuple(r) for r in plain.collect())))
+
+
+def test_split_hot_join_equals_a_plain_join(spark):
+    from tidemark.operators.load import sampled_hot_keys, split_hot_join
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 60)]
+                                + [(None, 0)], "k long, v long")
+    small = spark.createDataFrame([(1, "one"), (1, "uno"), (5, "five"), (None, "x")],
+                                  "k long, s string")
+    hot = sampled_hot_keys(big, ["k"], share=0.2, fraction=1.0)
+    assert [r.k for r in hot.collect()] == [1]
+    got = sorted(tuple(r) for r in split_hot_join(big, small, ["k"], hot, 0).collect())
+    want = sorted(tuple(r) for r in big.join(small, "k").collect())
+    assert got == want and len(got) == 601

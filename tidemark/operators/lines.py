@@ -21,7 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import allocate_discount, empty_time, extract_vat, null_to_zero
-from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from tidemark.operators.load import (
+    DEFAULT_BROADCAST_ROWS,
+    bounded_broadcast,
+    sampled_hot_keys,
+    split_hot_join,
+)
 
 LINE_FACT_COLUMNS = ["order_detail_id", "order_id", "sku", "collection_id", "cost_price",
                      "price", "discount", "vat_value", "created", "updated"]
@@ -126,18 +131,30 @@ def lines_with_costs(lines: DataFrame, orders: DataFrame, products: DataFrame,
 
 def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
                  options: DataFrame, costs: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 hot_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The line fact in target column order.
 
+    The product lookup is broadcast when its size is proven under
+    ``max_broadcast_rows``; otherwise the hot product options (found on a
+    sample of the lines) are joined map-side and only the rest shuffles.
+
     ``cost_price`` and ``price`` give 0 for NULL; ``discount`` is the line's
     share of the order discount (NULL where the order total is 0 or NULL);
     ``vat_value`` the tax contained in the price; ``created`` the order's
     placing time; ``updated`` always NULL.
     """
-    dim = bounded_broadcast(product_lookup(products, options, costs), max_broadcast_rows)
-    joined = (line_columns(lines)
-              .join(dim, ["product_id", "option_id"])
-              .join(_orders_side(order_columns(orders), max_broadcast_rows), "order_id"))
+    lookup = product_lookup(products, options, costs)
+    keys = ["product_id", "option_id"]
+    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        with_lookup = line_columns(lines).join(F.broadcast(lookup), keys)
+    else:
+        # too large to broadcast: split off the hot product options explicitly
+        ls = line_columns(lines)
+        with_lookup = split_hot_join(ls, lookup, keys, sampled_hot_keys(ls, keys),
+                                     hot_broadcast_rows)
+    joined = with_lookup.join(_orders_side(order_columns(orders), max_broadcast_rows),
+                              "order_id")
     return joined.select(
         "order_detail_id",
         "order_id",

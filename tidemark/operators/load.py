@@ -67,3 +67,37 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: str, *,
 def append(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Plain append with no key check, as a positional bulk load does."""
     return batch if target is None else insert_all(target, batch.select(*target.columns))
+
+
+def sampled_hot_keys(df: DataFrame, keys: list[str], share: float = 0.01,
+                     fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Key combinations on at least ``share`` of a sample of ``df`` (NULL keys excluded).
+
+    At most ``1 / share`` combinations can qualify, so the result is small by
+    construction. The sample only chooses which keys get special treatment;
+    no row is dropped because of it.
+    """
+    sample = df.select(*keys).sample(fraction=fraction, seed=seed)
+    not_null = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        not_null = cond if not_null is None else not_null & cond
+    counts = sample.where(not_null).groupBy(*keys).count()
+    total = sample.count()
+    return counts.where(F.col("count") >= F.lit(max(1.0, share * total))).select(*keys)
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Inner join of ``big`` with ``small`` on ``keys``, with hot keys joined map-side.
+
+    Rows of ``big`` whose key is in ``hot`` join a broadcast of just the
+    matching ``small`` rows; all other rows take an ordinary shuffled join.
+    A hot key therefore never lands in one reduce task, and every row goes
+    through exactly one of the two joins, so the result equals a plain join.
+    """
+    hot_keys = F.broadcast(hot.select(*keys).distinct())
+    hot_small = bounded_broadcast(small.join(hot_keys, keys, "left_semi"), max_broadcast_rows)
+    hot_part = big.join(hot_keys, keys, "left_semi").join(hot_small, keys)
+    cold_part = big.join(hot_keys, keys, "left_anti").join(small, keys)
+    return hot_part.unionByName(cold_part)
