@@ -168,3 +168,23 @@ def test_jdbc_style_slices_read_every_row_once(spark, data_root):
     got = jobs.jdbc_partitioned_scan_job(spark, d, lower=10**10, upper=10**10 + 10, slices=4)
     assert sorted(r.order_id for r in got.collect()) == sorted(
         r[0] for r in duck(d, "SELECT order_id FROM shop_orders")[1])
+
+
+def test_paged_sync_pages_are_ordered_disjoint_and_full(spark, data_root):
+    from tidemark.plans import retail
+    from tidemark.plans import sync as sy
+    from tidemark.sources import fs
+    from tidemark.sources.staging import read_staged
+    d = os.path.join(data_root, "odd")
+    ctx = jobs.warehouse_context(spark, d, "pages")
+    res = sy.sync_table_paged(ctx, retail.ORDERS, "run1", page_size=37)
+    path = res.staged[0].path
+    pages = sorted(fs.list_dirs(spark, path), key=lambda p: int(p.split("=")[1]))
+    assert len(pages) == -(-res.batch_rows // 37)
+    previous_max = None
+    for i, p in enumerate(pages):
+        keys = sorted(r.order_id for r in read_staged(
+            spark, f"{path}/{p}", retail.ORDERS_SCHEMA).select("order_id").collect())
+        assert len(keys) == (37 if i < len(pages) - 1 else res.batch_rows - 37 * i)
+        assert previous_max is None or keys[0] > previous_max
+        previous_max = keys[-1]
