@@ -6,10 +6,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination
+from tidemark.llm import decontamination, licenses, packing, token_files, tokens, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,48 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"))
+
+
+def token_file_documents(spark: SparkSession, data_dir: str,
+                         tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to binary token files and read every document back from them."""
+    tokenizer = tokens.tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    return token_files.read_token_digests(
+        token_files.write_token_files(_texts(spark, data_dir), tokenizer))
+
+
+def packed_documents(spark: SparkSession, data_dir: str,
+                     tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
+    tokenizer = tokens.tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
+    return packing.packed_sequences(_texts(spark, data_dir), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def held_out() -> Column:
+    """Documents whose labels are kept for measuring: a quarter, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that learns from three quarters of the labels."""
+    docs = _texts(spark, data_dir)
+    model = toxicity.fit(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    def labels(found) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(found)), ",")
+
+    starts = F.col("phrases.start")
+    return licenses.find_licences(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        labels(F.col("phrases.label")).alias("base_labels"),
+        labels(F.concat("phrases.label", "notices.label")).alias("labels"), "score")
