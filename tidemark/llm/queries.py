@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, licenses, packing, token_files, tokens, toxicity
+from tidemark.llm import decontamination, licenses, packing, pages, token_files, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,15 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(starts).cast("long").alias("last_word"),
         labels(F.col("phrases.label")).alias("base_labels"),
         labels(F.concat("phrases.label", "notices.label")).alias("labels"), "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    raw = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return pages.extract_main_text(raw).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between all vectors of a cosine of 0.9 or more, and the groups they form."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
