@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, licenses, packing, pages, token_files, tokens, toxicity, vectors
+from tidemark.llm import decontamination, licenses, packing, pages, shingles, token_files, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between all vectors of a cosine of 0.9 or more, and the groups they form."""
     return vectors.near_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between all documents that share four fifths of their five-word runs, and their groups."""
+    return shingles.similar_texts(_texts(spark, data_dir)).withColumnRenamed("component_id", "class_id")
