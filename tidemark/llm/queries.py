@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, licenses, packing, pages, shingles, token_files, tokens, toxicity, vectors
+from tidemark.llm import decontamination, licenses, packing, pages, passages, shingles, token_files, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +90,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between all documents that share four fifths of their five-word runs, and their groups."""
     return shingles.similar_texts(_texts(spark, data_dir)).withColumnRenamed("component_id", "class_id")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words of passages of 35 words or more that occur twice."""
+    return passages.without_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -102,10 +102,13 @@ class Words(NamedTuple):
     code: np.ndarray
 
 
-def prefix_codes(data: np.ndarray, table: np.ndarray = _BYTE_CODES) -> np.ndarray:
-    """Running polynomial sums over the bytes, from which ``span_codes`` takes the code of any span."""
+def prefix_codes(data: np.ndarray, table: np.ndarray | None = _BYTE_CODES) -> np.ndarray:
+    """Running polynomial sums over bytes, or over codes if there is no table of codes.
+
+    ``span_codes`` takes the code of any span from them.
+    """
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * _power_table(_BASE, len(data)), out=out[1:])
+    np.cumsum((data if table is None else table[data]) * _power_table(_BASE, len(data)), out=out[1:])
     return out
 
 
