@@ -48,7 +48,7 @@ def shared_buckets(items: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFram
                     .alias("side")))
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Cut batches that are sorted by their ``group`` column into one table for each group."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -89,7 +89,7 @@ def links(candidates: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> Dat
     it shares a bucket. A node has a row for each group where it has links.
     """
     def run(batches):
-        for members in _groups(batches):
+        for members in groups(batches):
             if members.num_rows < 2:
                 continue
             keys = np.stack(members["keys"].to_numpy())

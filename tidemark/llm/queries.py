@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, licenses, packing, pages, passages, shingles, token_files, tokens, toxicity, vectors
+from tidemark.llm import decontamination, licenses, packing, pages, passages, shingles, suffixes, token_files, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """Every document without the words of passages of 35 words or more that occur twice."""
     return passages.without_repeated_passages(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes of 100-byte strings that an earlier place has too."""
+    return suffixes.without_earlier_strings(_texts(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

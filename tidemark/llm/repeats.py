@@ -9,7 +9,7 @@ Only texts where some anchor occurs twice can repeat a window; the others are do
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,10 +67,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each row's ``key``, ``text`` and a fingerprint ``doc`` of both; rows with the same are alike."""
-    out = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-                      .alias("text"))
+def keyed(docs: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Each row's ``key``, ``text`` and a fingerprint ``doc`` of both; rows with the same are alike.
+
+    Columns to carry along are renamed to ``carry_0`` and so on.
+    """
+    out = docs.select(F.col(f"`{key}`").alias("key"),
+                      F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"),
+                      *(F.col(f"`{c}`").alias(f"carry_{i}") for i, c in enumerate(carry)))
     return out.withColumn("doc", F.xxhash64("key", "text"))
 
 
