@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as tx
-from tidemark.llm.repeats import Stretches, covered, keyed, pick, saved, stretches, texts_with_repeats
+from tidemark.llm.repeats import (
+    Stretches,
+    covered,
+    keyed,
+    pick,
+    repeated_stretches,
+    saved,
+    stretches,
+    unpacked,
+)
 
 LENGTH = 35
 SEED = 8
@@ -28,10 +37,13 @@ def _repeated(rows: DataFrame, length: int, seed: int) -> DataFrame:
     """Windows that occur twice, as ``doc`` with runs of windows ``low`` to ``high``."""
     def seeds(batches):
         for batch in batches:
-            docs = batch["doc"].to_numpy()
+            docs, places = batch["doc"].to_numpy(), batch["places"]
             for chunk in tx.chunks(batch["text"]):
                 w, prefix = _split(chunk)
-                s = stretches(prefix, w.first, length, seed)
+                own = places.slice(chunk.first_row, len(chunk.offsets) - 1)
+                row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+                low, anchor, high = (x + w.first[row] for x in unpacked(own.flatten().to_numpy()))
+                s = Stretches(row, low, high, anchor, tx.span_codes(prefix, anchor, anchor + seed))
                 size = s.high - s.low + 1
                 offsets = np.concatenate([[0], np.cumsum(size)])
                 at = np.repeat(s.low - offsets[:-1], size) + np.arange(offsets[-1])
@@ -86,7 +98,7 @@ def _repeated(rows: DataFrame, length: int, seed: int) -> DataFrame:
                     [pa.array(doc[o]), pa.array(low[o] + at[begin]), pa.array(low[o] + at[end])],
                     ["doc", "low", "high"])
 
-    return (rows.select("doc", "text").mapInArrow(
+    return (rows.select("doc", "text", "places").mapInArrow(
         seeds, "code long, doc long, low long, high long, twice boolean, windows array<long>")
         .repartition("code").sortWithinPartitions("code").mapInArrow(extend, "doc long, low long, high long"))
 
@@ -103,11 +115,11 @@ def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     """
     rows = keyed(docs, key, text)
 
-    def anchors(chunk: tx.Chunk) -> Stretches:
+    def cut_stretches(chunk: tx.Chunk) -> tuple[Stretches, np.ndarray]:
         w, prefix = _split(chunk)
-        return stretches(prefix, w.first, length, seed)
+        return stretches(prefix, w.first, length, seed), w.first
 
-    some = saved(pick(rows, saved(texts_with_repeats(rows, anchors), "repeats")), "passages")
+    some = pick(rows, saved(repeated_stretches(rows, cut_stretches), "repeats"), array="places")
     found = saved(_repeated(some, length, seed).groupBy("doc").agg(
         F.collect_list(F.struct("low", "high")).alias("runs")), "runs")
 
@@ -132,6 +144,6 @@ def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
                  pa.array(kept, pa.string())], ["key", "n_words", "n_removed", "kept"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    return (pick(rows, found, "left").select("key", "text", "runs")
+    return (pick(rows, found, "left", array="runs").select("key", "text", "runs")
             .mapInArrow(cut, f"key {kind}, n_words long, n_removed long, kept string")
             .withColumnRenamed("key", key))

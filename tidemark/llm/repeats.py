@@ -3,7 +3,7 @@
 A window is a run of ``length`` symbols. Of the seeds in it, runs of ``seed`` symbols, the
 one with the smallest hash is its anchor (winnowing), so equal windows have equal anchors
 at the same place. Neighbouring windows mostly share their anchor and make up a stretch.
-Only texts where some anchor occurs twice can repeat a window; the others are done.
+Only stretches whose anchor occurs twice can hold repeated windows; the others are done.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tidemark.llm import text as tx
 from tidemark.sources.fs import fresh_dir
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_NUMBERS = 8_000_000
+_SMALL_CHUNK = 1 << 18  # keeps the arrays of a chunk in the processor's cache
 
 
 class Stretches(NamedTuple):
@@ -78,48 +79,71 @@ def keyed(docs: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> Da
     return out.withColumn("doc", F.xxhash64("key", "text"))
 
 
-def texts_with_repeats(rows: DataFrame, anchors: Callable[[tx.Chunk], Stretches]) -> DataFrame:
-    """Fingerprints of the rows where an anchor occurs that is found twice in all texts.
+def packed(s: Stretches, first: np.ndarray) -> np.ndarray:
+    """A number for each stretch: its first window in the row, and the anchor and last window from there."""
+    return (s.low - first[s.row]) << 24 | (s.anchor - s.low) << 12 | (s.high - s.low)
 
-    Within a chunk of rows equal anchors are settled at once and only one of them is
-    shuffled, so an anchor of very many texts does not gather in one task.
+
+def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, anchor and last window of each stretch in its row."""
+    low = places >> 24
+    return low, low + (places >> 12 & 4095), low + (places & 4095)
+
+
+def repeated_stretches(rows: DataFrame, cut: Callable[[tx.Chunk], tuple[Stretches, np.ndarray]]) -> DataFrame:
+    """The stretches whose anchors occur twice in all texts: ``doc`` and an array of ``places``.
+
+    ``cut`` gives a chunk's stretches and where its rows start. Within a batch of rows
+    equal anchors are settled at once and only one of them is compared with other
+    batches, so an anchor of very many texts does not gather in one task.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = batch["doc"].to_numpy()
-            for chunk in tx.chunks(batch["text"]):
-                s = anchors(chunk)
-                order = np.argsort(s.code, kind="stable")
-                code, doc = s.code[order], docs[chunk.first_row + s.row[order]]
-                same = code[1:] == code[:-1]
-                twice = np.r_[same, False] | np.r_[False, same]
-                settled = np.unique(doc[twice])
-                sent = np.r_[True, ~same][:len(code)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.r_[code[sent].view(np.int64), settled]), pa.array(np.r_[doc[sent], settled]),
-                     pa.array(np.arange(sent.sum() + len(settled)) >= sent.sum())], ["code", "doc", "settled"])
-
-    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_code, last_doc = None, 0  # an anchor may go on in the next batch
-        for batch in batches:
-            code, doc, settled = (batch[x].to_numpy(zero_copy_only=False) for x in ("code", "doc", "settled"))
-            if last_code is not None:
-                code, doc, settled = np.r_[last_code, code], np.r_[last_doc, doc], np.r_[False, settled]
+            docs, parts = batch["doc"].to_numpy(), []
+            for chunk in tx.chunks(batch["text"], _SMALL_CHUNK):
+                s, first = cut(chunk)
+                parts.append((s.code, docs[chunk.first_row + s.row], packed(s, first)))
+            code, doc, place = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([],) * 3
             if not len(code):
                 continue
-            same = (code[1:] == code[:-1]) & ~settled[1:] & ~settled[:-1]
-            found = np.unique(doc[settled | np.r_[same, False] | np.r_[False, same]])
-            last_code, last_doc = (None, 0) if settled[-1] else (code[-1], doc[-1])
-            yield pa.RecordBatch.from_arrays([pa.array(found)], ["doc"])
+            order = np.argsort(code)
+            code, doc, place = code[order], doc[order], place[order]
+            same = code[1:] == code[:-1]
+            twice, other = np.r_[same, False] | np.r_[False, same], np.r_[False, same]
+            # settled ones need not meet others, so they are spread evenly
+            code[other] = tx.mixed(doc[other].view(np.uint64) + place[other].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(doc), pa.array(place),
+                                              pa.array(twice)], ["code", "doc", "place", "twice"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # an anchor may go on in the next batch
+        for batch in batches:
+            columns = [batch[x].to_numpy(zero_copy_only=False) for x in ("code", "doc", "place", "twice")]
+            if last is not None:
+                columns = [np.r_[x, y] for x, y in zip(last, columns, strict=True)]
+            if not len(columns[0]):
+                continue
+            code, doc, place, twice = columns
+            same = code[1:] == code[:-1]
+            found = twice | np.r_[same, False] | np.r_[False, same]
+            # the last row waits for the next batch, as it may be the first of its kind
+            last = [x[-1:] for x in (code, doc, place, found)]
+            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][found[:-1]]) for x in (doc, place)], ["doc", "place"])
+        if last is not None and last[3][0]:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in last[1:3]], ["doc", "place"])
 
-    return (rows.select("doc", "text").mapInArrow(find, "code long, doc long, settled boolean")
-            .repartition("code").sortWithinPartitions("code", "settled")
-            .mapInArrow(twice, "doc long").distinct())
+    return (rows.select("doc", "text").mapInArrow(find, "code long, doc long, place long, twice boolean")
+            .repartition("code").sortWithinPartitions("code").mapInArrow(join, "doc long, place long")
+            .groupBy("doc").agg(F.collect_list("place").alias("places")))
 
 
-def pick(rows: DataFrame, docs: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows of text with a small table about some of them, which is broadcast if it is short."""
-    return rows.join(F.broadcast(docs) if docs.count() <= BROADCAST_ROWS else docs, "doc", how)
+def pick(rows: DataFrame, docs: DataFrame, how: str = "inner", array: str | None = None) -> DataFrame:
+    """Join rows of text with a table about some of them, which is broadcast if it is small.
+
+    ``array`` names its column of arrays, if it has one, whose elements count for its size.
+    """
+    size = docs.agg(F.count("*") * 4 + (F.sum(F.size(array)) if array else 0)).first()[0] or 0
+    return rows.join(F.broadcast(docs) if size <= BROADCAST_NUMBERS else docs, "doc", how)
 
 
 def covered(n: int, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:

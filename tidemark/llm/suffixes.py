@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,11 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tidemark.llm import text as tx
 from tidemark.llm.linking import groups
-from tidemark.llm.repeats import Stretches, covered, keyed, pick, saved, stretches, texts_with_repeats
+from tidemark.llm.repeats import covered, keyed, pick, repeated_stretches, saved, stretches, unpacked
 
 LENGTH = 100
-SEED = 24
-PART_BYTES = 8 << 20
+SEED = 32
+PART_SUFFIXES = 100_000
 _LAST = np.iinfo(np.int64).max
 
 
@@ -169,26 +170,31 @@ def _repeated(rows: DataFrame, parts: int, length: int, seed: int) -> DataFrame:
     """Windows that occurred before, as ``doc`` with runs of windows ``low`` to ``high``."""
     def sort(batches):
         for batch in batches:
-            keys, docs = batch["order"].to_numpy(), batch["doc"].to_numpy()
+            keys, docs, places = batch["order"].to_numpy(), batch["doc"].to_numpy(), batch["places"]
             for chunk in tx.chunks(batch["text"]):
-                s = _anchors(chunk, length, seed)
-                if not len(s.row):
+                own = places.slice(chunk.first_row, len(chunk.offsets) - 1)
+                row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+                if not len(row):
                     continue
-                body, row = chunk.data.tobytes(), chunk.first_row + s.row
-                strings = [body[a:high + length] + body[low:a] for a, low, high in zip(
-                    s.anchor.tolist(), s.low.tolist(), s.high.tolist(), strict=True)]
-                places = np.stack([keys[row], docs[row], s.anchor - chunk.offsets[s.row], s.anchor - s.low,
-                                   s.anchor - s.high, s.high + length - s.anchor], axis=1)
-                part = (s.code % np.uint64(parts)).astype(np.int64)
-                tagged = [(p, x, n) for p, x, n in zip(part.tolist(), strings, places[:, 5].tolist(), strict=True)]
+                low, anchor, high = unpacked(own.flatten().to_numpy())
+                first = chunk.offsets[row]
+                body = chunk.data.tobytes()
+                strings = [body[a:h] + body[b:a] for a, h, b in zip(
+                    (first + anchor).tolist(), (first + high + length).tolist(), (first + low).tolist(),
+                    strict=True)]
+                row += chunk.first_row
+                places_of = np.stack([keys[row], docs[row], anchor, anchor - low, anchor - high,
+                                      high + length - anchor], axis=1)
+                part = np.array([crc32(x[:seed]) % parts for x in strings])
+                tagged = [(p, x, n) for p, x, n in zip(part.tolist(), strings, places_of[:, 5].tolist(), strict=True)]
                 order = sorted(range(len(tagged)), key=tagged.__getitem__)
                 group = np.cumsum([0, *(tagged[i] != tagged[j] for i, j in zip(order[1:], order, strict=False))])
-                places, part = places[order], part[order]
-                early = _earliest(group, places)
-                settled = _spans(places[~early])
+                places_of, part = places_of[order], part[order]
+                early = _earliest(group, places_of)
+                settled = _spans(places_of[~early])
                 keep = np.flatnonzero(early)
                 keep = keep[np.r_[True, np.diff(group[keep]) > 0]]
-                places, part = places[keep], part[keep]
+                places_of, part = places_of[keep], part[keep]
                 strings = [strings[order[i]] for i in keep]
                 shared = common_prefixes(strings)
                 cuts = np.flatnonzero(np.r_[True, np.diff(part) > 0, True])
@@ -197,7 +203,7 @@ def _repeated(rows: DataFrame, parts: int, length: int, seed: int) -> DataFrame:
                 runs = [{"group": int(part[a]), "shared": shared[a:b].astype(np.uint8).tobytes(),
                          "rest": b"".join(rest[a:b]),
                          "lengths": np.array([len(x) for x in rest[a:b]], np.uint8).tobytes(),
-                         "places": places[a:b, :2].tobytes() + places[a:b, 2:].astype(np.int32).tobytes()}
+                         "places": places_of[a:b, :2].tobytes() + places_of[a:b, 2:].astype(np.int32).tobytes()}
                         for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 n = len(settled)
                 runs += [{"group": -1 - i, "spans": r} for i, r in enumerate(
@@ -240,7 +246,8 @@ def _repeated(rows: DataFrame, parts: int, length: int, seed: int) -> DataFrame:
             shared = np.minimum.reduceat(shared, np.r_[0, keep[:-1] + 1])
             yield _shared_windows([strings[i] for i in keep], shared, places[keep], length, seed)
 
-    return (rows.select(F.coalesce(F.col("key").cast("long"), F.lit(_LAST)).alias("order"), "doc", "text")
+    return (rows.select(F.coalesce(F.col("key").cast("long"), F.lit(_LAST)).alias("order"), "doc", "text",
+                        "places")
             .mapInArrow(sort, "group long, shared binary, rest binary, lengths binary, places binary, "
                         "spans array<struct<doc: long, low: long, high: long>>")
             .repartition(parts, "group").sortWithinPartitions("group")
@@ -252,10 +259,6 @@ _RUN = pa.schema([("group", pa.int64()), *((n, pa.binary()) for n in ("shared",
                   ("spans", pa.list_(pa.struct(list(_SPAN))))])
 
 
-def _anchors(chunk: tx.Chunk, length: int, seed: int) -> Stretches:
-    return stretches(tx.prefix_codes(chunk.data), chunk.offsets, length, seed)
-
-
 def without_earlier_strings(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                             length: int = LENGTH, seed: int = SEED, carry: Sequence[str] = (),
                             whole_characters: bool = False) -> DataFrame:
@@ -272,10 +275,11 @@ def without_earlier_strings(docs: DataFrame, *, key: str = "doc_id", text: str =
     ``length`` is 127 at most.
     """
     rows = keyed(docs, key, text, carry)
-    some = saved(pick(rows, saved(texts_with_repeats(rows, lambda c: _anchors(c, length, seed)), "repeats")),
-                 "suffixes")
-    total = some.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = saved(_repeated(some, total // PART_BYTES + 1, length, seed).groupBy("doc").agg(
+    repeated = saved(repeated_stretches(rows, lambda chunk: (
+        stretches(tx.prefix_codes(chunk.data), chunk.offsets, length, seed), chunk.offsets)), "repeats")
+    total = repeated.agg(F.sum(F.size("places"))).first()[0] or 0
+    some = pick(rows, repeated, array="places")
+    found = saved(_repeated(some, total // PART_SUFFIXES + 1, length, seed).groupBy("doc").agg(
         F.collect_list(F.struct("low", "high")).alias("runs")), "runs")
 
     def cut(batches):
@@ -301,7 +305,7 @@ def without_earlier_strings(docs: DataFrame, *, key: str = "doc_id", text: str =
                                                                strict=True))],
                 [f.name for f in schema.fields])
 
-    source = pick(rows, found, "left").select("key", *(f"carry_{i}" for i in range(len(carry))), "text", "runs")
+    source = pick(rows, found, "left", array="runs").select("key", *(f"carry_{i}" for i in range(len(carry))), "text", "runs")
     schema = StructType([*source.schema.fields[:-2], *(StructField(n, LongType()) for n in (
         "n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
     return source.mapInArrow(cut, schema).toDF(key, *carry, "n_bytes", "n_removed", "n_spans", "kept")
