@@ -95,7 +95,7 @@ def test_reconcile_bags(spark):
 def test_reconcile_tolerates_tiny_float_noise(spark):
     src = spark.createDataFrame([(1, 0.1 + 0.2), (2, 1.0)], "k long, d double")
     tgt = spark.createDataFrame([(1, 0.3), (2, 1.0 + 1e-6)], "k long, d double")
-    got = [tuple(r) for r in au.reconcile(src, tgt, "k", bags=True, float_digits=10).collect()]
+    got = [tuple(r) for r in au.reconcile(src, tgt, "k", bags=True, tolerance=1e-9).collect()]
     assert got == [(2, "stale", 1, 1)]
 
 
@@ -143,3 +143,10 @@ def test_split_hot_join_equals_a_plain_join(spark):
     got = sorted(tuple(r) for r in split_hot_join(big, small, ["k"], hot, 0).collect())
     want = sorted(tuple(r) for r in big.join(small, "k").collect())
     assert got == want and len(got) == 601
+
+
+def test_reconcile_uses_a_relative_tolerance(spark):
+    src = spark.createDataFrame([(1, 9.0), (2, 9.0), (3, 5.0), (3, 5.0)], "k long, v double")
+    tgt = spark.createDataFrame([(1, 9.000000004), (2, 9.00000002), (3, 5.0)], "k long, v double")
+    got = {r.k: r.status for r in au.reconcile(src, tgt, "k", bags=True, tolerance=1e-9).collect()}
+    assert got == {2: "stale", 3: "stale"}

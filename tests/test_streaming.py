@@ -80,3 +80,18 @@ def test_stream_append_of_enriched_lines_is_exactly_once(spark, scratch):
     run()
     got = sorted(r.order_detail_id for r in spark.read.parquet(target).collect())
     assert got == [1, 3]
+
+
+def test_latest_version_of_a_key_in_one_micro_batch_wins(spark):
+    batch = spark.createDataFrame(
+        [(1, "2024-01-01", "old"), (1, "2024-02-01", "new"), (None, None, "a"), (None, None, "b")],
+        "k long, changed string, v string")
+    spec = type("Spec", (), {"source_key": "k", "source_change": "changed"})
+    got = sinks.latest_of_batch(spec, batch).collect()
+    assert sorted((r.k or 0, r.v) for r in got) == [(0, "a"), (0, "b"), (1, "new")]
+
+
+def test_a_new_checkpoint_is_another_stream(spark, scratch):
+    first = sinks.checkpoint_id(spark, f"{scratch}/one")
+    assert first == sinks.checkpoint_id(spark, f"{scratch}/one")
+    assert first != sinks.checkpoint_id(spark, f"{scratch}/two")

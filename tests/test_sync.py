@@ -271,3 +271,17 @@ def test_marks_from_recorded_stats_match_a_scan(spark, scratch):
     assert sy.target_mark(ctx, retail.ORDERS, target) == read_mark(
         target, "order_id", "updated", now=NOW)
     assert sy.target_rows(ctx, retail.ORDERS) == target.count()
+
+
+def test_a_restarted_run_does_not_load_its_old_batch_again(spark, data_root):
+    from tidemark.plans import jobs, retail
+    from tidemark.plans import sync as sy
+
+    ctx = jobs.warehouse_context(spark, f"{data_root}/sf0.001", "restart")
+    spec = retail.ORDER_DETAILS
+    mark = sy.target_mark(ctx, spec, sy.current_target(ctx, spec))
+    sy.stage_batch(ctx, spec, sy.build_batch(ctx, spec, sy.capture(ctx, spec, mark)), "first", mark)
+    sy.sync_table(ctx, spec, "second")
+    rows = sy.current_target(ctx, spec).count()
+    sy.sync_table(ctx, spec, "first")
+    assert sy.current_target(ctx, spec).count() == rows

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -27,34 +27,41 @@ EXTRA = "extra"
 STALE = "stale"
 
 
-def _canonical(df: DataFrame, columns: Sequence[str], float_digits: int | None) -> list[Column]:
-    """Row columns for grouping; floats optionally rounded to ``float_digits`` significant digits."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out = []
-    for c in columns:
-        col = F.col(c)
-        if float_digits is not None and isinstance(types[c], (DoubleType, FloatType)):
-            # round to a relative precision: scale by the value's decimal exponent
-            exp = F.floor(F.log10(F.abs(col)))
-            keep = (col == 0) | col.isNull() | F.isnan(col) | (F.abs(col) == F.lit(float("inf")))
-            scaled = F.when(keep, col).otherwise(
-                F.round(col / F.pow(F.lit(10.0), exp), float_digits - 1)
-                * F.pow(F.lit(10.0), exp))
-            col = scaled
-        out.append(col.alias(c))
-    return out
-
-
-def side_counts(source: DataFrame, target: DataFrame, key: str,
-                float_digits: int | None = None) -> DataFrame:
+def _unlike(per_row: DataFrame, key: str, tolerance: float) -> DataFrame:
+    """Keys whose rows still differ once floats within ``tolerance`` count as equal.
+
+    Rows that match exactly are gone by now. The others of each key are put in order on
+    both sides, the other columns first, and compared one by one.
+    """
+    floats = [f.name for f in per_row.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    others = [c for c in per_row.columns if c not in (*floats, key, _SRC, _TGT)]
+    order = Window.partitionBy(key).orderBy(*others, *floats)
+
+    def side(more: str, less: str) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(1), (F.col(more) - F.col(less)).cast("int")))
+        return (per_row.where(F.col(more) > F.col(less)).withColumn(_ROWS, copies)
+                .select(key, F.row_number().over(order).alias(_ROWS), F.struct(*others, *floats).alias(more)))
+
+    def alike(c: str) -> Column:
+        a, b = F.col(_SRC).getField(c), F.col(_TGT).getField(c)
+        near = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
+        return a.eqNullSafe(b) | F.coalesce(near, F.lit(False)) if c in floats else a.eqNullSafe(b)
+
+    same = F.col(_SRC).isNotNull() & F.col(_TGT).isNotNull()
+    for c in (*others, *floats):
+        same = same & alike(c)
+    return side(_SRC, _TGT).join(side(_TGT, _SRC), [key, _ROWS], "full").where(~same).select(key).distinct()
+
+
+def side_counts(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """``(key, row..., src, tgt)``: how often each distinct row occurs on each side.
 
     Both sides must have the same columns. NULL equals NULL in the grouping.
     """
     cols = target.columns
-    s = source.select(*_canonical(source, cols, float_digits),
+    s = source.select(*cols,
                       F.lit(1).alias(_SRC), F.lit(0).alias(_TGT))
-    t = target.select(*_canonical(target, cols, float_digits),
+    t = target.select(*cols,
                       F.lit(0).alias(_SRC), F.lit(1).alias(_TGT))
     return (s.unionByName(t).where(F.col(key).isNotNull())
             .groupBy(*cols)
@@ -62,16 +69,17 @@ def side_counts(source: DataFrame, target: DataFrame, key: str,
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, *, bags: bool = False,
-              float_digits: int | None = None) -> DataFrame:
+              tolerance: float | None = None) -> DataFrame:
     """Keys whose target rows disagree with the source rows: ``missing``, ``extra`` or ``stale``.
 
     With ``bags`` False the source holds one row per key, and a key is stale
     when some target row differs from it. With ``bags`` True each key's rows on
     both sides are compared as multisets (counts of each distinct row), which is
-    what a fact table with repeated lines needs. Returns ``(key, status,
+    what a fact table with repeated lines needs; floats may then differ by the
+    relative ``tolerance``. Returns ``(key, status,
     source_rows, target_rows)``; keys in step and NULL keys are absent.
     """
-    per_row = side_counts(source, target, key, float_digits)
+    per_row = side_counts(source, target, key)
     if bags:
         differs = F.col(_SRC) != F.col(_TGT)
     else:
@@ -80,6 +88,9 @@ def reconcile(source: DataFrame, target: DataFrame, key: str, *, bags: bool = Fa
         F.sum(_SRC).cast("bigint").alias("source_rows"),
         F.sum(_TGT).cast("bigint").alias("target_rows"),
         F.max(differs.cast("int")).alias(_DIFFERS))
+    if bags and tolerance is not None:
+        unlike = _unlike(per_row.where(differs), key, tolerance).withColumn(_ROWS, F.lit(1))
+        per_key = per_key.join(unlike, key, "left").withColumn(_DIFFERS, F.col(_ROWS)).drop(_ROWS)
     status = (F.when(F.col("target_rows") == 0, F.lit(MISSING))
               .when(F.col("source_rows") == 0, F.lit(EXTRA))
               .when(F.col(_DIFFERS) == 1, F.lit(STALE)))

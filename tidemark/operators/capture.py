@@ -74,8 +74,7 @@ def bucket_of(c: Column, bounds: list) -> Column:
 
 
 def assign_pages(df: DataFrame, key: str, page_size: int, *, rows: int | None = None,
-                 rows_per_bucket: int = 1_000_000, accuracy: int = 10_000,
-                 max_buckets: int = 4096) -> DataFrame:
+                 rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Number every row's page: page k holds ranks ``(k-1)*page_size+1 .. k*page_size`` in key order.
 
     The global rank is computed without a single-partition window: rows are cut
@@ -87,12 +86,12 @@ def assign_pages(df: DataFrame, key: str, page_size: int, *, rows: int | None =
     from pyspark.sql import Window
 
     n = rows if rows is not None else df.count()
-    buckets = min(max(1, -(-n // rows_per_bucket)), max_buckets)
+    buckets = max(1, -(-n // rows_per_bucket))
     if buckets == 1:
         bucketed = df.withColumn(_BUCKET, F.lit(0))
     else:
         qs = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(F.percentile_approx(F.col(key), qs, accuracy)).first()[0]
+        bounds = df.agg(F.percentile_approx(F.col(key), qs, max(10_000, 50 * buckets))).first()[0]
         bucketed = df.withColumn(_BUCKET, bucket_of(F.col(key), sorted(set(bounds))))
     sizes = sorted(tuple(r) for r in bucketed.groupBy(_BUCKET).count().collect())
     offsets, acc = [], 0

@@ -146,8 +146,10 @@ def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     """
     lookup = product_lookup(products, options, costs)
     keys = ["product_id", "option_id"]
-    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if lookup.count() <= max_broadcast_rows:
         with_lookup = line_columns(lines).join(F.broadcast(lookup), keys)
+    elif lines.isStreaming:  # a stream cannot be sampled for hot keys; its batches are small
+        with_lookup = line_columns(lines).join(lookup, keys)
     else:
         # too large to broadcast: split off the hot product options explicitly
         ls = line_columns(lines)

@@ -22,11 +22,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
 
     ``known_rows`` is a count already measured (for example while staging);
-    without it, ``limit(max_rows + 1).count()`` proves the bound, stopping as
-    soon as the limit is exceeded. Over the bound, ``df`` is returned as it is
+    without it the rows are counted, each task sending only its count. Over the bound, ``df`` is returned as it is
     and the join shuffles.
     """
-    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    rows = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if rows <= max_rows else df
 
 

@@ -315,7 +315,7 @@ def resume_sync_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = retail.ORDER_DETAILS
     target = sy.current_target(ctx, lines)
     mark = sy.target_mark(ctx, lines, target)
-    sy.stage_batch(ctx, lines, sy.build_batch(ctx, lines, sy.capture(ctx, lines, mark)), run_id)
+    sy.stage_batch(ctx, lines, sy.build_batch(ctx, lines, sy.capture(ctx, lines, mark)), run_id, mark)
     sy.sync_all(ctx, retail.RETAIL_SPECS, run_id)
     return sy.target_state(ctx, retail.RETAIL_SPECS)
 
@@ -527,13 +527,13 @@ def reconcile_order_details_job(spark: SparkSession, data_dir: str) -> DataFrame
     fact = lns.enrich_lines(lines, orders, products, options, costs)
     tgt = conform_schema(shop_catalog(spark, data_dir).table("dw_order_details"),
                          retail.ORDER_DETAILS_SCHEMA, by_position=False)
-    return (au.reconcile(fact, tgt, "order_detail_id", bags=True, float_digits=FACT_DIGITS)
+    return (au.reconcile(fact, tgt, "order_detail_id", bags=True, tolerance=FACT_TOLERANCE)
             .select("order_detail_id", "status", F.col("source_rows").alias("fact_rows"),
                     "target_rows"))
 
 
-# Significant digits kept when comparing computed money values (about 1e-9 relative).
-FACT_DIGITS = 10
+# Relative difference up to which computed money values count as equal.
+FACT_TOLERANCE = 1e-9
 
 
 def target_duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:

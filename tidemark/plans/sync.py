@@ -139,15 +139,24 @@ def build_batch(ctx: SyncContext, spec: TableSpec, delta: DataFrame) -> DataFram
     return conform_schema(spec.transform(delta, ctx.catalog), spec.schema)
 
 
-def _stage_folder(ctx: SyncContext, spec: TableSpec, run_id: str) -> tuple[str, bool]:
-    """The staging folder for this run: a complete earlier one to reuse, or a new one."""
+def _mark_text(mark: Mark | None) -> str:
+    return repr(mark and (mark.last_id, str(mark.last_updated)))
+
+
+def _stage_folder(ctx: SyncContext, spec: TableSpec, run_id: str, mark: Mark | None) -> tuple[str, bool]:
+    """The staging folder for this run: a complete earlier one to reuse, or a new one.
+
+    A batch captured against another mark is not reused: another run has loaded
+    the target since, perhaps with the same rows.
+    """
     base = stage_path(ctx.stage_root, spec.source, run_id)
     attempt = 0
     while True:
         path = base if attempt == 0 else f"{base}-retry{attempt}"
         if not fs.exists(ctx.spark, path):
             return path, False
-        if fs.exists(ctx.spark, f"{path}/_SUCCESS"):
+        if (fs.exists(ctx.spark, f"{path}/_SUCCESS")
+                and fs.read_text(ctx.spark, f"{path}/{_MARK_FILE}") == _mark_text(mark)):
             return path, True
         attempt += 1
 
@@ -159,12 +168,18 @@ def _restage_metrics(ctx: SyncContext, spec: TableSpec, path: str) -> StagedBatc
     return StagedBatch(path, spec.schema, ctx.null_token, int(row["rows"]), row["lo"], row["hi"])
 
 
-def stage_batch(ctx: SyncContext, spec: TableSpec, batch: DataFrame, run_id: str) -> StagedBatch:
-    """Stage ``batch`` for this run, or reuse the batch this run already staged in full."""
-    path, complete = _stage_folder(ctx, spec, run_id)
+def stage_batch(ctx: SyncContext, spec: TableSpec, batch: DataFrame, run_id: str,
+                mark: Mark | None = None) -> StagedBatch:
+    """Stage ``batch`` for this run, or reuse what this run already staged in full for the same mark."""
+    path, complete = _stage_folder(ctx, spec, run_id, mark)
     if complete:
         return _restage_metrics(ctx, spec, path)
-    return stage_csv(batch, path, null_token=ctx.null_token, key=spec.target_key)
+    staged = stage_csv(batch, path, null_token=ctx.null_token, key=spec.target_key)
+    fs.write_text(ctx.spark, f"{path}/{_MARK_FILE}", _mark_text(mark))
+    return staged
+
+
+_MARK_FILE = "_captured_from"  # readers of the staged files skip names with an underscore
 
 
 def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mark: Mark,
@@ -254,7 +269,7 @@ def sync_table(ctx: SyncContext, spec: TableSpec, run_id: str, *,
         return SyncResult(spec.name, EMPTY_MARK, 0, None, done)
     mark = target_mark(ctx, spec, target)
     batch = build_batch(ctx, spec, capture(ctx, spec, mark, lookback))
-    staged = stage_batch(ctx, spec, batch, run_id)
+    staged = stage_batch(ctx, spec, batch, run_id, mark)
     version, rows = load_staged(ctx, spec, target, mark, [staged], run_id, load)
     if ctx.cleanup_staging:
         fs.remove_created(ctx.spark, staged.path)
