@@ -103,6 +103,37 @@ class ToxicityModel(NamedTuple):
         return out
 
 
+def _vocabulary(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts as numbers, words in each text, and the subwords of each different word.
+
+    Texts are read in small chunks, and only their different words are kept.
+    """
+    spelling: dict[int, bytes] = {}
+    codes, counts = [], []
+    for chunk in tx.chunks(pa.array(texts, pa.large_string()), _CHUNK_BYTES):
+        w = tx.words(chunk, tx.ALPHANUMERIC, fold_case=True)
+        body = chunk.data.tobytes()
+        distinct, example = np.unique(w.code, return_index=True)
+        for code, start, end in zip(distinct.tolist(), w.start[example].tolist(), w.end[example].tolist(),
+                                    strict=True):
+            if code not in spelling:
+                spelling[code] = body[start:end]
+        codes.append(w.code)
+        counts.append(np.diff(w.first))
+    known = np.array(sorted(spelling), np.uint64)
+    buckets, sizes = [np.empty(0, np.int32)], []
+    for at in range(0, len(known), 1 << 15):
+        words = [spelling[c] for c in known[at:at + (1 << 15)].tolist()]
+        length = np.array([len(x) for x in words])
+        end = np.cumsum(length)
+        found, first = _subwords(np.frombuffer(b"".join(words), np.uint8), end - length, end)
+        buckets.append(found.astype(np.int32))
+        sizes.append(np.diff(first))
+    word = np.searchsorted(known, np.concatenate(codes)).astype(np.int32)
+    return word, np.concatenate(counts), np.concatenate(buckets), np.cumsum(
+        np.concatenate([[0], *sizes])).astype(np.int64)
+
+
 def train(texts: list[str | None], labels: list[int], shares: tuple[float, float] = (0.5, 0.5), *,
           dimensions: int = 8, first_steps: int = 80, last_steps: int = 40, rate: float = 0.05,
           decay: float = 1e-6, fewest_texts: int = 5, seed: int = 1) -> ToxicityModel:
@@ -113,20 +144,20 @@ def train(texts: list[str | None], labels: list[int], shares: tuple[float, float
     ``fewest_texts`` texts keep no vector, as they would only tell single texts apart.
     Without texts of both classes every text with words scores 0 or 1.
     """
-    if len(set(labels)) < 2:
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS), 30.0 if 1 in labels else -30.0)
-    chunk = next(tx.chunks(pa.array(texts, pa.large_string()), 1 << 62))
-    w = tx.words(chunk, tx.ALPHANUMERIC, fold_case=True)
-    full = np.flatnonzero(np.diff(w.first))
+    if not texts:
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS), -30.0)
+    word, count, buckets, first = _vocabulary(texts)
+    full = np.flatnonzero(count)
     y = np.array(labels, float)[full]
-    _, example, word = np.unique(w.code, return_index=True, return_inverse=True)
-    buckets, first = _subwords(chunk.data, w.start[example], w.end[example])
+    if len(np.unique(y)) < 2:
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS), 30.0 if 1 in y else -30.0)
+    first_of_text = np.concatenate([[0], np.cumsum(count[full])])
     grams = np.diff(first)
-    first_word, first_passage = _passages(np.append(w.first[full], len(word)))
+    first_word, first_passage = _passages(first_of_text)
     words, passages = np.diff(first_word), np.diff(first_passage)
     weight = np.where(y == 1, shares[1] / max(y.sum(), 1), shares[0] / max((1 - y).sum(), 1))
-    of_text = np.repeat(np.arange(len(y)), np.diff(np.append(w.first[full], len(word))))
-    texts_with = np.bincount(np.unique(of_text * len(grams) + word) % len(grams), minlength=len(grams))
+    of_text = np.repeat(np.arange(len(y)), count[full])
+    texts_with = np.bincount(np.unique(of_text * np.int64(len(grams)) + word) % len(grams), minlength=len(grams))
     common = np.bincount(buckets, np.repeat(texts_with, grams), 1 << BUCKET_BITS) >= fewest_texts
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, dimensions)) * common[:, None]
