@@ -21,13 +21,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidemark.functions import columns as C
 from tidemark.operators import audit as au
 from tidemark.operators import capture as cap
+from tidemark.operators import changes as ch
 from tidemark.operators import lines as lns
 from tidemark.operators import load as ld
 from tidemark.operators import marks as mk
 from tidemark.operators import planning as pl
+from tidemark.operators import reports as rp
 from tidemark.operators.conform import conform_schema
 from tidemark.plans import retail
 from tidemark.plans import sync as sy
+from tidemark.plans import upkeep as up
 from tidemark.plans.spec import APPEND, UPSERT, TableSpec
 from tidemark.sources import fs, jdbc
 from tidemark.sources.catalog import ParquetCatalog
@@ -557,6 +560,78 @@ def deleted_source_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.vanished_keys(cat.table("dw_orders"), cat.table("shop_orders"), "order_id")
 
 
+# ---------------------------------------------------------------- change log and upkeep
+
+def apply_order_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders target after its initial load and the source's change log, deletes included."""
+    ctx = warehouse_context(spark, data_dir, "apply_order_changes", existing=False)
+    sy.sync_table(ctx, retail.ORDERS, fs.new_run_id())
+    up.apply_changes(ctx, retail.ORDERS, ctx.catalog("shop_order_changes"), fs.new_run_id())
+    return _published(ctx, retail.ORDERS)
+
+
+def order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order with the time span in which it was valid, as a table."""
+    ctx = warehouse_context(spark, data_dir, "order_history")
+    versions = ch.version_history(ctx.catalog("shop_orders"), ctx.catalog("shop_order_changes"), "order_id")
+    values = [c for c in retail.transform_orders(versions).columns if c != "order_id"]
+    history = retail.transform_orders(versions, carry=("change_id", "valid_from", "valid_to")).select(
+        "order_id", "change_id", *values, "valid_from", "valid_to")
+    ctx.store.publish("order_history", history, fs.new_run_id())
+    return ctx.store.read("order_history")
+
+
+def missed_order_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order changes that the next sync will not read, as its mark lies beyond them."""
+    cat = shop_catalog(spark, data_dir)
+    orders = cat.table("shop_orders")
+    seen = cat.table("dw_orders").select("order_id", "updated").union(orders.select("order_id", "updated_at"))
+    mark = mk.read_mark(seen, "order_id", "updated")
+    return (ch.missed_changes(orders, cat.table("shop_order_changes"), "order_id", "updated_at", mark)
+            .select("order_id", "reason", "updated_at", "committed_at"))
+
+
+def propagate_deletes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove rows from all four targets whose source row is gone; what was removed and what is left."""
+    ctx = warehouse_context(spark, data_dir, "propagate_deletes")
+    run_id = fs.new_run_id()
+    rows = [(spec.name, *up.remove_vanished(ctx, spec, run_id)) for spec in retail.RETAIL_SPECS]
+    return spark.createDataFrame(
+        rows, "table_name string, removed_keys bigint, removed_rows bigint, target_rows bigint")
+
+
+def adopt_warehouse_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold each warehouse table into a snapshot with recorded figures, so syncs need not scan it."""
+    ctx = warehouse_context(spark, data_dir, "adopt_warehouse_targets")
+    run_id = fs.new_run_id()
+    for spec in retail.RETAIL_SPECS:
+        up.adopt(ctx, spec, run_id)
+    return sy.target_state(ctx, retail.RETAIL_SPECS).toDF("table_name", "target_rows", "last_id", "last_updated")
+
+
+def stage_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged run folders older than their table's last version, for an operator to remove."""
+    cat = shop_catalog(spark, data_dir)
+    return rp.outdated_run_folders(cat.table("staged_files"), cat.table("target_versions"))
+
+
+# ---------------------------------------------------------------- reports
+
+def collection_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by collection, each line counted once; unclear lines are written beside it."""
+    ctx = warehouse_context(spark, data_dir, "collection_sales")
+    lines, unclear = rp.split_by_agreement(ctx.catalog("dw_order_details"), "order_detail_id")
+    run_id = fs.new_run_id()
+    ctx.store.publish("collection_sales_left_out", unclear, run_id)
+    ctx.store.publish("collection_sales", rp.monthly_sales(lines), run_id)
+    return ctx.store.read("collection_sales")
+
+
+def customer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return rp.customer_cohorts(shop_catalog(spark, data_dir).table("dw_orders"))
+
+
 # ---------------------------------------------------------------- planning and scans
 
 def key_range_bounds_job(spark: SparkSession, data_dir: str, slices: int = 10) -> DataFrame:

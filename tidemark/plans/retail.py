@@ -9,7 +9,7 @@ positional text form is produced on request by ``render_text``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +71,12 @@ def transform_users(users: DataFrame, lookup: Lookup | None = None) -> DataFrame
         "partnership", "last_login", "created", "last_updated")
 
 
-def transform_orders(orders: DataFrame, lookup: Lookup | None = None) -> DataFrame:
-    """Rename and fill: the transaction code gives both ``checkout_id`` and ``payment_method``."""
+def transform_orders(orders: DataFrame, lookup: Lookup | None = None,
+                     carry: Sequence[str] = ()) -> DataFrame:
+    """Rename and fill: the transaction code gives both ``checkout_id`` and ``payment_method``.
+
+    The columns ``carry`` are passed on behind the others.
+    """
     return orders.select(
         "order_id",
         null_to_zero("user_id").cast("bigint").alias("user_id"),
@@ -83,7 +87,7 @@ def transform_orders(orders: DataFrame, lookup: Lookup | None = None) -> DataFra
         null_to_zero("order_progress_id").cast("int").alias("order_progress_id"),
         decode_payment_method("VendorTxCode").alias("payment_method"),
         F.col("added").alias("created"),
-        F.col("updated_at").alias("updated"))
+        F.col("updated_at").alias("updated"), *carry)
 
 
 def transform_order_details(lines: DataFrame, lookup: Lookup) -> DataFrame:

@@ -92,7 +92,7 @@ def current_target(ctx: SyncContext, spec: TableSpec) -> DataFrame | None:
     return None if t is None else conform_schema(t, spec.schema, by_position=False)
 
 
-def _mark_columns(spec: TableSpec) -> list[str]:
+def mark_columns(spec: TableSpec) -> list[str]:
     return [spec.target_key] + ([spec.target_change] if spec.target_change else [])
 
 
@@ -104,7 +104,7 @@ def target_mark(ctx: SyncContext, spec: TableSpec, target: DataFrame | None) ->
     """
     if target is None:
         return EMPTY_MARK
-    got = ctx.store.maxima(spec.name, _mark_columns(spec), spec.schema)
+    got = ctx.store.maxima(spec.name, mark_columns(spec), spec.schema)
     if got is None:
         return read_mark(target, spec.target_key, spec.target_change, now=ctx.clock())
     _, maxima = got
@@ -209,14 +209,14 @@ def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mar
     all_new = (mark.last_id is not None and bool(nonempty)
                and all(s.min_key is not None and s.min_key > mark.last_id for s in nonempty))
     if target is None:
-        return _publish_counted(ctx, spec.name, frozen, run_id, spec)
+        return publish_counted(ctx, spec.name, frozen, run_id, spec)
     if mode == APPEND or all_new:
         if ctx.store.appends_since_snapshot(spec.name) < ctx.max_appends:
             return _append_observed(ctx, spec, frozen, run_id), None
-        return _publish_counted(ctx, spec.name, append(target, frozen), run_id, spec)
+        return publish_counted(ctx, spec.name, append(target, frozen), run_id, spec)
     new = upsert(target, frozen, spec.target_key, batch_rows=rows,
                  max_broadcast_rows=ctx.max_broadcast_rows)
-    return _publish_counted(ctx, spec.name, new, run_id, spec)
+    return publish_counted(ctx, spec.name, new, run_id, spec)
 
 
 def _append_observed(ctx: SyncContext, spec: TableSpec, batch: DataFrame,
@@ -321,13 +321,13 @@ def catch_up(ctx: SyncContext, spec: TableSpec, run_id: str, page_size: int = 10
     return results
 
 
-def _publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str,
-                     spec: TableSpec | None = None) -> tuple[Version, int]:
+def publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str,
+                    spec: TableSpec | None = None, record: dict | None = None) -> tuple[Version, int]:
     """Publish ``df`` as the next version, counting its rows during the write.
 
     With a ``spec``, the new version's key and change-column maxima are
     observed in the same pass and recorded beside it, so the next mark is
-    read without scanning the target.
+    read without scanning the target. ``record`` has further values to keep there.
     """
     obs = Observation(f"publish_{uuid.uuid4().hex}")
     metrics = [F.count(F.lit(1)).alias("rows")]
@@ -338,16 +338,17 @@ def _publish_counted(ctx: SyncContext, name: str, df: DataFrame, run_id: str,
     version = ctx.store.publish(name, df.observe(obs, *metrics), run_id)
     got = obs.get
     if spec is not None:
-        _record_stats(ctx, spec, version, got)
+        _record_stats(ctx, spec, version, got, record)
     return version, int(got["rows"])
 
 
-def _record_stats(ctx: SyncContext, spec: TableSpec, version: Version, got: dict) -> None:
+def _record_stats(ctx: SyncContext, spec: TableSpec, version: Version, got: dict,
+                  record: dict | None = None) -> None:
     """Keep an entry's observed row count and maxima beside its files."""
     maxima = {spec.target_key: got.get("last_id")}
     if spec.target_change:
         maxima[spec.target_change] = got.get("last_updated")
-    ctx.store.write_stats(version, int(got["rows"]), maxima)
+    ctx.store.write_stats(version, int(got["rows"]), maxima | (record or {}))
 
 
 def backfill_range(ctx: SyncContext, spec: TableSpec, run_id: str, lo, hi) -> SyncResult:
@@ -363,7 +364,7 @@ def backfill_range(ctx: SyncContext, spec: TableSpec, run_id: str, lo, hi) -> Sy
     frozen = staged.read(ctx.spark)
     k = F.col(spec.target_key)
     kept = None if target is None else target.where(k.isNull() | ~k.between(F.lit(lo), F.lit(hi)))
-    version, rows = _publish_counted(ctx, spec.name, append(kept, frozen), run_id, spec)
+    version, rows = publish_counted(ctx, spec.name, append(kept, frozen), run_id, spec)
     return SyncResult(spec.name, EMPTY_MARK, staged.rows, rows, version, [staged])
 
 
@@ -390,7 +391,7 @@ def refresh_lines_of_changed_orders(ctx: SyncContext, spec: TableSpec, run_id: s
     staged = stage_batch(ctx, spec, build_batch(ctx, spec, lines), run_id)
     frozen = staged.read(ctx.spark)
     kept = None if target is None else target.join(changed, order_key, "left_anti")
-    version, rows = _publish_counted(ctx, spec.name, append(kept, frozen), run_id, spec)
+    version, rows = publish_counted(ctx, spec.name, append(kept, frozen), run_id, spec)
     return SyncResult(spec.name, orders_mark, staged.rows, rows, version, [staged])
 
 
@@ -444,7 +445,7 @@ def target_state(ctx: SyncContext, specs: Sequence[TableSpec]) -> DataFrame:
     """
     rows = []
     for spec in specs:
-        got = ctx.store.maxima(spec.name, _mark_columns(spec), spec.schema)
+        got = ctx.store.maxima(spec.name, mark_columns(spec), spec.schema)
         if got is None:
             rows.append((spec.name, 0, None, None))
             continue
