@@ -72,10 +72,18 @@ def _means(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _top_passages(scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ``TOP_PASSAGES`` highest scores of each text: their places, and the text of each."""
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    order = np.lexsort((-scores, text))
-    top = np.arange(len(scores)) - first[text] < TOP_PASSAGES
-    return order[top], text[top]
+    size = np.diff(first)
+    full = np.flatnonzero(size)
+    left, places = scores.copy(), [np.empty(0, np.int64)]
+    for taken in range(TOP_PASSAGES if len(full) else 0):
+        best = np.maximum.reduceat(left, first[full])
+        at = np.flatnonzero(left == np.repeat(best, size[full]))
+        # the first of equal ones, in texts that have any left
+        at = at[np.searchsorted(at, first[full[size[full] > taken]])]
+        left[at] = -np.inf
+        places.append(at)
+    top = np.concatenate(places)
+    return top, np.searchsorted(first, top, "right") - 1
 
 
 def _probability(z: np.ndarray) -> np.ndarray:
@@ -134,6 +142,18 @@ def _vocabulary(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
         np.concatenate([[0], *sizes])).astype(np.int64)
 
 
+def _distinct_passages(word: np.ndarray, first_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each passage's sequence of words, and a passage that has it for each number."""
+    words = np.diff(first_word)
+    number, example, base = np.zeros(len(words), np.int64), np.arange(len(words)), int(word.max()) + 2
+    for n in range(PASSAGE_WORDS):
+        longer = words > n
+        following = np.zeros(len(words), np.int64)
+        following[longer] = word[first_word[:-1][longer] + n] + 1
+        _, example, number = np.unique(number * base + following, return_index=True, return_inverse=True)
+    return number, example
+
+
 def train(texts: list[str | None], labels: list[int], shares: tuple[float, float] = (0.5, 0.5), *,
           dimensions: int = 8, first_steps: int = 80, last_steps: int = 40, rate: float = 0.05,
           decay: float = 1e-6, fewest_texts: int = 5, seed: int = 1) -> ToxicityModel:
@@ -159,27 +179,36 @@ def train(texts: list[str | None], labels: list[int], shares: tuple[float, float
     of_text = np.repeat(np.arange(len(y)), count[full])
     texts_with = np.bincount(np.unique(of_text * np.int64(len(grams)) + word) % len(grams), minlength=len(grams))
     common = np.bincount(buckets, np.repeat(texts_with, grams), 1 << BUCKET_BITS) >= fewest_texts
+    # passages of the same words share their score, so each is computed once
+    number, example = _distinct_passages(word, first_word)
+    size = words[example]
+    own = word[_spread(first_word[example], size)]
+    first_own = np.concatenate([[0], np.cumsum(size)])
+    share = np.repeat(weight / passages, passages)
+    reach, toxic = np.bincount(number, share), np.bincount(number, share * np.repeat(y, passages))
+    # the other subwords only count for the averages
+    used = common[buckets]
+    bucket, owner = (np.cumsum(common) - 1)[buckets[used]], np.repeat(np.arange(len(grams)), grams)[used]
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, dimensions)) * common[:, None]
+    vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, dimensions))[common]
     classes = rng.normal(0, dimensions ** -0.5, (2, dimensions))
     bias = np.zeros(1)
     for phase, steps in enumerate((first_steps, last_steps)):
         moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, classes, bias)]
         for step in range(1, steps + 1):
             difference = classes[1] - classes[0]
-            by_word = _means((vectors @ difference)[buckets], first)
-            z = _means(by_word[word], first_word)
+            by_word = np.bincount(owner, (vectors @ difference)[bucket], len(grams)) / grams
+            z = _means(by_word[own], first_own)
             if phase == 0:
-                error = (_probability(z + bias) - np.repeat(y, passages)) \
-                    * np.repeat(weight / passages, passages)
+                error = _probability(z + bias) * reach - toxic
             else:
-                top, text = _top_passages(z, first_passage)
+                scores = z[number]
+                top, text = _top_passages(scores, first_passage)
                 n = np.bincount(text)
-                part = (_probability(np.bincount(text, z[top]) / n + bias) - y) * weight / n
-                error = np.zeros(len(z))
-                error[top] = part[text]
-            push = np.bincount(word, np.repeat(error / words, words), len(grams)) / grams
-            pull = np.bincount(buckets, np.repeat(push, grams), 1 << BUCKET_BITS) * common
+                part = (_probability(np.bincount(text, scores[top]) / n + bias) - y) * weight / n
+                error = np.bincount(number[top], part[text], len(z))
+            push = np.bincount(own, np.repeat(error / size, size), len(grams)) / grams
+            pull = np.bincount(bucket, push[owner], len(vectors))
             slope = vectors.T @ pull
             gradients = (np.outer(pull, difference) + decay * vectors, np.stack([-slope, slope]),
                          np.array([error.sum()]))
@@ -187,7 +216,9 @@ def train(texts: list[str | None], labels: list[int], shares: tuple[float, float
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-12)
-    return ToxicityModel(vectors @ (classes[1] - classes[0]), float(bias[0]))
+    weights = np.zeros(1 << BUCKET_BITS)
+    weights[common] = vectors @ (classes[1] - classes[0])
+    return ToxicityModel(weights, float(bias[0]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
