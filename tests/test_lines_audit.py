@@ -150,3 +150,22 @@ def test_reconcile_uses_a_relative_tolerance(spark):
     tgt = spark.createDataFrame([(1, 9.000000004), (2, 9.00000002), (3, 5.0)], "k long, v double")
     got = {r.k: r.status for r in au.reconcile(src, tgt, "k", bags=True, tolerance=1e-9).collect()}
     assert got == {2: "stale", 3: "stale"}
+
+
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, monkeypatch):
+    lines, orders, *rest = tables(spark)
+    plans = []
+    monkeypatch.setattr(ln, "join_lookup", lambda *a, f=ln.join_lookup, **k: plans.append(f(*a, **k)) or plans[-1])
+    hot = lines.unionByName(spark.range(400).selectExpr(
+        "id + 100 as order_detail_id", "10L as order_id", "100L as product_id", "1L as option_id", "1.0D as price"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for args, job in [((rest[0],), ln.lines_with_products), (rest[:2], ln.lines_with_options),
+                          (rest, ln.lines_with_costs), (rest, ln.multiplied_lines)]:
+            whole = job(hot, orders, *args).collect()
+            split = job(hot, orders, *args, max_broadcast_rows=0)
+            assert sorted(map(repr, split.collect())) == sorted(map(repr, whole)) and whole, job.__name__
+            assert "BroadcastHashJoin" in plans[-1]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

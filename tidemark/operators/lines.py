@@ -21,15 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import allocate_discount, empty_time, extract_vat, null_to_zero
-from tidemark.operators.load import (
-    DEFAULT_BROADCAST_ROWS,
-    bounded_broadcast,
-    sampled_hot_keys,
-    split_hot_join,
-)
+from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, bounded_broadcast, join_lookup
 
 LINE_FACT_COLUMNS = ["order_detail_id", "order_id", "sku", "collection_id", "cost_price",
                      "price", "discount", "vat_value", "created", "updated"]
+OPTION_KEY = ["product_id", "option_id"]
 
 
 def line_columns(lines: DataFrame) -> DataFrame:
@@ -74,36 +70,22 @@ def lookup_multiplicity(products: DataFrame, options: DataFrame, costs: DataFram
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line whose order exists, with the order's total, discount, VAT rate and placing time."""
-    o = _orders_side(orders.select("order_id", "total_price", "discount", "vat", "added"),
-                     DEFAULT_BROADCAST_ROWS)
+    o = orders.select("order_id", "total_price", "discount", "vat", "added")
     return line_columns(lines).join(o, "order_id").select(
         "order_detail_id", "order_id", "product_id", "option_id", "price",
         "total_price", "discount", "vat", "added")
 
 
-def _orders_side(orders: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """Orders grow with the data, so they get no broadcast hint.
-
-    Counting them to prove a bound would read every partition of a large
-    table; instead the join is left to the planner, and with adaptive query
-    execution Spark broadcasts the side only once its shuffled size has been
-    measured to be small.
-    """
-    return orders
-
-
-def _existing_orders(lines: DataFrame, orders: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    keys = _orders_side(orders.select("order_id"), max_broadcast_rows)
-    return lines.join(keys, "order_id", "left_semi")
+def _existing_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines whose order exists. Orders grow with the data, so Spark decides how to join them."""
+    return lines.join(orders.select("order_id"), "order_id", "left_semi")
 
 
 def lines_with_products(lines: DataFrame, orders: DataFrame, products: DataFrame,
                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Lines of existing orders whose product exists and has a collection."""
-    pc = bounded_broadcast(product_collections(products), max_broadcast_rows)
-    return (_existing_orders(line_columns(lines), orders, max_broadcast_rows)
-            .join(pc, "product_id")
+    return (join_lookup(_existing_orders(line_columns(lines), orders), product_collections(products),
+                        ["product_id"], max_broadcast_rows=max_broadcast_rows)
             .select("order_detail_id", "product_id", "option_id", "collection_id"))
 
 
@@ -111,10 +93,9 @@ def lines_with_options(lines: DataFrame, orders: DataFrame, products: DataFrame,
                        options: DataFrame,
                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """As ``lines_with_products``, then the SKU by product and option number together."""
-    dim = bounded_broadcast(product_collections(products).join(option_skus(options), "product_id"),
-                            max_broadcast_rows)
-    return (_existing_orders(line_columns(lines), orders, max_broadcast_rows)
-            .join(dim, ["product_id", "option_id"])
+    skus = product_collections(products).join(option_skus(options), "product_id")
+    return (join_lookup(_existing_orders(line_columns(lines), orders), skus, OPTION_KEY,
+                        max_broadcast_rows=max_broadcast_rows)
             .select("order_detail_id", "collection_id", "sku"))
 
 
@@ -122,17 +103,15 @@ def lines_with_costs(lines: DataFrame, orders: DataFrame, products: DataFrame,
                      options: DataFrame, costs: DataFrame,
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """As ``lines_with_options``, then the cost rows by ``(collection_id, sku)``; NULL cost gives 0."""
-    dim = bounded_broadcast(product_lookup(products, options, costs), max_broadcast_rows)
-    return (_existing_orders(line_columns(lines), orders, max_broadcast_rows)
-            .join(dim, ["product_id", "option_id"])
+    return (join_lookup(_existing_orders(line_columns(lines), orders), product_lookup(products, options, costs),
+                        OPTION_KEY, max_broadcast_rows=max_broadcast_rows)
             .select("order_detail_id", "collection_id", "sku",
                     null_to_zero("cost_price").cast("double").alias("cost_price")))
 
 
 def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
                  options: DataFrame, costs: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 hot_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The line fact in target column order.
 
     The product lookup is broadcast when its size is proven under
@@ -144,19 +123,9 @@ def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     ``vat_value`` the tax contained in the price; ``created`` the order's
     placing time; ``updated`` always NULL.
     """
-    lookup = product_lookup(products, options, costs)
-    keys = ["product_id", "option_id"]
-    if lookup.count() <= max_broadcast_rows:
-        with_lookup = line_columns(lines).join(F.broadcast(lookup), keys)
-    elif lines.isStreaming:  # a stream cannot be sampled for hot keys; its batches are small
-        with_lookup = line_columns(lines).join(lookup, keys)
-    else:
-        # too large to broadcast: split off the hot product options explicitly
-        ls = line_columns(lines)
-        with_lookup = split_hot_join(ls, lookup, keys, sampled_hot_keys(ls, keys),
-                                     hot_broadcast_rows)
-    joined = with_lookup.join(_orders_side(order_columns(orders), max_broadcast_rows),
-                              "order_id")
+    joined = (join_lookup(line_columns(lines), product_lookup(products, options, costs), OPTION_KEY,
+                          max_broadcast_rows=max_broadcast_rows)
+              .join(order_columns(orders), "order_id"))
     return joined.select(
         "order_detail_id",
         "order_id",
@@ -180,9 +149,8 @@ def multiplied_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     counted on the small lookup instead of expanding and regrouping the lines.
     """
     mult = lookup_multiplicity(products, options, costs).where(F.col("copies") >= 2)
-    mult = bounded_broadcast(mult, max_broadcast_rows)
-    return (_existing_orders(line_columns(lines), orders, max_broadcast_rows)
-            .join(mult, ["product_id", "option_id"])
+    return (join_lookup(_existing_orders(line_columns(lines), orders), mult, OPTION_KEY,
+                        max_broadcast_rows=max_broadcast_rows)
             .select("order_detail_id", F.col("copies").cast("bigint")))
 
 
@@ -195,22 +163,13 @@ def unmatched_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     ``no_option``, ``no_cost``. Every lookup is a left join against a key that
     is unique on its side, so no line is repeated.
     """
-    prod = bounded_broadcast(
-        products.select(F.col("id").alias("product_id"), "collection_id",
-                        F.lit(True).alias("has_product")), max_broadcast_rows)
-    opt = bounded_broadcast(
-        option_skus(options).withColumn("has_option", F.lit(True)), max_broadcast_rows)
-    cost = bounded_broadcast(
-        costs.select("collection_id", "sku").where(
-            F.col("collection_id").isNotNull() & F.col("sku").isNotNull())
-        .distinct().withColumn("has_cost", F.lit(True)), max_broadcast_rows)
-    ords = _orders_side(orders.select("order_id", F.lit(True).alias("has_order")),
-                        max_broadcast_rows)
-    checked = (line_columns(lines)
-               .join(prod, "product_id", "left")
-               .join(opt, ["product_id", "option_id"], "left")
-               .join(cost, ["collection_id", "sku"], "left")
-               .join(ords, "order_id", "left"))
+    prod = products.select(F.col("id").alias("product_id"), "collection_id", F.lit(True).alias("has_product"))
+    opt = option_skus(options).withColumn("has_option", F.lit(True))
+    cost = costs.select("collection_id", "sku").dropna().distinct().withColumn("has_cost", F.lit(True))
+    checked = line_columns(lines)
+    for lookup, keys in ((prod, ["product_id"]), (opt, OPTION_KEY), (cost, ["collection_id", "sku"])):
+        checked = checked.join(bounded_broadcast(lookup, max_broadcast_rows), keys, "left")
+    checked = checked.join(orders.select("order_id", F.lit(True).alias("has_order")), "order_id", "left")
     reason = (F.when(F.col("has_order").isNull(), "no_order")
               .when(F.col("has_product").isNull(), "no_product")
               .when(F.col("collection_id").isNull(), "no_collection")
@@ -228,15 +187,12 @@ def invalid_discount_lines(lines: DataFrame, orders: DataFrame, products: DataFr
     One row per line (repeats in the fact collapse): ``order_detail_id,
     order_id, price, discount`` with the raw price and the order's discount.
     """
-    has_fact = bounded_broadcast(
-        lookup_multiplicity(products, options, costs).select("product_id", "option_id"),
-        max_broadcast_rows)
+    has_fact = lookup_multiplicity(products, options, costs).select(*OPTION_KEY)
     bad = (orders.where((F.col("discount") > 0)
                         & (F.col("total_price").isNull() | (F.col("total_price") == 0)))
            .select("order_id", "discount"))
-    return (line_columns(lines)
-            .join(has_fact, ["product_id", "option_id"], "left_semi")
-            .join(_orders_side(bad, max_broadcast_rows), "order_id")
+    return (join_lookup(line_columns(lines), has_fact, OPTION_KEY, "left_semi", max_broadcast_rows)
+            .join(bad, "order_id")
             .select("order_detail_id", "order_id", "price", "discount"))
 
 
@@ -250,16 +206,15 @@ def discount_allocation_gap(lines: DataFrame, orders: DataFrame, products: DataF
     hot order cannot overload one task; the share ``price / total * discount``
     is then applied to the order's sum.
     """
-    mult = bounded_broadcast(lookup_multiplicity(products, options, costs), max_broadcast_rows)
-    per_order = (line_columns(lines)
-                 .join(mult, ["product_id", "option_id"])
+    per_order = (join_lookup(line_columns(lines), lookup_multiplicity(products, options, costs), OPTION_KEY,
+                             max_broadcast_rows=max_broadcast_rows)
                  .groupBy("order_id")
                  .agg(F.sum(null_to_zero("price").cast("double") * F.col("copies"))
                       .alias("line_prices")))
     discounted = (orders.where((F.col("discount") > 0) & F.col("total_price").isNotNull()
                                & (F.col("total_price") != 0))
                   .select("order_id", "discount", "total_price"))
-    return (per_order.join(_orders_side(discounted, max_broadcast_rows), "order_id")
+    return (per_order.join(discounted, "order_id")
             .select("order_id", "discount",
                     (F.col("line_prices") / F.col("total_price") * F.col("discount"))
                     .alias("allocated"))

@@ -10,7 +10,9 @@ handles skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows whose keys (or lookup rows) are broadcast to every task.
@@ -87,16 +89,35 @@ def sampled_hot_keys(df: DataFrame, keys: list[str], share: float = 0.01,
 
 
 def split_hot_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Inner join of ``big`` with ``small`` on ``keys``, with hot keys joined map-side.
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small`` on ``keys``, with hot keys joined map-side.
 
     Rows of ``big`` whose key is in ``hot`` join a broadcast of just the
     matching ``small`` rows; all other rows take an ordinary shuffled join.
     A hot key therefore never lands in one reduce task, and every row goes
-    through exactly one of the two joins, so the result equals a plain join.
+    through exactly one of the two joins, so the result equals a plain join. In a left
+    join, rows with a NULL key match nothing and bypass both.
     """
     hot_keys = F.broadcast(hot.select(*keys).distinct())
     hot_small = bounded_broadcast(small.join(hot_keys, keys, "left_semi"), max_broadcast_rows)
-    hot_part = big.join(hot_keys, keys, "left_semi").join(hot_small, keys)
-    cold_part = big.join(hot_keys, keys, "left_anti").join(small, keys)
-    return hot_part.unionByName(cold_part)
+    hot_part = big.join(hot_keys, keys, "left_semi").join(hot_small, keys, how)
+    cold = big.join(hot_keys, keys, "left_anti")
+    if how != "left":
+        return hot_part.unionByName(cold.join(small, keys, how))
+    has_key = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    return (hot_part.unionByName(cold.where(has_key).join(small, keys, how))
+            .unionByName(cold.where(~has_key), allowMissingColumns=True))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``rows`` with a lookup table so that a hot key never gathers in one task.
+
+    A lookup of at most ``max_broadcast_rows`` rows is broadcast whole, of a larger one only
+    what the hot keys need. A stream cannot be sampled for hot keys; its batches are small.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        return rows.join(lookup, keys, how)
+    return split_hot_join(rows, lookup, keys, sampled_hot_keys(rows, keys), how=how)
