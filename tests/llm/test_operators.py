@@ -81,8 +81,11 @@ def test_repeated_passages_lose_all_copies(docs, empty):
     assert passages.without_repeated_passages(empty).count() == 0
 
 
-def test_earlier_strings_are_removed(docs, empty):
-    got = {r.doc_id: r for r in suffixes.without_earlier_strings(docs).collect()}
+@pytest.mark.parametrize("part_suffixes", [suffixes.PART_SUFFIXES, 8])  # the second deals out most anchors
+def test_earlier_strings_are_removed(docs, empty, part_suffixes):
+    # a batch for each few texts, so that equal strings meet in the merges
+    spread = docs.repartition(12, "doc_id")
+    got = {r.doc_id: r for r in suffixes.without_earlier_strings(spread, part_suffixes=part_suffixes).collect()}
     seen = set()
     for i, text in enumerate(TEXTS):
         body = (text or "").encode()
@@ -96,6 +99,15 @@ def test_earlier_strings_are_removed(docs, empty):
     assert suffixes.without_earlier_strings(empty).count() == 0
 
 
+def test_an_anchor_of_very_many_suffixes_is_dealt_to_several_merges():
+    crowded, chunks = 77, np.random.default_rng(1).integers(0, 1 << 62, 1000).tolist()
+    deal = suffixes.Deal(1_000_000, {crowded: 1_000_000}, 100_000)
+    code = np.array([crowded, 5], np.uint64)
+    merges = np.array([deal.merge_of(code, chunk) for chunk in chunks])
+    assert max(Counter(merges[:, 0].tolist()).values()) < 200
+    assert merges[:, 0].min() >= deal.whole > merges[:, 1].max() == merges[:, 1].min()
+
+
 def test_merging_runs_keeps_order_and_prefixes():
     r = random.Random(1)
     lists = [sorted(bytes(r.choices(b"ab\0", k=r.randint(0, 9))) for _ in range(r.randint(0, 20))) for _ in range(7)]

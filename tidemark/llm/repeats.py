@@ -91,7 +91,7 @@ def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def repeated_stretches(rows: DataFrame, cut: Callable[[tx.Chunk], tuple[Stretches, np.ndarray]]) -> DataFrame:
-    """The stretches whose anchors occur twice in all texts: ``doc`` and an array of ``places``.
+    """The stretches whose anchors occur twice in all texts: ``doc``, its ``places`` and their ``anchors``.
 
     ``cut`` gives a chunk's stretches and where its rows start. Within a batch of rows
     equal anchors are settled at once and only one of them is compared with other
@@ -110,10 +110,9 @@ def repeated_stretches(rows: DataFrame, cut: Callable[[tx.Chunk], tuple[Stretche
             code, doc, place = code[order], doc[order], place[order]
             same = code[1:] == code[:-1]
             twice, other = np.r_[same, False] | np.r_[False, same], np.r_[False, same]
-            # settled ones need not meet others, so they are spread evenly
-            code[other] = tx.mixed(doc[other].view(np.uint64) + place[other].astype(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(doc), pa.array(place),
-                                              pa.array(twice)], ["code", "doc", "place", "twice"])
+                                              pa.array(twice), pa.array(other)],
+                                             ["code", "doc", "place", "twice", "settled"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # an anchor may go on in the next batch
@@ -128,13 +127,17 @@ def repeated_stretches(rows: DataFrame, cut: Callable[[tx.Chunk], tuple[Stretche
             found = twice | np.r_[same, False] | np.r_[False, same]
             # the last row waits for the next batch, as it may be the first of its kind
             last = [x[-1:] for x in (code, doc, place, found)]
-            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][found[:-1]]) for x in (doc, place)], ["doc", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][found[:-1]]) for x in (code, doc, place)],
+                                             ["code", "doc", "place"])
         if last is not None and last[3][0]:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in last[1:3]], ["doc", "place"])
-
-    return (rows.select("doc", "text").mapInArrow(find, "code long, doc long, place long, twice boolean")
-            .repartition("code").sortWithinPartitions("code").mapInArrow(join, "doc long, place long")
-            .groupBy("doc").agg(F.collect_list("place").alias("places")))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in last[:3]], ["code", "doc", "place"])
+
+    # settled ones need not meet others, so they are spread evenly
+    meet = F.when(F.col("settled"), F.xxhash64("doc", "place")).otherwise(F.col("code"))
+    return (rows.select("doc", "text")
+            .mapInArrow(find, "code long, doc long, place long, twice boolean, settled boolean")
+            .repartition(meet).sortWithinPartitions("code").mapInArrow(join, "code long, doc long, place long")
+            .groupBy("doc").agg(F.collect_list("place").alias("places"), F.collect_list("code").alias("anchors")))
 
 
 def pick(rows: DataFrame, docs: DataFrame, how: str = "inner", array: str | None = None) -> DataFrame:

@@ -7,13 +7,16 @@ with the one before, and the rest. A loser tree merges the runs and uses those l
 so no known prefix is compared again. In the merged order equal strings are neighbours,
 and the lengths of common prefixes on both sides of the anchors tell the windows that
 two places share.
+
+An anchor of very many suffixes, such as one near the end of a notice that many texts
+hold, is dealt to several merges. Each of them passes on the earliest place of every
+different window, and these are compared by the windows' codes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ LENGTH = 100
 SEED = 32
 PART_SUFFIXES = 100_000
 _LAST = np.iinfo(np.int64).max
+_SPREAD = 0x9E3779B97F4A7C15
+_CHECK_CODES = np.random.default_rng(20250117).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class Run(NamedTuple):
@@ -127,13 +132,29 @@ def _spans(places: np.ndarray) -> pa.RecordBatch:
         ["doc", "low", "high"])
 
 
+def _window_codes(strings: list[bytes], size: np.ndarray, length: int) -> Callable[..., list[np.ndarray]]:
+    """Gives two codes for the windows that start ``n`` bytes before the anchors of some of the strings."""
+    data = np.frombuffer(b"".join([s[k:] + s[:k] for s, k in zip(strings, size.tolist(), strict=True)]), np.uint8)
+    anchor = np.cumsum([len(s) for s in strings]) - size
+    prefixes = [tx.prefix_codes(data), tx.prefix_codes(data, _CHECK_CODES)]
+
+    def codes(some: np.ndarray, n: int) -> list[np.ndarray]:
+        start = anchor[some] - n
+        return [tx.span_codes(x, start, start + length).view(np.int64) for x in prefixes]
+    return codes
+
+
 def _shared_windows(strings: list[bytes], shared: np.ndarray, places: np.ndarray, length: int,
-                    seed: int) -> pa.RecordBatch:
-    """Windows that occur earlier, among different sorted suffixes with what stands before them."""
+                    seed: int, dealt: bool) -> Iterator[pa.RecordBatch]:
+    """Windows that occur earlier, among different sorted suffixes with what stands before them.
+
+    If suffixes of the same anchors are ``dealt`` to other merges too, the earliest place of
+    each different window is given as well, with the window's codes.
+    """
     again = np.r_[shared[1:] >= seed, False]
-    again |= np.r_[False, again[:-1]]
+    again |= np.r_[False, again[:-1]] | dealt
     if not again.any():
-        return _spans(places[:0])
+        return
     shared = np.where(again, shared, 0)
     index = np.flatnonzero(again)
     strings, shared, places = [strings[i] for i in index], shared[index], places[index]
@@ -143,11 +164,12 @@ def _shared_windows(strings: list[bytes], shared: np.ndarray, places: np.ndarray
     rank = np.lexsort((places[:, 2], places[:, 1], places[:, 0]))
     earliness = np.empty(len(rank), np.int64)
     earliness[rank] = np.cumsum(np.r_[0, (np.diff(places[rank][:, :3], axis=0) != 0).any(axis=1)])
+    codes = _window_codes(strings, places[:, 5], length) if dealt else None
     found_at, found_back = [], []
     left = np.empty(len(order), np.int64)
     for n in range(length - seed + 1):  # windows that start n bytes before their anchors
         has = np.flatnonzero((places[:, 3] >= n) & (places[:, 4] <= n))
-        if len(has) < 2:
+        if len(has) < 2 - dealt:
             continue
         left[order] = np.cumsum(back < n)
         same = left[has] * (len(order) + 1) + np.cumsum(shared < length - n)[has]
@@ -157,17 +179,71 @@ def _shared_windows(strings: list[bytes], shared: np.ndarray, places: np.ndarray
         later = has[by[earliness[has[by]] > earliness[has[by[first]]]]]
         found_at.append(later)
         found_back.append(np.full(len(later), n))
+        if codes:
+            earliest = has[by[new]]
+            start = places[earliest, 2] - n
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                places[earliest, 1], start, start, places[earliest, 0], *codes(earliest, n))], _FOUND.names)
     at, n = np.concatenate([index[:0], *found_at]), np.concatenate([index[:0], *found_back])
     order = np.lexsort((n, at))
     at, n = at[order], n[order]
     new = np.r_[True, (np.diff(at) > 0) | (np.diff(n) > 1)][:len(at)]
     out = places[at[new]].copy()
     out[:, 4], out[:, 3] = n[new], n[np.r_[new[1:], True][:len(at)]]
-    return _spans(out)
+    yield _spans(out)
+
+
+def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of windows sorted by codes and place all but the earliest of each kind; runs without codes pass."""
+    first = None  # the earliest window of the last kind, which may go on in the next batch
+    for batch in batches:
+        passing = batch["code"].is_null()
+        yield batch.filter(passing).select(_SPAN.names)
+        rest = batch.filter(passing.to_numpy(zero_copy_only=False) ^ True)
+        rows = np.stack([rest[x].to_numpy() for x in ("code", "check", "key", "doc", "low")], axis=1)
+        if first is not None:
+            rows = np.concatenate([first, rows])
+        if not len(rows):
+            continue
+        new = np.r_[True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)]
+        least = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
+        later = rows[(rows != rows[least]).any(axis=1)]
+        first = rows[least[-1:]]
+        yield pa.RecordBatch.from_arrays([pa.array(later[:, i]) for i in (3, 4, 4)], _SPAN.names)
 
 
-def _repeated(rows: DataFrame, parts: int, length: int, seed: int) -> DataFrame:
+class Deal:
+    """Deals suffixes to merges by their anchors, and those of a crowded anchor to several merges.
+
+    ``total`` is the number of suffixes, and ``crowded`` has the number for anchors of very many.
+    Merges from number ``whole`` on take crowded anchors only.
+    """
+
+    def __init__(self, total: int, crowded: dict[int, int], part_suffixes: int):
+        share = _crowd(part_suffixes)
+        self.whole = total // part_suffixes + 1
+        self.merges = self.whole + (sum(crowded.values()) // share + 1 if crowded else 0)
+        self.anchors = np.array(sorted(crowded), np.int64)
+        self.shares = np.array([crowded[x] // share + 1 for x in self.anchors.tolist()], np.uint64)
+
+    def merge_of(self, code: np.ndarray, chunk: int) -> np.ndarray:
+        """The merge for each anchor's code; a chunk of texts uses one of those of a crowded anchor."""
+        out = (code % np.uint64(self.whole)).astype(np.int64)
+        if len(self.anchors):
+            code = code.view(np.int64)
+            at = np.minimum(np.searchsorted(self.anchors, code), len(self.anchors) - 1)
+            dealt = self.anchors[at] == code
+            own = np.uint64(chunk % (1 << 32)) % self.shares[at[dealt]]
+            own = tx.mixed(code[dealt].view(np.uint64) + own * np.uint64(_SPREAD))
+            out[dealt] = self.whole + (own % np.uint64(self.merges - self.whole)).astype(np.int64)
+        return out
+
+
+def _repeated(rows: DataFrame, total: int, crowded: dict[int, int], part_suffixes: int, length: int,
+              seed: int) -> DataFrame:
     """Windows that occurred before, as ``doc`` with runs of windows ``low`` to ``high``."""
+    deal = Deal(total, crowded, part_suffixes)
+
     def sort(batches):
         for batch in batches:
             keys, docs, places = batch["order"].to_numpy(), batch["doc"].to_numpy(), batch["places"]
@@ -185,7 +261,9 @@ def _repeated(rows: DataFrame, parts: int, length: int, seed: int) -> DataFrame:
                 row += chunk.first_row
                 places_of = np.stack([keys[row], docs[row], anchor, anchor - low, anchor - high,
                                       high + length - anchor], axis=1)
-                part = np.array([crc32(x[:seed]) % parts for x in strings])
+                begin = first + anchor
+                part = deal.merge_of(tx.span_codes(tx.prefix_codes(chunk.data), begin, begin + seed),
+                                     int(docs[chunk.first_row]))
                 tagged = [(p, x, n) for p, x, n in zip(part.tolist(), strings, places_of[:, 5].tolist(), strict=True)]
                 order = sorted(range(len(tagged)), key=tagged.__getitem__)
                 group = np.cumsum([0, *(tagged[i] != tagged[j] for i, j in zip(order[1:], order, strict=False))])
@@ -205,12 +283,16 @@ def _repeated(rows: DataFrame, parts: int, length: int, seed: int) -> DataFrame:
                          "lengths": np.array([len(x) for x in rest[a:b]], np.uint8).tobytes(),
                          "places": places_of[a:b, :2].tobytes() + places_of[a:b, 2:].astype(np.int32).tobytes()}
                         for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                n = len(settled)
-                runs += [{"group": -1 - i, "spans": r} for i, r in enumerate(
-                    [settled.to_pylist()] if n else [])]
+                if len(settled):  # these pass the merge, in a group of their own
+                    runs.append({"group": -1 - abs(int(docs[chunk.first_row]) >> 1), "spans": settled.to_pylist()})
                 yield pa.RecordBatch.from_pylist(runs, _RUN)
 
     def merge(batches):
+        for found in merged(batches):
+            none = [pa.nulls(len(found), pa.int64())] * (len(_FOUND) - found.num_columns)
+            yield pa.RecordBatch.from_arrays([*found.columns, *none], _FOUND.names)
+
+    def merged(batches):
         for part in groups(batches):
             for spans in part["spans"].to_pylist():
                 if spans:
@@ -244,24 +326,36 @@ def _repeated(rows: DataFrame, parts: int, length: int, seed: int) -> DataFrame:
             keep = keep[np.r_[True, np.diff(group[keep]) > 0]]
             # the prefix shared with the last one kept is the shortest since then
             shared = np.minimum.reduceat(shared, np.r_[0, keep[:-1] + 1])
-            yield _shared_windows([strings[i] for i in keep], shared, places[keep], length, seed)
+            yield from _shared_windows([strings[i] for i in keep], shared, places[keep], length, seed,
+                                       part["group"][0].as_py() >= deal.whole)
+
+    found = (rows.select(F.coalesce(F.col("key").cast("long"), F.lit(_LAST)).alias("order"), "doc", "text",
+                         "places")
+             .mapInArrow(sort, "group long, shared binary, rest binary, lengths binary, places binary, "
+                         "spans array<struct<doc: long, low: long, high: long>>")
+             .repartition(deal.merges, "group").sortWithinPartitions("group")
+             .mapInArrow(merge, ", ".join(f"{x} long" for x in _FOUND.names)))
+    if not crowded:
+        return found.select(_SPAN.names)
+    return (found.repartition(F.coalesce("code", F.xxhash64("doc", "low")))
+            .sortWithinPartitions("code", "check", "key", "doc", "low")
+            .mapInArrow(_later_windows, "doc long, low long, high long"))
+
 
-    return (rows.select(F.coalesce(F.col("key").cast("long"), F.lit(_LAST)).alias("order"), "doc", "text",
-                        "places")
-            .mapInArrow(sort, "group long, shared binary, rest binary, lengths binary, places binary, "
-                        "spans array<struct<doc: long, low: long, high: long>>")
-            .repartition(parts, "group").sortWithinPartitions("group")
-            .mapInArrow(merge, "doc long, low long, high long"))
+def _crowd(part_suffixes: int) -> int:
+    """How many suffixes of one anchor a merge takes at most, about."""
+    return max(part_suffixes // 4, 1)
 
 
 _SPAN = pa.schema([("doc", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
+_FOUND = pa.schema([*_SPAN, *((n, pa.int64()) for n in ("key", "code", "check"))])
 _RUN = pa.schema([("group", pa.int64()), *((n, pa.binary()) for n in ("shared", "rest", "lengths", "places")),
                   ("spans", pa.list_(pa.struct(list(_SPAN))))])
 
 
 def without_earlier_strings(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                             length: int = LENGTH, seed: int = SEED, carry: Sequence[str] = (),
-                            whole_characters: bool = False) -> DataFrame:
+                            whole_characters: bool = False, part_suffixes: int = PART_SUFFIXES) -> DataFrame:
     """Each text without the bytes of strings of ``length`` bytes that occurred before.
 
     Texts are UTF-8 bytes. A byte is removed if a string of ``length`` bytes around it also
@@ -272,14 +366,16 @@ def without_earlier_strings(docs: DataFrame, *, key: str = "doc_id", text: str =
     fingerprint; rows that are repeated whole do not count as earlier than each other.
     The columns ``carry`` are passed on, others are left out. With ``whole_characters`` a
     character stays unless all its bytes are removed, so ``kept`` is a valid text.
-    ``length`` is 127 at most.
+    ``length`` is 127 at most. A merge takes about ``part_suffixes`` suffixes.
     """
     rows = keyed(docs, key, text, carry)
     repeated = saved(repeated_stretches(rows, lambda chunk: (
         stretches(tx.prefix_codes(chunk.data), chunk.offsets, length, seed), chunk.offsets)), "repeats")
     total = repeated.agg(F.sum(F.size("places"))).first()[0] or 0
-    some = pick(rows, repeated, array="places")
-    found = saved(_repeated(some, total // PART_SUFFIXES + 1, length, seed).groupBy("doc").agg(
+    crowded = dict(repeated.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+                   .where(F.col("count") > _crowd(part_suffixes)).collect())
+    some = pick(rows, repeated.select("doc", "places"), array="places")
+    found = saved(_repeated(some, total, crowded, part_suffixes, length, seed).groupBy("doc").agg(
         F.collect_list(F.struct("low", "high")).alias("runs")), "runs")
 
     def cut(batches):
