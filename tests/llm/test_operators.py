@@ -73,7 +73,8 @@ def test_decontamination_finds_every_window(spark, docs, empty):
 def test_repeated_passages_lose_all_copies(docs, empty):
     words = [BLANK.findall(t or "") for t in TEXTS]
     count = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
-    got = {r.doc_id: r for r in passages.without_repeated_passages(docs).collect()}
+    spread = docs.repartition(12, "doc_id")  # so that equal windows meet in other batches, too
+    got = {r.doc_id: r for r in passages.without_repeated_passages(spread).collect()}
     for i, w in enumerate(words):
         gone = {k for j in range(len(w) - 34) if count[tuple(w[j:j + 35])] > 1 for k in range(j, j + 35)}
         assert got[i].kept == " ".join(x for j, x in enumerate(w) if j not in gone)
@@ -81,6 +82,24 @@ def test_repeated_passages_lose_all_copies(docs, empty):
     assert passages.without_repeated_passages(empty).count() == 0
 
 
+def test_equal_windows_are_found_without_gathering_them():
+    codes = np.array([3, 5, 5, 5, 5, 5, 5, 8, 9], np.int64)
+    n, read = len(codes), []
+
+    def batches():
+        for i in range(0, n, 2):
+            read.append(i)
+            part = codes[i:i + 2]
+            at, no = np.arange(i, i + len(part)), np.zeros(len(part), bool)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, at, at, at, no, no)],
+                                             ["code", "doc", "low", "high", "twice", "found"])
+
+    found = passages._met_again(batches())
+    next(found)
+    assert read == [0]  # the first batch is worked on before others are read
+    assert sorted(x for b in found for x in b["doc"].to_pylist()) == [1, 2, 3, 4, 5, 6]
+
+
 @pytest.mark.parametrize("part_suffixes", [suffixes.PART_SUFFIXES, 8])  # the second deals out most anchors
 def test_earlier_strings_are_removed(docs, empty, part_suffixes):
     # a batch for each few texts, so that equal strings meet in the merges

@@ -2,11 +2,14 @@
 
 Texts are joined on the anchors of their windows. Around each shared anchor the match is
 extended to both sides as far as the windows are equal to those of another occurrence;
-what results are maximal repeats of at least ``length`` words.
+what results are maximal repeats of at least ``length`` words. Windows are compared by
+their own codes, so texts that share an anchor but not what surrounds it do not meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ from tidemark.llm.repeats import (
     pick,
     repeated_stretches,
     saved,
+    spans,
     stretches,
     unpacked,
 )
@@ -33,74 +37,77 @@ def _split(chunk: tx.Chunk) -> tuple[tx.Words, np.ndarray]:
     return w, tx.prefix_codes(w.code, None)
 
 
-def _repeated(rows: DataFrame, length: int, seed: int) -> DataFrame:
+def _settled(codes: np.ndarray, docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Windows of some texts for the comparison with others: each different one, and runs of those found.
+
+    Windows that are equal here are repeats. They are given as runs, and one of them goes on
+    as a witness (``twice``) for the windows of other texts.
+    """
+    order = np.argsort(codes, kind="stable")
+    same = codes[order][1:] == codes[order][:-1]
+    sent = order[np.r_[True, ~same][:len(order)]]
+    twice = np.zeros(len(order), bool)
+    twice[order] = (np.r_[same, False] | np.r_[False, same])[:len(order)]
+    hit = np.flatnonzero(twice)
+    new = np.r_[True, (np.diff(docs[hit]) != 0) | (np.diff(at[hit]) != 1)][:len(hit)]
+    begin, end = hit[new], hit[np.r_[new[1:], True][:len(hit)]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.r_[codes[sent], codes[begin]].view(np.int64)), pa.array(np.r_[docs[sent], docs[begin]]),
+         pa.array(np.r_[at[sent], at[begin]]), pa.array(np.r_[at[sent], at[end]]),
+         pa.array(np.r_[twice[sent], np.ones(len(begin), bool)]),
+         pa.array(np.r_[np.zeros(len(sent), bool), np.ones(len(begin), bool)])],
+        ["code", "doc", "low", "high", "twice", "found"])
+
+
+def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that were found before, and windows that are equal to a neighbour in the order of codes.
+
+    Only the last window is kept from one batch to the next, however many are equal.
+    """
+    last = None
+    for batch in batches:
+        code, doc, low, high, twice, found = (x.to_numpy(zero_copy_only=False) for x in batch.columns)
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (doc, low, high)], _SPAN)
+        columns = [x[~found] for x in (code, doc, low, twice, np.zeros(len(code), bool))]
+        if last is not None:
+            columns = [np.r_[x, y] for x, y in zip(last, columns, strict=True)]
+        if not len(columns[0]):
+            continue
+        code, doc, low, twice, again = columns
+        same = code[1:] == code[:-1]
+        again = again | np.r_[same, False] | np.r_[False, same]
+        last = [x[-1:] for x in (code, doc, low, twice, again)]
+        some = np.flatnonzero((again & ~twice)[:-1])  # witnesses are in the runs already
+        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (doc, low, low)], _SPAN)
+    if last is not None and last[4][0] and not last[3][0]:
+        yield pa.RecordBatch.from_arrays([pa.array(last[i]) for i in (1, 2, 2)], _SPAN)
+
+
+_SPAN = ["doc", "low", "high"]
+
+
+def _repeated(rows: DataFrame, length: int) -> DataFrame:
     """Windows that occur twice, as ``doc`` with runs of windows ``low`` to ``high``."""
-    def seeds(batches):
+    def extend(batches):
         for batch in batches:
             docs, places = batch["doc"].to_numpy(), batch["places"]
             for chunk in tx.chunks(batch["text"]):
                 w, prefix = _split(chunk)
                 own = places.slice(chunk.first_row, len(chunk.offsets) - 1)
                 row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
-                low, anchor, high = (x + w.first[row] for x in unpacked(own.flatten().to_numpy()))
-                s = Stretches(row, low, high, anchor, tx.span_codes(prefix, anchor, anchor + seed))
-                size = s.high - s.low + 1
-                offsets = np.concatenate([[0], np.cumsum(size)])
-                at = np.repeat(s.low - offsets[:-1], size) + np.arange(offsets[-1])
-                windows = tx.span_codes(prefix, at, at + length)
-                whole = tx.span_codes(prefix, s.low, s.high + length)
-                order = np.lexsort((whole, s.code))
-                same = (s.code[order][1:] == s.code[order][:-1]) & (whole[order][1:] == whole[order][:-1])
-                twice, sent = np.zeros((2, len(order)), bool)
-                twice[order] = np.r_[same, False] | np.r_[False, same] if len(order) else False
-                sent[order] = np.r_[True, ~same][:len(order)]
-                # stretches that are equal within the chunk are repeats; one of them meets the others
-                size[~sent] = 0
-                lists = pa.ListArray.from_arrays(
-                    np.concatenate([[0], np.cumsum(size)]).astype(np.int32),
-                    windows[np.repeat(sent, np.diff(offsets))].view(np.int64))
-                low = s.low - w.first[s.row]
-                code = np.where(sent, s.code, tx.mixed(whole + np.arange(len(whole)).astype(np.uint64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(code.view(np.int64)), pa.array(docs[chunk.first_row + s.row]), pa.array(low),
-                     pa.array(low + s.high - s.low), pa.array(twice), lists],
-                    ["code", "doc", "low", "high", "twice", "windows"])
+                low, _, high = unpacked(own.flatten().to_numpy())
+                order = np.lexsort((low, row))  # neighbouring stretches make one run
+                row, low, size = row[order], low[order], (high - low + 1)[order]
+                at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+                row = np.repeat(row, size)
+                start = at + w.first[row]
+                yield _settled(tx.span_codes(prefix, start, start + length), docs[chunk.first_row + row], at)
 
-    def extend(batches):
-        kept = None  # the last anchor's stretches may go on in the next batch
-        for batch in [*batches, None]:
-            part = pa.Table.from_batches([b for b in (kept, batch) if b is not None]).combine_chunks() \
-                if kept is not None or batch is not None else None
-            if part is None or not part.num_rows:
-                continue
-            code = part["code"].to_numpy()
-            whole = len(code) if batch is None else int(np.searchsorted(code, code[-1]))
-            kept = part.slice(whole).combine_chunks().to_batches()[0] if whole < len(code) else None
-            part = part.slice(0, whole).combine_chunks()
-            if not part.num_rows:
-                continue
-            doc, low, high, twice = (part[x].to_numpy() for x in ("doc", "low", "high", "twice"))
-            yield pa.RecordBatch.from_arrays([pa.array(x[twice]) for x in (doc, low, high)],
-                                             ["doc", "low", "high"])
-            windows = part["windows"].combine_chunks()
-            size = windows.value_lengths().to_numpy()
-            owner = np.repeat(np.arange(len(size)), size)
-            at = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-            _, which, count = np.unique(windows.flatten().to_numpy(), return_inverse=True, return_counts=True)
-            # windows of a stretch met twice count twice, so that single ones equal to them are found
-            count = np.bincount(which, 1.0 + twice[owner], len(count)) if len(which) else count
-            hit = np.flatnonzero(count[which] > 1) if len(which) else which
-            if len(hit):
-                new = np.r_[True, (np.diff(owner[hit]) > 0) | (np.diff(at[hit]) > 1)]
-                begin, end = hit[new], hit[np.r_[new[1:], True]]
-                o = owner[begin]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[o]), pa.array(low[o] + at[begin]), pa.array(low[o] + at[end])],
-                    ["doc", "low", "high"])
-
-    return (rows.select("doc", "text", "places").mapInArrow(
-        seeds, "code long, doc long, low long, high long, twice boolean, windows array<long>")
-        .repartition("code").sortWithinPartitions("code").mapInArrow(extend, "doc long, low long, high long"))
+    # runs need not meet others, so they are spread evenly
+    meet = F.when(F.col("found"), F.xxhash64("doc", "low")).otherwise(F.col("code"))
+    return (rows.select("doc", "text", "places")
+            .mapInArrow(extend, "code long, doc long, low long, high long, twice boolean, found boolean")
+            .repartition(meet).sortWithinPartitions("code").mapInArrow(_met_again, "doc long, low long, high long"))
 
 
 def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -119,21 +126,21 @@ def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
         w, prefix = _split(chunk)
         return stretches(prefix, w.first, length, seed), w.first
 
-    some = pick(rows, saved(repeated_stretches(rows, cut_stretches), "repeats"), array="places")
-    found = saved(_repeated(some, length, seed).groupBy("doc").agg(
+    repeated = saved(repeated_stretches(rows, cut_stretches).select("doc", "places"), "repeats")
+    some = pick(rows, repeated, array="places")
+    found = saved(_repeated(some, length).groupBy("doc").agg(
         F.collect_list(F.struct("low", "high")).alias("runs")), "runs")
 
     def cut(batches):
         for batch in batches:
-            runs = batch["runs"].to_pylist()
+            first, lows, highs = spans(batch["runs"])
             total, removed, kept = [], [], []
             for chunk in tx.chunks(batch["text"]):
                 w, body = tx.words(chunk, tx.NOT_BLANK), chunk.data.tobytes()
                 for i in range(len(chunk.offsets) - 1):
                     a, b = w.first[i:i + 2]
-                    own = runs[chunk.first_row + i] or []
-                    gone = covered(b - a, np.array([r["low"] for r in own], int),
-                                   np.array([r["high"] for r in own], int), length)
+                    own = slice(*first[chunk.first_row + i:chunk.first_row + i + 2])
+                    gone = covered(b - a, lows[own], highs[own], length)
                     left = a + np.flatnonzero(~gone)
                     total.append(int(b - a))
                     removed.append(int(gone.sum()))

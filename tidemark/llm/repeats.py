@@ -149,6 +149,13 @@ def pick(rows: DataFrame, docs: DataFrame, how: str = "inner", array: str | None
     return rows.join(F.broadcast(docs) if size <= BROADCAST_NUMBERS else docs, "doc", how)
 
 
+def spans(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each row's runs start in the arrays of all runs' first and last windows; null rows have none."""
+    first = np.concatenate([[0], np.cumsum(runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    flat = runs.flatten()
+    return first, flat.field("low").to_numpy(), flat.field("high").to_numpy()
+
+
 def covered(n: int, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:
     """Which of ``n`` symbols lie in one of the windows ``low`` to ``high``."""
     edges = np.zeros(n + 1, np.int64)
