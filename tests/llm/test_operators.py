@@ -214,3 +214,19 @@ def test_main_text_of_a_page():
             "<p>One,\n two <b>and</b> three.<p>Short.<div class='comments'>Nice!</div></article><footer>F</footer>")
     assert pages.main_text(page) == "A & B\nOne, two and three.\nShort."
     assert pages.main_text(None) == pages.main_text("<script>var a='<p>x'") == ""
+
+
+def test_main_text_without_an_article_element_keeps_short_blocks():
+    # a made-up page
+    long = "Rivers carry sand, gravel and silt; all of it settles where the water slows down. " * 4
+    blocks = [("h1", "Where rivers slow down"), ("p", long.strip()), ("h2", "What they leave"),
+              ("li", "Sand, near the mouth of the river"), ("td", "Silt: far out at sea"), ("p", long.strip())]
+    body = "".join(f"<{t}>{x}</{t}>" if t not in ("li", "td") else
+                   f"<ul><li>{x}</ul>" if t == "li" else f"<table><tr><td>{x}</table>" for t, x in blocks)
+    wanted = "\n".join(x for _, x in blocks)
+    around = "<body><div><ul><li>Home<li>About</ul></div>{}<div><span>Imprint</span></div>"
+    assert pages.main_text(around.format(f"<div>{body}</div>")) == wanted
+    title, rest = body.split("</h1>")
+    assert pages.main_text(around.format(f"<div>{title}</h1><div>{rest}</div></div>")) == wanted
+    # an article element that holds only a teaser does not hide the text
+    assert wanted in pages.main_text(around.format(f"<article>More</article><div>{body}</div>"))

@@ -3,14 +3,15 @@
 The blocks of a page are grouped by their path of tags from the root. For each path the
 average text length and punctuation of its blocks are taken, smoothed over the
 neighbouring paths and multiplied: article text has long, punctuated blocks on few
-paths, menus and notices have not. Paths over a threshold are content, and so is the
-rest of the article that holds them, such as its headings and short paragraphs.
+paths, menus and notices have not. Paths over a threshold are content. They tell the
+element that holds the article, and all of it is kept: headings, lists and tables, too.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,18 +59,26 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
                for x in _NAMES.findall(attributes))
 
 
-def _blocks(page: str) -> list[tuple[str, str, int]]:
-    """The page's blocks of text outside boilerplate: path, text, and the article they lie in (0: none)."""
-    blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # tag, path, skipped, article
+class _Element(NamedTuple):
+    parent: int
+    tag: str
+    path: str
+    skipped: bool
+    article: int  # the outermost article it lies in, 0 if there is none
+
+
+def _blocks(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
+    """The page's elements, and its blocks of text outside boilerplate with the element of each."""
+    blocks: list[tuple[int, str]] = []
+    elements = [_Element(0, "", "", False, 0)]
+    stack = [0]
     parts: list[str] = []
-    articles = at = 0
+    at = 0
 
     def finish() -> None:
         if parts:
-            _, path, skipped, article = stack[-1]
-            if not skipped and (text := " ".join(unescape("".join(parts)).split())):
-                blocks.append((path, text, article))
+            if not elements[stack[-1]].skipped and (text := " ".join(unescape("".join(parts)).split())):
+                blocks.append((stack[-1], text))
             parts.clear()
 
     for m in _TOKEN.finditer(page):
@@ -83,46 +92,60 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
             continue
         finish()
         if m[2]:
-            if any(x[0] == tag for x in stack):
-                while stack.pop()[0] != tag:
+            if any(elements[x].tag == tag for x in stack):
+                while elements[stack.pop()].tag != tag:
                     pass
             continue
         if tag in _EMPTY:
             continue
         ends = ("p",) if tag in _ENDS_PARAGRAPH else _ENDS_ITSELF.get(tag, ())
-        while stack[-1][0] in ends and stack[-1][0]:
+        while elements[stack[-1]].tag in ends:
             stack.pop()
-        _, path, skipped, article = stack[-1]
-        skipped = skipped or _is_boilerplate(tag, m[4], article > 0)
-        if tag in _ARTICLE and not article:
-            articles += 1
-            article = articles
-        stack.append((tag, f"{path}/{tag}", skipped, article))
+        above = elements[stack[-1]]
+        skipped = above.skipped or _is_boilerplate(tag, m[4], above.article > 0)
+        article = above.article or (len(elements) if tag in _ARTICLE else 0)
+        elements.append(_Element(stack[-1], tag, f"{above.path}/{tag}", skipped, article))
+        stack.append(len(elements) - 1)
     parts.append(page[at:])
     finish()
-    return blocks
+    return elements, blocks
+
+
+def _around(elements: list[_Element], a: int, b: int) -> int:
+    """The innermost element that holds both; parents have smaller numbers."""
+    while a != b:
+        a, b = min(a, b), elements[max(a, b)].parent
+    return a
 
 
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The article of an HTML page, one block a line; empty if the page has no text."""
-    blocks = _blocks(page or "")
+    elements, blocks = _blocks(page or "")
     if not blocks:
         return ""
-    paths: dict[tuple[int, str], list[int]] = {}
-    for path, text, article in blocks:
-        sums = paths.setdefault((article, path), [0, 0, 0])
+    paths: dict[str, list[int]] = {}
+    for element, text in blocks:
+        sums = paths.setdefault(elements[element].path, [0, 0, 0])
         sums[0] += 1
         sums[1] += len(text)
         sums[2] += len(_MARKS.findall(text))
     n, length, marks = np.array(list(paths.values()), float).T
     smooth = np.array([0.25, 0.5, 0.25])
     ratio = np.convolve(length / n, smooth)[1:-1] * np.convolve(1 + marks / n, smooth)[1:-1]
-    if any(article for article, _ in paths):  # outside an article, text is content only if there is none
-        ratio[[not article for article, _ in paths]] = 0
     chosen = {p for p, r in zip(paths, ratio, strict=True) if r >= threshold * ratio.max()}
-    articles = {article for article, _ in chosen if article}
-    return "\n".join(text for path, text, article in blocks
-                     if article in articles or (article, path) in chosen)
+    content = [(element, len(text)) for element, text in blocks if elements[element].path in chosen]
+    articles = {elements[element].article for element, _ in content} - {0}
+    inside = sum(size for element, size in content if elements[element].article)
+    if 2 * inside > sum(size for _, size in content):  # the page marks where its text is
+        return "\n".join(text for element, text in blocks if elements[element].article in articles)
+    holder = elements[content[0][0]].parent
+    for element, _ in content:
+        holder = _around(elements, holder, elements[element].parent)
+    held = [_around(elements, holder, element) == holder for element, _ in blocks]
+    titles = [i for i, (element, _) in enumerate(blocks) if elements[element].tag == "h1"]
+    if not any(held[i] for i in titles) and (before := [i for i in titles if i < held.index(True)]):
+        held[before[-1]] = True  # the title may stand above the element with the text
+    return "\n".join(text for (_, text), is_held in zip(blocks, held, strict=True) if is_held)
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html", column: str = "text") -> DataFrame:
