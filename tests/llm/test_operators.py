@@ -230,3 +230,14 @@ def test_main_text_without_an_article_element_keeps_short_blocks():
     assert pages.main_text(around.format(f"<div>{title}</h1><div>{rest}</div></div>")) == wanted
     # an article element that holds only a teaser does not hide the text
     assert wanted in pages.main_text(around.format(f"<article>More</article><div>{body}</div>"))
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "div class='has-sidebar'", "div id=sidebar",
+                                     "form", "div class='wide search'"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_inside_a_wrapper_named_like_boilerplate(wrapper, tag):
+    # a made-up page
+    text = "Glass is made of sand, soda and lime. It melts slowly."
+    page = (f"<body><div class='menu'><ul><li>Home<li>Shop</ul></div><{wrapper}><{tag}><h1>Glass</h1><p>{text}</p>"
+            f"</{tag}><div class='big share'>Tell a friend!</div></{wrapper.split()[0]}></body>")
+    assert pages.main_text(page) == f"Glass\n{text}"

@@ -10,6 +10,7 @@ element that holds the article, and all of it is kept: headings, lists and table
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -31,7 +32,6 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)(?:>|\Z)"
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_NAME = re.compile(r"[a-z]+")
 _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label
@@ -43,7 +43,7 @@ _ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("t
                 "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _ARTICLE = frozenset(("article", "main"))
 _BOILERPLATE_TAGS = frozenset("nav footer aside form button menu dialog head".split())
-# words in class, id or role that name a part of the page around the article
+# whole names in class, id or role of a part of the page around the article
 _BOILERPLATE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer login menu
     modal nav navbar navigation newsletter notice notification popup promo promotion related reply replies
@@ -55,7 +55,7 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body") or tag in _ARTICLE or "=" not in attributes:
         return False
-    return any(not _BOILERPLATE_NAMES.isdisjoint(_NAME.findall(x.lower()))
+    return any(not _BOILERPLATE_NAMES.isdisjoint(x.strip("\"'").lower().split())
                for x in _NAMES.findall(attributes))
 
 
@@ -63,12 +63,12 @@ class _Element(NamedTuple):
     parent: int
     tag: str
     path: str
-    skipped: bool
+    boilerplate: bool
     article: int  # the outermost article it lies in, 0 if there is none
 
 
 def _blocks(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
-    """The page's elements, and its blocks of text outside boilerplate with the element of each."""
+    """The page's elements, and its blocks of text with the element of each."""
     blocks: list[tuple[int, str]] = []
     elements = [_Element(0, "", "", False, 0)]
     stack = [0]
@@ -77,7 +77,7 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
 
     def finish() -> None:
         if parts:
-            if not elements[stack[-1]].skipped and (text := " ".join(unescape("".join(parts)).split())):
+            if text := " ".join(unescape("".join(parts)).split()):
                 blocks.append((stack[-1], text))
             parts.clear()
 
@@ -102,15 +102,43 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
         while elements[stack[-1]].tag in ends:
             stack.pop()
         above = elements[stack[-1]]
-        skipped = above.skipped or _is_boilerplate(tag, m[4], above.article > 0)
+        boilerplate = _is_boilerplate(tag, m[4], above.article > 0)
         article = above.article or (len(elements) if tag in _ARTICLE else 0)
-        elements.append(_Element(stack[-1], tag, f"{above.path}/{tag}", skipped, article))
+        elements.append(_Element(stack[-1], tag, f"{above.path}/{tag}", boilerplate, article))
         stack.append(len(elements) - 1)
     parts.append(page[at:])
     finish()
     return elements, blocks
 
 
+def _without_boilerplate(elements: list[_Element], blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """The blocks outside boilerplate; what holds the article is none.
+
+    On pages without an article element that is what holds most of the text. Only blocks
+    with punctuation count for it, if there are any, so long menus do not.
+    """
+    holders, articles = set(), Counter()
+    for element, text in blocks:
+        if article := elements[element].article:
+            articles[article] += len(text)
+    if articles:
+        at = max(articles, key=articles.__getitem__)
+        while at:
+            at = elements[at].parent
+            holders.add(at)
+    else:
+        size = [0] * len(elements)
+        for element, text in [x for x in blocks if _MARKS.search(x[1])] or blocks:
+            size[element] += len(text)
+        for i in range(len(elements) - 1, 0, -1):
+            size[elements[i].parent] += size[i]
+        holders = {i for i, n in enumerate(size) if 2 * n > size[0]}
+    skipped = [False] * len(elements)
+    for i, e in enumerate(elements):
+        skipped[i] = skipped[e.parent] or (e.boilerplate and i not in holders)
+    return [(element, text) for element, text in blocks if not skipped[element]]
+
+
 def _around(elements: list[_Element], a: int, b: int) -> int:
     """The innermost element that holds both; parents have smaller numbers."""
     while a != b:
@@ -121,6 +149,7 @@ def _around(elements: list[_Element], a: int, b: int) -> int:
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The article of an HTML page, one block a line; empty if the page has no text."""
     elements, blocks = _blocks(page or "")
+    blocks = _without_boilerplate(elements, blocks)
     if not blocks:
         return ""
     paths: dict[str, list[int]] = {}
