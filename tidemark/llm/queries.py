@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, licenses, packing, pages, passages, shingles, suffixes, token_files, tokens, toxicity, vectors
+from tidemark.llm import decontamination, exact, licenses, packing, pages, passages, shingles, suffixes, token_files, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,9 @@ def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> Dat
     """Every document without the bytes of 100-byte strings that an earlier place has too."""
     return suffixes.without_earlier_strings(_texts(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space, and the one that stays."""
+    return exact.same_texts(_texts(spark, data_dir)).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
