@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, exact, licenses, packing, pages, passages, shingles, suffixes, token_files, tokens, toxicity, vectors
+from tidemark.llm import decontamination, exact, licenses, packing, pages, passages, search, shingles, suffixes, token_files, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +108,9 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal but for white space, and the one that stays."""
     return exact.same_texts(_texts(spark, data_dir)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    index, documents = search.build_index(_texts(spark, data_dir))
+    return search.search(index, documents, _table(spark, data_dir, "benchmark"))
