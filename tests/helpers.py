@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = ["shop_users", "shop_orders", "order_details", "products", "product_options",
           "product_collection", "collections", "dw_users", "dw_orders", "dw_order_details",
-          "dw_collections", "shop_order_changes", "staged_files", "target_versions", "documents"]
+          "dw_collections", "shop_order_changes", "staged_files", "target_versions", "documents", "benchmark"]
 
 
 def duck(data_dir: str, sql: str):
