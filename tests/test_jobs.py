@@ -174,17 +174,31 @@ def test_paged_sync_pages_are_ordered_disjoint_and_full(spark, data_root):
     from tidemark.plans import retail
     from tidemark.plans import sync as sy
     from tidemark.sources import fs
-    from tidemark.sources.staging import read_staged
     d = os.path.join(data_root, "odd")
     ctx = jobs.warehouse_context(spark, d, "pages")
     res = sy.sync_table_paged(ctx, retail.ORDERS, "run1", page_size=37)
-    path = res.staged[0].path
-    pages = sorted(fs.list_dirs(spark, path), key=lambda p: int(p.split("=")[1]))
-    assert len(pages) == -(-res.batch_rows // 37)
+    pages = {}
+    for r in res.staged[0].read(spark).select("page", "order_id").collect():
+        pages.setdefault(r.page, []).append(r.order_id)
+    assert sorted(pages) == list(range(1, -(-res.batch_rows // 37) + 1))
     previous_max = None
-    for i, p in enumerate(pages):
-        keys = sorted(r.order_id for r in read_staged(
-            spark, f"{path}/{p}", retail.ORDERS_SCHEMA).select("order_id").collect())
-        assert len(keys) == (37 if i < len(pages) - 1 else res.batch_rows - 37 * i)
+    for page in sorted(pages):
+        keys = sorted(pages[page])
+        assert len(keys) == (37 if page < len(pages) else res.batch_rows - 37 * (page - 1))
         assert previous_max is None or keys[0] > previous_max
         previous_max = keys[-1]
+    # the files follow the tasks that wrote them, not the pages
+    assert not fs.list_dirs(spark, res.staged[0].path)
+    assert len(res.staged[0].read(spark).inputFiles()) <= 8 < len(pages)
+
+
+def test_slices_are_balanced_despite_an_extreme_key(spark):
+    from tidemark.sources import jdbc
+    rows = spark.range(0, 100_000, 7).unionByName(spark.createDataFrame([(10 ** 15,), (-5,), (None,)], "id long"))
+    got = jdbc.balanced_scan(rows, "id", 10)
+    bounds = [r.lower_id for r in jdbc.key_range_bounds(rows, "id", 10).collect()[1:]]
+    sizes = [rows.where(f).count() for f in jdbc.slice_filters("id", bounds)]
+    assert len(sizes) == 10 and max(sizes) < 1.1 * min(sizes)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, rows.collect()))
+    assert jdbc.balanced_scan(rows.limit(0), "id").count() == 0
+

@@ -53,6 +53,18 @@ def test_unmatched_reasons_in_order(spark):
                    7: "no_cost"}
 
 
+def test_unmatched_reasons_with_repeated_options_and_nulls(spark):
+    lines, orders, products, options, costs = tables(spark)
+    options = options.unionByName(spark.createDataFrame(
+        [(1, 102, "S-1"), (3, 100, None), (None, 100, "S-1"), (1, 101, "S-2")], OPTIONS))
+    more = spark.createDataFrame([(20, 10, None, 1, 1.0), (21, 10, 100, None, 1.0), (22, 10, 100, 3, 1.0),
+                                  (23, None, 100, 1, 1.0), (24, None, None, None, None)], LINES)
+    got = dict(tuple(r) for r in ln.unmatched_lines(
+        lines.unionByName(more), orders, products, options, costs.unionByName(costs)).collect())
+    assert got == {2: "no_collection", 4: "no_order", 5: "no_product", 6: "no_option", 20: "no_product",
+                   21: "no_option", 22: "no_cost", 23: "no_order", 24: "no_order"}
+
+
 def test_multiplied_lines(spark):
     got = [tuple(r) for r in ln.multiplied_lines(*tables(spark)).collect()]
     assert got == [(3, 2)]
@@ -162,7 +174,7 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for args, job in [((rest[0],), ln.lines_with_products), (rest[:2], ln.lines_with_options),
-                          (rest, ln.lines_with_costs), (rest, ln.multiplied_lines)]:
+                          (rest, ln.lines_with_costs), (rest, ln.multiplied_lines), (rest, ln.unmatched_lines)]:
             whole = job(hot, orders, *args).collect()
             split = job(hot, orders, *args, max_broadcast_rows=0)
             assert sorted(map(repr, split.collect())) == sorted(map(repr, whole)) and whole, job.__name__

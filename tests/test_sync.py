@@ -112,8 +112,8 @@ def test_paged_sync_equals_plain_sync(spark, scratch):
     paged = context(spark, scratch + "-b", src, old)
     res = sy.sync_table_paged(paged, retail.ORDERS, "run1", page_size=7)
     assert target_rows(paged) == target_rows(plain)
-    pages = fs.list_dirs(spark, res.staged[0].path)
-    assert len(pages) == -(-res.batch_rows // 7)
+    pages = res.staged[0].read(spark).select("page").distinct()
+    assert pages.count() == -(-res.batch_rows // 7)
 
 
 def brute_force_catch_up(src, old, page_size):
@@ -147,6 +147,42 @@ def test_catch_up_matches_the_round_rule(spark, scratch):
     assert target_rows(ctx) == brute_force_catch_up(src, old, 6)
 
 
+@pytest.mark.parametrize(("page_size", "has_times", "reads"), [(6, True, 1), (1, True, 1), (500, True, 1), (6, False, 2)])
+def test_catch_up_reads_the_source_once(spark, scratch, monkeypatch, page_size, has_times, reads):
+    src = make_orders(30, seed=7, late=0.4)
+    old = prior_state(src, src[22 if page_size == 1 else 12][0])
+    if not has_times:  # the first mark is then the clock, and the second one may be earlier
+        old = [r[:9] + (None,) + r[10:] for r in old]
+    ctx = context(spark, scratch, src, old)
+    seen = []
+    monkeypatch.setattr(sy, "capture", lambda *a, f=sy.capture: seen.append(a) or f(*a))
+    sy.catch_up(ctx, retail.ORDERS, "run1", page_size=page_size)
+    assert len(seen) == reads
+    assert target_rows(ctx) == brute_force_catch_up(src, old, page_size)
+
+
+def test_refreshing_few_orders_does_not_shuffle_the_target(spark, data_root):
+    from tidemark.operators.marks import Mark
+    from tidemark.plans import jobs
+
+    plans = []
+
+    class WatchedStore(TableStore):
+        def publish(self, name, df, run_id):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().publish(name, df, run_id)
+
+    ctx = jobs.warehouse_context(spark, f"{data_root}/sf0.001", "refresh")
+    ctx.store.__class__ = WatchedStore
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sy.refresh_lines_of_changed_orders(ctx, retail.ORDER_DETAILS, "run1", Mark(1, dt.datetime(2025, 6, 1)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 class FailingStore(TableStore):
     """A store whose next publish of one table dies half way."""
 
@@ -206,6 +242,8 @@ def test_sync_all_reports_marks_and_counts(spark, scratch):
     res = sy.sync_all(ctx, (retail.ORDERS,), "run1")
     summary = sy.summary_frame(spark, res).collect()
     assert len(summary) == 1
+    again = sy.summary_frame(spark, sy.sync_all(ctx, (retail.ORDERS,), "run1")).collect()
+    assert again == summary  # a restarted run reports what it has loaded before
     row = summary[0]
     assert row.table_name == "orders" and row.mark_id == max(r[0] for r in old)
     assert row.target_rows == len(target_rows(ctx))

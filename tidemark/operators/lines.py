@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import allocate_discount, empty_time, extract_vat, null_to_zero
-from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, bounded_broadcast, join_lookup
+from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, join_lookup
 
 LINE_FACT_COLUMNS = ["order_detail_id", "order_id", "sku", "collection_id", "cost_price",
                      "price", "discount", "vat_value", "created", "updated"]
@@ -154,29 +154,40 @@ def multiplied_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
             .select("order_detail_id", F.col("copies").cast("bigint")))
 
 
+def failing_lookups(products: DataFrame, options: DataFrame, costs: DataFrame) -> DataFrame:
+    """The first lookup that fails for the lines of each product, one row per product.
+
+    ``(product_id, otherwise, by_option)``: ``by_option`` has the answer for each option number
+    that the product has, '' if no lookup fails, and ``otherwise`` the one for all other lines.
+    """
+    known = products.select(F.col("id").alias("product_id"), "collection_id")
+    priced = costs.select("collection_id", "sku").dropna().distinct().withColumn("has_cost", F.lit(True))
+    by_option = (product_collections(products).join(option_skus(options).dropna(subset=["option_id"]), "product_id")
+                 .join(priced, ["collection_id", "sku"], "left")
+                 .groupBy("product_id", "option_id").agg(F.max("has_cost").alias("has_cost"))
+                 .groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct(
+                     "option_id", F.when(F.col("has_cost"), "").otherwise("no_cost")))).alias("by_option")))
+    return known.join(by_option, "product_id", "left").select(
+        "product_id", F.when(F.col("collection_id").isNull(), "no_collection").otherwise("no_option")
+        .alias("otherwise"), "by_option")
+
+
 def unmatched_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
                     options: DataFrame, costs: DataFrame,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Lines that yield no fact row, with the first lookup that fails.
 
-    Checks in order: ``no_order``, ``no_product``, ``no_collection``,
-    ``no_option``, ``no_cost``. Every lookup is a left join against a key that
-    is unique on its side, so no line is repeated.
+    Checks in order: ``no_order``, ``no_product``, ``no_collection``, ``no_option``,
+    ``no_cost``. All but the first are settled on the product tables, so a line looks
+    up its product once, and a hot product does not gather in one task.
     """
-    prod = products.select(F.col("id").alias("product_id"), "collection_id", F.lit(True).alias("has_product"))
-    opt = option_skus(options).withColumn("has_option", F.lit(True))
-    cost = costs.select("collection_id", "sku").dropna().distinct().withColumn("has_cost", F.lit(True))
-    checked = line_columns(lines)
-    for lookup, keys in ((prod, ["product_id"]), (opt, OPTION_KEY), (cost, ["collection_id", "sku"])):
-        checked = checked.join(bounded_broadcast(lookup, max_broadcast_rows), keys, "left")
+    checked = join_lookup(line_columns(lines), failing_lookups(products, options, costs), ["product_id"], "left",
+                          max_broadcast_rows)
     checked = checked.join(orders.select("order_id", F.lit(True).alias("has_order")), "order_id", "left")
     reason = (F.when(F.col("has_order").isNull(), "no_order")
-              .when(F.col("has_product").isNull(), "no_product")
-              .when(F.col("collection_id").isNull(), "no_collection")
-              .when(F.col("has_option").isNull(), "no_option")
-              .when(F.col("has_cost").isNull(), "no_cost"))
-    return (checked.select("order_detail_id", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+              .when(F.col("otherwise").isNull(), "no_product")
+              .otherwise(F.coalesce(F.col("by_option")[F.col("option_id")], "otherwise")))
+    return checked.select("order_detail_id", reason.alias("reason")).where("reason != ''")
 
 
 def invalid_discount_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,

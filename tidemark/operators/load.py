@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.fs import freeze
+
 # Largest number of rows whose keys (or lookup rows) are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -120,4 +122,5 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
+    lookup = freeze(lookup)  # both parts of the split read it
     return split_hot_join(rows, lookup, keys, sampled_hot_keys(rows, keys), how=how)

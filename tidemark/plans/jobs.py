@@ -651,15 +651,14 @@ def jdbc_partitioned_scan_job(spark: SparkSession, data_dir: str, lower: int | N
                               upper: int | None = None, slices: int = 10) -> DataFrame:
     """The source orders read as key-range slices, each a separate filtered read.
 
-    Bounds default to the key's minimum and maximum; they only spread the work.
+    The slices are equal steps from ``lower`` to ``upper``; without these they are cut
+    where each gets about the same number of rows, however uneven the keys are. Bounds
+    only spread the work, and rows outside them are read, too.
     """
     o = shop_catalog(spark, data_dir).table("shop_orders")
-    if lower is None or upper is None:
-        row = o.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
-        lower = row["lo"] if lower is None else lower
-        upper = row["hi"] if upper is None else upper
-    bounds = jdbc.stride_bounds(lower or 0, upper or 0, slices)
-    return jdbc.sliced_scan(o, "order_id", bounds)
+    if lower is not None and upper is not None:
+        return jdbc.sliced_scan(o, "order_id", jdbc.stride_bounds(lower, upper, slices))
+    return jdbc.balanced_scan(o, "order_id", slices)
 
 
 def jdbc_query_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,14 +26,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tidemark.operators.capture import (
-    assign_pages,
-    batch_page,
-    filter_new_or_changed,
-    filter_new_rows,
-)
+from tidemark.operators.capture import assign_pages
 from tidemark.operators.conform import conform_schema
-from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, append, upsert
+from tidemark.operators.load import DEFAULT_BROADCAST_ROWS, append, bounded_broadcast, upsert
 from tidemark.operators.marks import (
     EMPTY_MARK,
     Mark,
@@ -42,6 +37,7 @@ from tidemark.operators.marks import (
     session_now,
     ts_literal,
 )
+from tidemark.plans.delta import StoredDelta, beyond
 from tidemark.plans.spec import APPEND, TableSpec
 from tidemark.sources import fs
 from tidemark.sources.staging import (
@@ -129,9 +125,7 @@ def capture(ctx: SyncContext, spec: TableSpec, mark: Mark,
     """The source rows the spec must load beyond ``mark``."""
     source = ctx.catalog(spec.source)
     spec.validate_source(source)
-    if spec.insert_only:
-        return filter_new_rows(source, spec.source_key, mark.last_id)
-    return filter_new_or_changed(source, spec.source_key, spec.source_change, mark, lookback)
+    return beyond(source, spec, mark, lookback)
 
 
 def build_batch(ctx: SyncContext, spec: TableSpec, delta: DataFrame) -> DataFrame:
@@ -200,7 +194,7 @@ def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mar
         return None, None
     paths = [s.path for s in staged]
     multiline = any(s.multiline for s in staged)
-    frozen = (read_staged(ctx.spark, paths, spec.schema, ctx.null_token, multiline)
+    frozen = (read_staged(ctx.spark, paths, staged[0].schema, ctx.null_token, multiline).select(*spec.schema.names)
               if paths else None)
     if frozen is None:
         frozen = ctx.spark.createDataFrame([], spec.schema)
@@ -208,26 +202,27 @@ def load_staged(ctx: SyncContext, spec: TableSpec, target: DataFrame | None, mar
     nonempty = [s for s in staged if s.rows]
     all_new = (mark.last_id is not None and bool(nonempty)
                and all(s.min_key is not None and s.min_key > mark.last_id for s in nonempty))
+    record = {"from_id": mark.last_id, "from_time": mark.last_updated, "batch_rows": rows}
     if target is None:
-        return publish_counted(ctx, spec.name, frozen, run_id, spec)
+        return publish_counted(ctx, spec.name, frozen, run_id, spec, record)
     if mode == APPEND or all_new:
         if ctx.store.appends_since_snapshot(spec.name) < ctx.max_appends:
-            return _append_observed(ctx, spec, frozen, run_id), None
-        return publish_counted(ctx, spec.name, append(target, frozen), run_id, spec)
+            return _append_observed(ctx, spec, frozen, run_id, record), None
+        return publish_counted(ctx, spec.name, append(target, frozen), run_id, spec, record)
     new = upsert(target, frozen, spec.target_key, batch_rows=rows,
                  max_broadcast_rows=ctx.max_broadcast_rows)
-    return publish_counted(ctx, spec.name, new, run_id, spec)
+    return publish_counted(ctx, spec.name, new, run_id, spec, record)
 
 
-def _append_observed(ctx: SyncContext, spec: TableSpec, batch: DataFrame,
-                     run_id: str) -> Version:
+def _append_observed(ctx: SyncContext, spec: TableSpec, batch: DataFrame, run_id: str,
+                     record: dict) -> Version:
     """Append ``batch`` as one entry, recording its row count and maxima beside it."""
     obs = Observation(f"append_{uuid.uuid4().hex}")
     change = F.col(spec.target_change) if spec.target_change else F.lit(None)
     version = ctx.store.append(spec.name, batch.observe(
         obs, F.count(F.lit(1)).alias("rows"), F.max(spec.target_key).alias("last_id"),
         F.max(change).alias("last_updated")), run_id)
-    _record_stats(ctx, spec, version, obs.get)
+    _record_stats(ctx, spec, version, obs.get, record)
     return version
 
 
@@ -260,13 +255,21 @@ def stage_and_load(ctx: SyncContext, df: DataFrame, table: str, run_id: str, *,
     return staged, version
 
 
+def _earlier_result(ctx: SyncContext, spec: TableSpec, version: Version) -> SyncResult:
+    """What this run reported when it loaded the table, from the record beside the version."""
+    kept = (ctx.store.entry_stats(version) or {}).get("max", {})
+    time = kept.get("from_time")
+    mark = Mark(kept.get("from_id"), time and dt.datetime.fromisoformat(time))
+    return SyncResult(spec.name, mark, kept.get("batch_rows", 0), None, version)
+
+
 def sync_table(ctx: SyncContext, spec: TableSpec, run_id: str, *,
                lookback: dt.timedelta = dt.timedelta(0), load: str | None = None) -> SyncResult:
     """Bring one target up to date with its source."""
     done = ctx.store.committed_by(spec.name, run_id)
     target = current_target(ctx, spec)
     if done is not None:
-        return SyncResult(spec.name, EMPTY_MARK, 0, None, done)
+        return _earlier_result(ctx, spec, done)
     mark = target_mark(ctx, spec, target)
     batch = build_batch(ctx, spec, capture(ctx, spec, mark, lookback))
     staged = stage_batch(ctx, spec, batch, run_id, mark)
@@ -281,10 +284,10 @@ def sync_table_paged(ctx: SyncContext, spec: TableSpec, run_id: str, page_size:
     """Sync with the delta split into pages of ``page_size`` rows in key order.
 
     The mark is frozen once. Every delta row gets the number of its page from
-    its exact rank in key order (``assign_pages``), and the pages are staged in
-    one write, each in its own folder (``page=<n>``); all pages are then loaded
-    and published together as one version. No page is read twice and none is
-    skipped, and the work is one distributed pass rather than one job per page.
+    its exact rank in key order (``assign_pages``), and all pages are staged in
+    one write and published together as one version. A file holds the pages of a
+    key range, numbered in the last column, ``page``, so the number of files
+    follows the size of the delta and not the number of pages.
     """
     target = current_target(ctx, spec)
     mark = target_mark(ctx, spec, target)
@@ -292,7 +295,7 @@ def sync_table_paged(ctx: SyncContext, spec: TableSpec, run_id: str, page_size:
     batch = fs.freeze(build_batch(ctx, spec, capture(ctx, spec, mark, lookback)))
     paged = assign_pages(batch, spec.target_key, page_size)
     staged = stage_csv(paged, stage_path(ctx.stage_root, spec.source, run_id),
-                       null_token=ctx.null_token, key=spec.target_key, partition_by="page")
+                       null_token=ctx.null_token, key=spec.target_key)
     version, rows = load_staged(ctx, spec, target, mark, [staged], run_id)
     return SyncResult(spec.name, mark, staged.rows, rows, version, [staged])
 
@@ -303,19 +306,25 @@ def catch_up(ctx: SyncContext, spec: TableSpec, run_id: str, page_size: int = 10
 
     Each round re-reads the mark from the current target, takes at most
     ``page_size`` delta rows with the smallest keys, and upserts and publishes
-    them before the next round starts.
+    them before the next round starts. The first delta is stored in key order and
+    later rounds read their page from it, as marks only rise. The source is read
+    again only after a round whose mark was a clock time, which may be followed by
+    an earlier mark.
     """
     results = []
     rnd = 0
+    delta = None
     while max_rounds is None or rnd < max_rounds:
         rnd += 1
         rid = f"{run_id}-r{rnd:05d}"
         target = current_target(ctx, spec)
         mark = target_mark(ctx, spec, target)
-        page = batch_page(capture(ctx, spec, mark), spec.source_key, None, page_size)
-        staged = stage_batch(ctx, spec, build_batch(ctx, spec, page), rid)
-        if staged.rows == 0:
+        if delta is None or not delta.covers(mark):
+            delta = StoredDelta.store(capture(ctx, spec, mark), spec, mark, page_size)
+        page = delta.next_page(mark, page_size)
+        if page is None:
             break
+        staged = stage_batch(ctx, spec, build_batch(ctx, spec, page), rid)
         version, rows = load_staged(ctx, spec, target, mark, [staged], rid)
         results.append(SyncResult(spec.name, mark, staged.rows, rows, version, [staged]))
     return results
@@ -385,8 +394,9 @@ def refresh_lines_of_changed_orders(ctx: SyncContext, spec: TableSpec, run_id: s
     else:
         changed = orders.where(F.col(order_change) > ts_literal(orders_mark.last_updated)
                                ).select(order_key)
-    # frozen once: the same orders are rebuilt and removed even if the source moves
-    changed = fs.freeze(changed)
+    # frozen once: the same orders are rebuilt and removed even if the source moves; broadcast
+    # if they are few, so that neither the lines nor the target are shuffled
+    changed = bounded_broadcast(fs.freeze(changed), ctx.max_broadcast_rows)
     lines = ctx.catalog(spec.source).join(changed, order_key, "left_semi")
     staged = stage_batch(ctx, spec, build_batch(ctx, spec, lines), run_id)
     frozen = staged.read(ctx.spark)

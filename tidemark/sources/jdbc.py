@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.planning import key_range_bounds
+
 
 def _quote(column: str) -> str:
     return f'"{column}"'
@@ -106,6 +108,12 @@ def sliced_scan(source: DataFrame, column: str, bounds: Sequence[int]) -> DataFr
     return reduce(DataFrame.unionAll, [source.where(p) for p in slice_filters(column, bounds)])
 
 
+def balanced_scan(source: DataFrame, column: str, slices: int = 10) -> DataFrame:
+    """``sliced_scan`` with slices of about equal numbers of rows, found by a first pass over the column."""
+    bounds = key_range_bounds(source, column, slices).where("lower_id is not null")
+    return sliced_scan(source, column, [r["lower_id"] for r in bounds.collect()])
+
+
 def append_rows(df: DataFrame, url: str, table: str,
                 properties: Mapping[str, str] | None = None, batchsize: int = 10_000) -> None:
     """Append ``df`` to an existing database table with batched inserts, one connection per task.

@@ -71,16 +71,13 @@ def stage_path(root: str, table: str, run_id: str) -> str:
 
 
 def stage_csv(df: DataFrame, path: str, *, null_token: str = DEFAULT_NULL_TOKEN,
-              key: str | None = None, max_records_per_file: int = 1_000_000,
-              partition_by: str | None = None) -> StagedBatch:
+              key: str | None = None, max_records_per_file: int = 1_000_000) -> StagedBatch:
     """Write ``df`` as headerless UTF-8 CSV into ``path``, which must not exist yet.
 
     Returns the batch with its row count (and key range when ``key`` is given),
     measured during the write itself. Files are capped at
     ``max_records_per_file`` rows so that the multi-line reader, which cannot
-    split a file, keeps its tasks small. With ``partition_by`` each value of
-    that column gets its own sub-folder (``<column>=<value>``) and the column is
-    not part of the staged rows.
+    split a file, keeps its tasks small.
     """
     spark = df.sparkSession
     if fs.exists(spark, path):
@@ -98,20 +95,17 @@ def stage_csv(df: DataFrame, path: str, *, null_token: str = DEFAULT_NULL_TOKEN,
     if key:
         metrics += [F.min(key).alias("min_key"), F.max(key).alias("max_key")]
     obs = Observation(f"stage_{uuid.uuid4().hex}")
-    writer = (df.observe(obs, *metrics)
-              .write.mode("errorifexists")
-              .options(**csv_options(null_token))
-              .option("maxRecordsPerFile", max_records_per_file))
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.csv(path)
+    (df.observe(obs, *metrics)
+       .write.mode("errorifexists")
+       .options(**csv_options(null_token))
+       .option("maxRecordsPerFile", max_records_per_file)
+       .csv(path))
     got = obs.get
     if got.get("collisions", 0):
         fs.remove_created(spark, path)
         raise StagingError(
             f"{got['collisions']} values equal the null token {null_token!r}; choose another token")
-    schema = StructType([f for f in df.schema.fields if f.name != partition_by])
-    return StagedBatch(path, schema, null_token, int(got["rows"]),
+    return StagedBatch(path, df.schema, null_token, int(got["rows"]),
                        got.get("min_key"), got.get("max_key"),
                        multiline=bool(got.get("line_breaks", 1)))
 
@@ -122,12 +116,10 @@ def read_staged(spark: SparkSession, path: str | list[str], schema: StructType,
 
     ``multiline`` must be True when a value may hold a line break; a batch
     the staging write saw none in is read with ``multiline=False``, which lets
-    Spark split large files across tasks. Sub-folder columns of a partitioned
-    stage are dropped again.
+    Spark split large files across tasks.
     """
     return (spark.read.schema(schema)
             .options(**csv_options(null_token))
             .option("multiLine", "true" if multiline else "false")
             .option("mode", "FAILFAST")
-            .csv(path)
-            .select(*schema.names))
+            .csv(path))
