@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -27,7 +28,8 @@ def make_texts():
     near[len(near) // 2] = "changed"
     shared = " ".join(r.choices(vocabulary, k=50))
     return [*plain, plain[1], plain[1], plain[2].upper(), " ".join(near), shared + " x " + plain[3],
-            plain[4] + "\n" + shared + " y", shared + " " + shared, None, "", " \t\n", "ab " * 150, "é" * 300, "a"]
+            plain[4] + "\n" + shared + " y", shared + " " + shared, None, "", " \t\n", "ab " * 150, "é" * 300, "a",
+            "end <|endoftext|> of <|startoftext|><|endoftext|>x<|endoftext|>.", "<|endof", "text|>", "<|endoftext|"]
 
 
 TEXTS = make_texts()
@@ -189,7 +191,6 @@ def test_tokens_survive_files_and_packing(docs, empty):
     for name, end in (("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 0)):
         path = tokens.tokenizer_path(name)
         library = Tokenizer.from_file(path)
-        library.encode_special_tokens = True
         ids = [np.array(library.encode(t or "", add_special_tokens=False).ids + [end], "<u4") for t in TEXTS]
         if end:
             files = token_files.write_token_files(docs, path, end_id=end, frame_tokens=100)
@@ -216,6 +217,23 @@ def test_main_text_of_a_page():
     assert pages.main_text(None) == pages.main_text("<script>var a='<p>x'") == ""
 
 
+def test_main_text_keeps_formulas_drawings_and_topics():
+    # a made-up page
+    page = ("<article><p>Energy is <math><mi>E</mi><mo>=</mo><mi>m</mi></math> here, <svg><g><text>5</text></g></svg> "
+            "times.<object data='x'><param name='a'>A map.</object><section class='search'><p>Search trees are fast."
+            "</section><svg/><div class='comments'>Nice!</div><p>An unclosed <math><mi>x</mi><p>ends here.</article>")
+    assert pages.main_text(page) == ("Energy is E=m here, 5 times.A map.\nSearch trees are fast.\nAn unclosed x\n"
+                                     "ends here.")
+
+
+def test_deeply_nested_pages_take_little_memory():
+    tracemalloc.start()
+    text = pages.main_text("<div>" * 100_000 + "Deep, but here." + "</b1></p>" * 50_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text == "Deep, but here." and peak < 200e6
+
+
 def test_main_text_without_an_article_element_keeps_short_blocks():
     # a made-up page
     long = "Rivers carry sand, gravel and silt; all of it settles where the water slows down. " * 4

@@ -138,7 +138,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", te
             [pa.array(c, t) for c, t in zip(columns, [key_type, *types], strict=True)], schema.names)
 
     def run(batches):
-        encoder = tk.encoder(spec.value)
+        encoder = tk.Encoder(spec.value)
         packer = _Packer(sequence_tokens, block_windows, longest_piece)
         key_type = None
         for batch in batches:

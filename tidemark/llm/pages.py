@@ -25,7 +25,7 @@ from tidemark.llm import text as tx
 THRESHOLD = 0.2  # of the highest ratio of the page
 
 # elements without text to read, whose content may hold anything that looks like tags
-_RAW = "script|style|template|noscript|textarea|title|svg|math|iframe|object|select"
+_RAW = "script|style|template|noscript|textarea|title|iframe|select"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<({_RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -35,12 +35,13 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label
-    mark q s samp small span strike strong sub sup time tt u var wbr""".split())
+    mark math object param q s samp small span strike strong sub sup svg time tt u var wbr""".split())
 _EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 _ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl fieldset figure footer form
     h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
 _ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                 "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+_ENDS_FORMULA = _ENDS_PARAGRAPH | {"body", "li", "dt", "dd", "tr", "td", "th"}
 _ARTICLE = frozenset(("article", "main"))
 _BOILERPLATE_TAGS = frozenset("nav footer aside form button menu dialog head".split())
 # whole names in class, id or role of a part of the page around the article
@@ -48,6 +49,8 @@ _BOILERPLATE_NAMES = frozenset("""ad ads advert adverts advertisement advertisin
     breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer login menu
     modal nav navbar navigation newsletter notice notification popup promo promotion related reply replies
     search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# those that may as well name what a part of the article is about
+_TOPICS = frozenset("banner login modal navigation related search signup social subscribe toolbar widget".split())
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -55,14 +58,14 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body") or tag in _ARTICLE or "=" not in attributes:
         return False
-    return any(not _BOILERPLATE_NAMES.isdisjoint(x.strip("\"'").lower().split())
-               for x in _NAMES.findall(attributes))
+    names = _BOILERPLATE_NAMES - _TOPICS if in_article else _BOILERPLATE_NAMES
+    return any(not names.isdisjoint(x.strip("\"'").lower().split()) for x in _NAMES.findall(attributes))
 
 
 class _Element(NamedTuple):
     parent: int
     tag: str
-    path: str
+    path: int  # the same number for elements with the same tags from the root
     boilerplate: bool
     article: int  # the outermost article it lies in, 0 if there is none
 
@@ -70,10 +73,13 @@ class _Element(NamedTuple):
 def _blocks(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
     """The page's elements, and its blocks of text with the element of each."""
     blocks: list[tuple[int, str]] = []
-    elements = [_Element(0, "", "", False, 0)]
+    elements = [_Element(0, "", 0, False, 0)]
+    paths: dict[tuple[int, str], int] = {}
     stack = [0]
+    opened = Counter()
     parts: list[str] = []
     at = 0
+    formula = False  # in a formula or drawing, whose own elements are part of the text around it
 
     def finish() -> None:
         if parts:
@@ -86,26 +92,33 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
             parts.append(page[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag or tag in _INLINE:
+        if tag in ("math", "svg"):
+            formula = not m[2] and not m[4].endswith("/")
+        formula = formula and tag not in _ENDS_FORMULA
+        if not tag or tag in _INLINE or formula:
             if tag == "br" or tag == "img":
                 parts.append(" ")
             continue
         finish()
         if m[2]:
-            if any(elements[x].tag == tag for x in stack):
-                while elements[stack.pop()].tag != tag:
-                    pass
+            while opened[tag]:
+                last = elements[stack.pop()].tag
+                opened[last] -= 1
+                if last == tag:
+                    break
             continue
         if tag in _EMPTY:
             continue
         ends = ("p",) if tag in _ENDS_PARAGRAPH else _ENDS_ITSELF.get(tag, ())
         while elements[stack[-1]].tag in ends:
-            stack.pop()
+            opened[elements[stack.pop()].tag] -= 1
         above = elements[stack[-1]]
         boilerplate = _is_boilerplate(tag, m[4], above.article > 0)
         article = above.article or (len(elements) if tag in _ARTICLE else 0)
-        elements.append(_Element(stack[-1], tag, f"{above.path}/{tag}", boilerplate, article))
+        elements.append(_Element(stack[-1], tag, paths.setdefault((above.path, tag), len(paths) + 1),
+                                 boilerplate, article))
         stack.append(len(elements) - 1)
+        opened[tag] += 1
     parts.append(page[at:])
     finish()
     return elements, blocks
@@ -139,11 +152,16 @@ def _without_boilerplate(elements: list[_Element], blocks: list[tuple[int, str]]
     return [(element, text) for element, text in blocks if not skipped[element]]
 
 
-def _around(elements: list[_Element], a: int, b: int) -> int:
-    """The innermost element that holds both; parents have smaller numbers."""
-    while a != b:
-        a, b = min(a, b), elements[max(a, b)].parent
-    return a
+def _holder(elements: list[_Element], content: list[int]) -> int:
+    """The innermost element that holds all of some elements; parents have smaller numbers."""
+    held = [0] * len(elements)
+    for i in content:
+        held[elements[i].parent] += 1
+    for i in range(len(elements) - 1, 0, -1):
+        if held[i] == len(content):
+            return i
+        held[elements[i].parent] += held[i]
+    return 0
 
 
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
@@ -152,7 +170,7 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     blocks = _without_boilerplate(elements, blocks)
     if not blocks:
         return ""
-    paths: dict[str, list[int]] = {}
+    paths: dict[int, list[int]] = {}
     for element, text in blocks:
         sums = paths.setdefault(elements[element].path, [0, 0, 0])
         sums[0] += 1
@@ -167,10 +185,11 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     inside = sum(size for element, size in content if elements[element].article)
     if 2 * inside > sum(size for _, size in content):  # the page marks where its text is
         return "\n".join(text for element, text in blocks if elements[element].article in articles)
-    holder = elements[content[0][0]].parent
-    for element, _ in content:
-        holder = _around(elements, holder, elements[element].parent)
-    held = [_around(elements, holder, element) == holder for element, _ in blocks]
+    holder = _holder(elements, [element for element, _ in content])
+    inner = [False] * len(elements)
+    for i, e in enumerate(elements):
+        inner[i] = i == holder or inner[e.parent]
+    held = [inner[element] for element, _ in blocks]
     titles = [i for i, (element, _) in enumerate(blocks) if elements[element].tag == "h1"]
     if not any(held[i] for i in titles) and (before := [i for i in titles if i < held.index(True)]):
         held[before[-1]] = True  # the title may stand above the element with the text

@@ -31,6 +31,7 @@ from tidemark.llm.repeats import covered, keyed, pick, repeated_stretches, saved
 LENGTH = 100
 SEED = 32
 PART_SUFFIXES = 100_000
+RUN_BYTES = 4 << 20  # texts whose suffixes are sorted into one set of runs
 _LAST = np.iinfo(np.int64).max
 _SPREAD = 0x9E3779B97F4A7C15
 _CHECK_CODES = np.random.default_rng(20250117).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -247,7 +248,7 @@ def _repeated(rows: DataFrame, total: int, crowded: dict[int, int], part_suffixe
     def sort(batches):
         for batch in batches:
             keys, docs, places = batch["order"].to_numpy(), batch["doc"].to_numpy(), batch["places"]
-            for chunk in tx.chunks(batch["text"]):
+            for chunk in tx.chunks(batch["text"], RUN_BYTES):
                 own = places.slice(chunk.first_row, len(chunk.offsets) - 1)
                 row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
                 if not len(row):

@@ -158,7 +158,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", t
               .repartitionByRange("key").sortWithinPartitions("key", F.xxhash64("text")))
 
     def run(batches):
-        encoder, writer = tk.encoder(spec.value), None
+        encoder, writer = tk.Encoder(spec.value), None
         shard = TaskContext.get().partitionId()
         path = f"{folder}/{shard:06d}-{uuid.uuid4().hex[:8]}.tokens.zst"
         n_docs = n_tokens = 0

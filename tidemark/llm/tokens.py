@@ -2,15 +2,15 @@
 
 Texts are cut where every tokenizer that splits letters, punctuation and white space
 apart has a boundary anyway: between a letter and punctuation, before a single blank,
-around a single line break. The tokens of a text are then the tokens of its pieces,
-one after the other, and repeated pieces are looked up instead of encoded again.
+around a single line break. A special token that stands in a text is a piece of its own.
+The tokens of a text are then the tokens of its pieces, one after the other, and repeated
+pieces are looked up instead of encoded again.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -18,22 +18,19 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import text as tx
 
-MOST_PIECES = 2_000_000
-_RECENT_BITS = 20
+MOST_PIECES = 500_000
+_RECENT_BITS = 18
 
 _LETTER = tx.byte_class((0x41, 0x5A), (0x61, 0x7A))
 _APOSTROPHE = tx.byte_class((0x27, 0x27))
 _PUNCTUATION = tx.byte_class((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)) & ~_APOSTROPHE
 _PRINTED = tx.byte_class((0x21, 0x7E))
-_encoders: dict[str, Encoder] = {}
 
 
 def read_tokenizer(path: str) -> str:
-    """The tokenizer's description, to be sent to the tasks; special tokens become ordinary text."""
+    """The tokenizer's description, to be sent to the tasks."""
     with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    spec["added_tokens"] = []
-    return json.dumps(spec)
+        return f.read()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,7 +38,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _cuts(chunk: tx.Chunk) -> np.ndarray:
+def _special_spans(chunk: tx.Chunk, special: re.Pattern[bytes]) -> list[tuple[int, int]]:
+    """Where special tokens stand, each inside one row."""
+    body, found, at = chunk.data.tobytes(), [], 0
+    while match := special.search(body, at):
+        start, end = match.span()
+        inside = end <= chunk.offsets[np.searchsorted(chunk.offsets, start, "right")]
+        if inside:
+            found.append((start, end))
+        at = end if inside else start + 1
+    return found
+
+
+def _cuts(chunk: tx.Chunk, special: re.Pattern[bytes] | None) -> np.ndarray:
     """Positions where a piece starts; every non-empty row starts one."""
     data = np.append(chunk.data, np.zeros(2, np.uint8))
     cut = np.zeros(len(data), bool)
@@ -56,15 +65,24 @@ def _cuts(chunk: tx.Chunk) -> np.ndarray:
     alone = printed[:-2] & printed[2:]
     cut[1:-1] |= alone & ((data[1:-1] == 0x20) | (data[1:-1] == 0x0A))
     cut[2:] |= alone & (data[1:-1] == 0x0A)
+    for start, end in _special_spans(chunk, special) if special else ():
+        cut[start + 1:end] = False
+        cut[[start, end]] = True
     cut[chunk.offsets] = True
     return np.flatnonzero(cut[:len(chunk.data)])
 
 
 class Encoder:
-    """A tokenizer with the token ids of the pieces met so far, ``MOST_PIECES`` at most."""
+    """A tokenizer with the token ids of the pieces met so far, ``MOST_PIECES`` at most.
+
+    Each task has its own, so what it knows does not take memory from later tasks.
+    """
 
     def __init__(self, spec: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(spec)
+        special = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len)
+        self.special = re.compile(b"|".join(map(re.escape, special[::-1]))) if special else None
         self._forget()
 
     def _forget(self) -> None:
@@ -109,7 +127,7 @@ class Encoder:
     def encode(self, chunk: tx.Chunk, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows, ``end_id`` after each, and the place where each row starts."""
         rows = len(chunk.offsets) - 1
-        start = _cuts(chunk)
+        start = _cuts(chunk, self.special)
         end = np.append(start[1:], len(chunk.data))
         codes = tx.span_codes(tx.prefix_codes(chunk.data), start, end)
         slot = self._slots(chunk, start, end, codes)
@@ -122,13 +140,3 @@ class Encoder:
         source = np.repeat(begin - before[:-1], length) + np.arange(before[-1])
         out[np.arange(before[-1]) + np.repeat(shift, length)] = self.ids[source]
         return out, before[first] + np.arange(rows + 1)
-
-
-def encoder(spec: str) -> Encoder:
-    """This process's encoder for a tokenizer, kept from task to task."""
-    key = hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _encoders:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
-        _encoders.clear()
-        _encoders[key] = Encoder(spec)
-    return _encoders[key]
