@@ -17,7 +17,7 @@ from tidemark.llm.repeats import pick, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that a classifier trained on ``labels`` does not find toxic."""
+    """Keep documents that a classifier trained on ``labels`` does not find toxic; null and empty ones are not."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
     scored = toxicity.score(docs, toxicity.fit(docs, labels), column="toxicity")
     return scored.where(F.col("toxicity") < toxicity.TOXIC).select(*docs.columns)
@@ -26,17 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by similar sets of five-word runs.
 
-    It is the one with the smallest id. Rows are told apart by their place in the table as
-    well, so of rows that share an id only one stays, too.
+    It is the one with the smallest id, null ids last. Rows get numbers that are stored with them, so of
+    rows that share an id only one stays, too. Null and empty texts are like no others.
     """
-    rows = docs.withColumn("doc", F.monotonically_increasing_id())
-    found = shingles.similar_texts(rows.select(F.struct("doc_id", "doc").alias("row"), "text"), key="row")
+    rows = saved(docs.withColumn("doc", F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "doc")
+    found = shingles.similar_texts(rows.select(order.alias("row"), "text"), key="row")
     others = saved(found.where(~F.col("kept")).select("row.doc"), "copies")
     return pick(rows, others, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep all documents, without strings of 100 bytes that an earlier place has too."""
+    """Keep all documents, without strings of 100 bytes that an earlier place has too; null texts become empty."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     cut = suffixes.without_earlier_strings(docs, carry=others, whole_characters=True)
     text = F.col("kept").cast("string")
@@ -44,13 +45,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents of which benchmark passages make up less than a twentieth."""
+    """Keep documents of which benchmark passages make up less than a twentieth, and those without words."""
     hits = decontamination.benchmark_hits(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return hits.where(~decontamination.is_contaminated()).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of a fixed length that hold all documents, with little padding."""
+    """Token sequences of a fixed length that hold all documents, with little padding; an empty text is its end id."""
     return packing.packed_sequences(docs, tokens.tokenizer_path("byte_bpe_50k.json"))
 
 
