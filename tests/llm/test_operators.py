@@ -93,8 +93,8 @@ def test_equal_windows_are_found_without_gathering_them():
             read.append(i)
             part = codes[i:i + 2]
             at, no = np.arange(i, i + len(part)), np.zeros(len(part), bool)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, at, at, at, no, no)],
-                                             ["code", "doc", "low", "high", "twice", "found"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, part, at, at, at, no, no)],
+                                             ["code", "check", "doc", "low", "high", "twice", "found"])
 
     found = passages._met_again(batches())
     next(found)
@@ -102,6 +102,13 @@ def test_equal_windows_are_found_without_gathering_them():
     assert sorted(x for b in found for x in b["doc"].to_pylist()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_windows_of_one_code_are_told_apart_by_the_other():
+    codes, checks, docs = np.array([5, 5, 5], np.uint64), np.array([1, 2, 1], np.uint64), np.array([7, 8, 9])
+    batch = passages._settled(codes, checks, docs, np.array([0, 0, 0]))
+    found = [b.to_pydict() for b in passages._met_again(iter([batch]))]
+    assert sorted(x for b in found for x in b["doc"]) == [7, 9]
+
+
 @pytest.mark.parametrize("part_suffixes", [suffixes.PART_SUFFIXES, 8])  # the second deals out most anchors
 def test_earlier_strings_are_removed(docs, empty, part_suffixes):
     # a batch for each few texts, so that equal strings meet in the merges

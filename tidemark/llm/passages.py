@@ -1,9 +1,9 @@
-"""Remove passages that occur more than once, by seeds that are extended both ways.
+"""Remove passages that occur more than once, found by seeds that texts share.
 
-Texts are joined on the anchors of their windows. Around each shared anchor the match is
-extended to both sides as far as the windows are equal to those of another occurrence;
-what results are maximal repeats of at least ``length`` words. Windows are compared by
-their own codes, so texts that share an anchor but not what surrounds it do not meet.
+Texts are joined on the anchors of their windows, which tells the stretches around shared
+seeds. Every window of these is then compared by its own codes, 128 bits of them, with the
+windows of all other stretches, so texts that share an anchor but not what surrounds it do
+not meet. Neighbouring windows that occur twice make up maximal repeats.
 """
 
 from __future__ import annotations
@@ -20,16 +20,17 @@ from tidemark.llm.repeats import (
     Stretches,
     covered,
     keyed,
-    pick,
     repeated_stretches,
     saved,
     spans,
     stretches,
     unpacked,
+    with_finds,
 )
 
 LENGTH = 35
 SEED = 8
+_CHECK_CODES = np.random.default_rng(20250211).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def _split(chunk: tx.Chunk) -> tuple[tx.Words, np.ndarray]:
@@ -37,14 +38,19 @@ def _split(chunk: tx.Chunk) -> tuple[tx.Words, np.ndarray]:
     return w, tx.prefix_codes(w.code, None)
 
 
-def _settled(codes: np.ndarray, docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+def _check_sums(chunk: tx.Chunk, w: tx.Words) -> np.ndarray:
+    """Running sums as those of ``_split``, from other codes for the words."""
+    return tx.prefix_codes(tx.span_codes(tx.prefix_codes(chunk.data, _CHECK_CODES), w.start, w.end), None)
+
+
+def _settled(codes: np.ndarray, checks: np.ndarray, docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     """Windows of some texts for the comparison with others: each different one, and runs of those found.
 
     Windows that are equal here are repeats. They are given as runs, and one of them goes on
     as a witness (``twice``) for the windows of other texts.
     """
-    order = np.argsort(codes, kind="stable")
-    same = codes[order][1:] == codes[order][:-1]
+    order = np.lexsort((checks, codes))
+    same = (codes[order][1:] == codes[order][:-1]) & (checks[order][1:] == checks[order][:-1])
     sent = order[np.r_[True, ~same][:len(order)]]
     twice = np.zeros(len(order), bool)
     twice[order] = (np.r_[same, False] | np.r_[False, same])[:len(order)]
@@ -52,11 +58,12 @@ def _settled(codes: np.ndarray, docs: np.ndarray, at: np.ndarray) -> pa.RecordBa
     new = np.r_[True, (np.diff(docs[hit]) != 0) | (np.diff(at[hit]) != 1)][:len(hit)]
     begin, end = hit[new], hit[np.r_[new[1:], True][:len(hit)]]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.r_[codes[sent], codes[begin]].view(np.int64)), pa.array(np.r_[docs[sent], docs[begin]]),
+        [*(pa.array(np.r_[x[sent], x[begin]].view(np.int64)) for x in (codes, checks)),
+         pa.array(np.r_[docs[sent], docs[begin]]),
          pa.array(np.r_[at[sent], at[begin]]), pa.array(np.r_[at[sent], at[end]]),
          pa.array(np.r_[twice[sent], np.ones(len(begin), bool)]),
          pa.array(np.r_[np.zeros(len(sent), bool), np.ones(len(begin), bool)])],
-        ["code", "doc", "low", "high", "twice", "found"])
+        ["code", "check", "doc", "low", "high", "twice", "found"])
 
 
 def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,21 +73,21 @@ def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     last = None
     for batch in batches:
-        code, doc, low, high, twice, found = (x.to_numpy(zero_copy_only=False) for x in batch.columns)
+        code, check, doc, low, high, twice, found = (x.to_numpy(zero_copy_only=False) for x in batch.columns)
         yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (doc, low, high)], _SPAN)
-        columns = [x[~found] for x in (code, doc, low, twice, np.zeros(len(code), bool))]
+        columns = [x[~found] for x in (code, check, doc, low, twice, np.zeros(len(code), bool))]
         if last is not None:
             columns = [np.r_[x, y] for x, y in zip(last, columns, strict=True)]
         if not len(columns[0]):
             continue
-        code, doc, low, twice, again = columns
-        same = code[1:] == code[:-1]
+        code, check, doc, low, twice, again = columns
+        same = (code[1:] == code[:-1]) & (check[1:] == check[:-1])
         again = again | np.r_[same, False] | np.r_[False, same]
-        last = [x[-1:] for x in (code, doc, low, twice, again)]
+        last = [x[-1:] for x in (code, check, doc, low, twice, again)]
         some = np.flatnonzero((again & ~twice)[:-1])  # witnesses are in the runs already
         yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (doc, low, low)], _SPAN)
-    if last is not None and last[4][0] and not last[3][0]:
-        yield pa.RecordBatch.from_arrays([pa.array(last[i]) for i in (1, 2, 2)], _SPAN)
+    if last is not None and last[5][0] and not last[4][0]:
+        yield pa.RecordBatch.from_arrays([pa.array(last[i]) for i in (2, 3, 3)], _SPAN)
 
 
 _SPAN = ["doc", "low", "high"]
@@ -93,6 +100,7 @@ def _repeated(rows: DataFrame, length: int) -> DataFrame:
             docs, places = batch["doc"].to_numpy(), batch["places"]
             for chunk in tx.chunks(batch["text"]):
                 w, prefix = _split(chunk)
+                checks = _check_sums(chunk, w)
                 own = places.slice(chunk.first_row, len(chunk.offsets) - 1)
                 row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
                 low, _, high = unpacked(own.flatten().to_numpy())
@@ -101,13 +109,14 @@ def _repeated(rows: DataFrame, length: int) -> DataFrame:
                 at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
                 row = np.repeat(row, size)
                 start = at + w.first[row]
-                yield _settled(tx.span_codes(prefix, start, start + length), docs[chunk.first_row + row], at)
+                yield _settled(*(tx.span_codes(x, start, start + length) for x in (prefix, checks)),
+                               docs[chunk.first_row + row], at)
 
     # runs need not meet others, so they are spread evenly
     meet = F.when(F.col("found"), F.xxhash64("doc", "low")).otherwise(F.col("code"))
     return (rows.select("doc", "text", "places")
-            .mapInArrow(extend, "code long, doc long, low long, high long, twice boolean, found boolean")
-            .repartition(meet).sortWithinPartitions("code").mapInArrow(_met_again, "doc long, low long, high long"))
+            .mapInArrow(extend, "code long, check long, doc long, low long, high long, twice boolean, found boolean")
+            .repartition(meet).sortWithinPartitions("code", "check").mapInArrow(_met_again, "doc long, low long, high long"))
 
 
 def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -127,7 +136,7 @@ def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
         return stretches(prefix, w.first, length, seed), w.first
 
     repeated = saved(repeated_stretches(rows, cut_stretches).select("doc", "places"), "repeats")
-    some = pick(rows, repeated, array="places")
+    some = with_finds(rows, repeated)
     found = saved(_repeated(some, length).groupBy("doc").agg(
         F.collect_list(F.struct("low", "high")).alias("runs")), "runs")
 
@@ -151,6 +160,6 @@ def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
                  pa.array(kept, pa.string())], ["key", "n_words", "n_removed", "kept"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    return (pick(rows, found, "left", array="runs").select("key", "text", "runs")
+    return (with_finds(rows, found, "left").select("key", "text", "runs")
             .mapInArrow(cut, f"key {kind}, n_words long, n_removed long, kept string")
             .withColumnRenamed("key", key))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import text as tx
 from tidemark.sources.fs import fresh_dir
 
-BROADCAST_NUMBERS = 8_000_000
+BROADCAST_ROWS = 2_000_000
 _SMALL_CHUNK = 1 << 18  # keeps the arrays of a chunk in the processor's cache
 
 
@@ -140,13 +140,17 @@ def repeated_stretches(rows: DataFrame, cut: Callable[[tx.Chunk], tuple[Stretche
             .groupBy("doc").agg(F.collect_list("place").alias("places"), F.collect_list("code").alias("anchors")))
 
 
-def pick(rows: DataFrame, docs: DataFrame, how: str = "inner", array: str | None = None) -> DataFrame:
-    """Join rows of text with a table about some of them, which is broadcast if it is small.
+def with_finds(rows: DataFrame, finds: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows of text with what was found in some of them.
 
-    ``array`` names its column of arrays, if it has one, whose elements count for its size.
+    Finds grow with the texts, so both sides are exchanged at every size.
     """
-    size = docs.agg(F.count("*") * 4 + (F.sum(F.size(array)) if array else 0)).first()[0] or 0
-    return rows.join(F.broadcast(docs) if size <= BROADCAST_NUMBERS else docs, "doc", how)
+    return rows.join(finds.hint("merge"), "doc", how)
+
+
+def without(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows whose ``doc`` is not in ``docs``, which is broadcast if it is small."""
+    return rows.join(F.broadcast(docs) if docs.count() <= BROADCAST_ROWS else docs, "doc", "left_anti")
 
 
 def spans(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tidemark.llm import text as tx
 from tidemark.llm.linking import groups
-from tidemark.llm.repeats import covered, keyed, pick, repeated_stretches, saved, stretches, unpacked
+from tidemark.llm.repeats import covered, keyed, repeated_stretches, saved, stretches, unpacked, with_finds
 
 LENGTH = 100
 SEED = 32
@@ -375,7 +375,7 @@ def without_earlier_strings(docs: DataFrame, *, key: str = "doc_id", text: str =
     total = repeated.agg(F.sum(F.size("places"))).first()[0] or 0
     crowded = dict(repeated.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
                    .where(F.col("count") > _crowd(part_suffixes)).collect())
-    some = pick(rows, repeated.select("doc", "places"), array="places")
+    some = with_finds(rows, repeated.select("doc", "places"))
     found = saved(_repeated(some, total, crowded, part_suffixes, length, seed).groupBy("doc").agg(
         F.collect_list(F.struct("low", "high")).alias("runs")), "runs")
 
@@ -402,7 +402,7 @@ def without_earlier_strings(docs: DataFrame, *, key: str = "doc_id", text: str =
                                                                strict=True))],
                 [f.name for f in schema.fields])
 
-    source = pick(rows, found, "left", array="runs").select("key", *(f"carry_{i}" for i in range(len(carry))), "text", "runs")
+    source = with_finds(rows, found, "left").select("key", *(f"carry_{i}" for i in range(len(carry))), "text", "runs")
     schema = StructType([*source.schema.fields[:-2], *(StructField(n, LongType()) for n in (
         "n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
     return source.mapInArrow(cut, schema).toDF(key, *carry, "n_bytes", "n_removed", "n_spans", "kept")
