@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, packing, shingles, suffixes, tokens, toxicity
 from tidemark.llm.queries import held_out
-from tidemark.llm.repeats import pick, saved
+from tidemark.llm.repeats import saved, without
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "doc")
     found = shingles.similar_texts(rows.select(order.alias("row"), "text"), key="row")
     others = saved(found.where(~F.col("kept")).select("row.doc"), "copies")
-    return pick(rows, others, "left_anti").select(*docs.columns)
+    return without(rows, others).select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
