@@ -138,3 +138,18 @@ def vanished_keys(target: DataFrame, source: DataFrame, key: str,
     sk = source_key or key
     keys = source.select(F.col(sk).alias(key))
     return counts.join(keys, key, "left_anti")
+
+
+def dangling_references(rows: DataFrame, column: str, keys: DataFrame, source_keys: DataFrame) -> DataFrame:
+    """Values of ``column`` that ``keys`` lacks: ``missing_id``, ``target_rows`` and ``in_source``.
+
+    ``keys`` and ``source_keys`` have one column each. NULL and 0 refer to nothing.
+    """
+    def named(df: DataFrame) -> DataFrame:
+        return df.toDF("missing_id").distinct()
+
+    used = (rows.where(F.col(column) != 0).groupBy(F.col(column).alias("missing_id"))
+            .agg(F.count(F.lit(1)).alias("target_rows")))
+    return (used.join(named(keys), "missing_id", "left_anti")
+            .join(named(source_keys).withColumn("in_source", F.lit(True)), "missing_id", "left")
+            .withColumn("in_source", F.coalesce("in_source", F.lit(False))))

@@ -12,6 +12,7 @@ in the session's ``spark.checkpoint.dir`` and return the published version.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -615,8 +616,57 @@ def stage_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.outdated_run_folders(cat.table("staged_files"), cat.table("target_versions"))
 
 
+def recover_dropped_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that earlier syncs dropped for a missing lookup row, added to the line fact."""
+    ctx = warehouse_context(spark, data_dir, "recover_dropped_lines")
+    up.recover_dropped(ctx, retail.ORDER_DETAILS, fs.new_run_id())
+    return _published(ctx, retail.ORDER_DETAILS)
+
+
+def add_delivery_method_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders target with each order's delivery method, which later syncs keep up to date."""
+    ctx = warehouse_context(spark, data_dir, "add_delivery_method")
+    spec = retail.with_delivery_method(retail.ORDERS)
+    up.add_column(ctx, spec, "delivery_method", fs.new_run_id())
+    return _published(ctx, spec)
+
+
+def dangling_target_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, orders and collections that warehouse rows refer to but the warehouse lacks."""
+    table = shop_catalog(spark, data_dir).table
+    checks = [("orders", "user_id", "dw_users", "shop_users", "user_id"),
+              ("order_details", "order_id", "dw_orders", "shop_orders", "order_id"),
+              ("order_details", "collection_id", "dw_collections", "collections", "id")]
+    found = [au.dangling_references(table(f"dw_{name}"), column, table(keys).select(column), table(source).select(key))
+             .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "missing_id", "target_rows",
+                     "in_source") for name, column, keys, source, key in checks]
+    return reduce(DataFrame.unionByName, found)
+
+
 # ---------------------------------------------------------------- reports
 
+def partner_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders, customers and sales by partner programme; unclear orders are written beside it."""
+    ctx = warehouse_context(spark, data_dir, "partner_sales")
+    report, left_out = rp.partner_sales(ctx.catalog("dw_orders"), ctx.catalog("dw_users"))
+    run_id = fs.new_run_id()
+    ctx.store.publish("partner_sales_left_out", left_out, run_id)
+    ctx.store.publish("partner_sales", report, run_id)
+    return ctx.store.read("partner_sales")
+
+
+def order_progress_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders stay at one progress step before they move to the next."""
+    table = shop_catalog(spark, data_dir).table
+    return ch.step_times(fs.freeze(ch.step_moves(table("shop_orders"), table("shop_order_changes"), "order_id",
+                                                 "order_progress_id")))
+
+
+def collections_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of collections in one order, and how much more often than by chance they meet."""
+    return rp.bought_together(shop_catalog(spark, data_dir).table("dw_order_details"))
+
+
 def collection_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by collection, each line counted once; unclear lines are written beside it."""
     ctx = warehouse_context(spark, data_dir, "collection_sales")

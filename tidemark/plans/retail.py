@@ -10,6 +10,8 @@ positional text form is produced on request by ``render_text``.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,3 +152,9 @@ def render_text(target: DataFrame, schema: StructType) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return target.select(*cols)
+
+
+def with_delivery_method(orders: TableSpec) -> TableSpec:
+    """The spec of an orders target that also has each order's delivery method, in its last column."""
+    return replace(orders, schema=StructType([*orders.schema.fields, StructField("delivery_method", StringType())]),
+                   transform=partial(transform_orders, carry=("delivery_method",)))

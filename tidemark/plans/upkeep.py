@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.audit import vanished_keys
 from tidemark.operators.changes import latest_changes
 from tidemark.operators.load import delete_matched, insert_all
 from tidemark.plans import sync as sy
-from tidemark.plans.spec import TableSpec
+from tidemark.plans.spec import APPEND, TableSpec
 from tidemark.sources import fs
 from tidemark.sources.store import Version
 
@@ -75,3 +76,33 @@ def adopt(ctx: sy.SyncContext, spec: TableSpec, run_id: str) -> Version | None:
     if snapshot is not None and not appends and ctx.store.entry_stats(snapshot):
         return None
     return ctx.store.compact(spec.name, run_id, spec.schema, sy.mark_columns(spec))
+
+
+def recover_dropped(ctx: sy.SyncContext, spec: TableSpec, run_id: str) -> Version | None:
+    """Append source rows up to the target's highest key that the target lacks.
+
+    An earlier sync dropped them because a lookup row was missing. Those that still lack one
+    stay out; if nothing is added, no version is published.
+    """
+    target = sy.current_target(ctx, spec)
+    mark = sy.target_mark(ctx, spec, target)
+    if mark.last_id is None:
+        return None
+    key = F.col(spec.source_key)
+    held = target.select(F.col(spec.target_key).alias(spec.source_key)).where(key.isNotNull()).distinct()
+    lost = ctx.catalog(spec.source).where(key <= mark.last_id).join(held, spec.source_key, "left_anti")
+    staged = sy.stage_batch(ctx, spec, sy.build_batch(ctx, spec, lost), run_id, mark)
+    return sy.load_staged(ctx, spec, target, mark, [staged], run_id, APPEND)[0]
+
+
+def add_column(ctx: sy.SyncContext, spec: TableSpec, column: str, run_id: str) -> Version | None:
+    """Fill ``column``, new in the spec's schema, from the source row of each target row's key.
+
+    All other columns and all rows stay as they are; later syncs with ``spec`` load the column.
+    """
+    rows = ctx.store.read(spec.name, StructType([f for f in spec.schema.fields if f.name != column]))
+    if rows is None:
+        return None
+    values = ctx.catalog(spec.source).select(F.col(spec.source_key).alias(spec.target_key), column)
+    filled = rows.join(values, spec.target_key, "left").select(*spec.schema.names)
+    return sy.publish_counted(ctx, spec.name, filled, run_id, spec)[0]
