@@ -92,9 +92,8 @@ def test_equal_windows_are_found_without_gathering_them():
         for i in range(0, n, 2):
             read.append(i)
             part = codes[i:i + 2]
-            at, no = np.arange(i, i + len(part)), np.zeros(len(part), bool)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, part, at, at, at, no, no)],
-                                             ["code", "check", "doc", "low", "high", "twice", "found"])
+            at = np.arange(i, i + len(part))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, part, at, at << 2)], passages._WINDOW)
 
     found = passages._met_again(batches())
     next(found)

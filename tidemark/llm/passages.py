@@ -57,13 +57,12 @@ def _settled(codes: np.ndarray, checks: np.ndarray, docs: np.ndarray, at: np.nda
     hit = np.flatnonzero(twice)
     new = np.r_[True, (np.diff(docs[hit]) != 0) | (np.diff(at[hit]) != 1)][:len(hit)]
     begin, end = hit[new], hit[np.r_[new[1:], True][:len(hit)]]
+    # the place holds the first window and both marks; a run has its last window instead of a code
     return pa.RecordBatch.from_arrays(
-        [*(pa.array(np.r_[x[sent], x[begin]].view(np.int64)) for x in (codes, checks)),
+        [pa.array(np.r_[codes[sent].view(np.int64), at[end]]),
+         pa.array(np.r_[checks[sent].view(np.int64), np.zeros(len(end), np.int64)]),
          pa.array(np.r_[docs[sent], docs[begin]]),
-         pa.array(np.r_[at[sent], at[begin]]), pa.array(np.r_[at[sent], at[end]]),
-         pa.array(np.r_[twice[sent], np.ones(len(begin), bool)]),
-         pa.array(np.r_[np.zeros(len(sent), bool), np.ones(len(begin), bool)])],
-        ["code", "check", "doc", "low", "high", "twice", "found"])
+         pa.array(np.r_[at[sent] << 2 | twice[sent], at[begin] << 2 | _RUN])], _WINDOW)
 
 
 def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,23 +72,26 @@ def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     last = None
     for batch in batches:
-        code, check, doc, low, high, twice, found = (x.to_numpy(zero_copy_only=False) for x in batch.columns)
-        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (doc, low, high)], _SPAN)
-        columns = [x[~found] for x in (code, check, doc, low, twice, np.zeros(len(code), bool))]
+        code, check, doc, place = (x.to_numpy() for x in batch.columns)
+        run = place & _RUN > 0
+        yield pa.RecordBatch.from_arrays([pa.array(x[run]) for x in (doc, place >> 2, code)], _SPAN)
+        columns = [x[~run] for x in (code, check, doc, place, np.zeros(len(code), bool))]
         if last is not None:
             columns = [np.r_[x, y] for x, y in zip(last, columns, strict=True)]
         if not len(columns[0]):
             continue
-        code, check, doc, low, twice, again = columns
+        code, check, doc, place, again = columns
         same = (code[1:] == code[:-1]) & (check[1:] == check[:-1])
         again = again | np.r_[same, False] | np.r_[False, same]
-        last = [x[-1:] for x in (code, check, doc, low, twice, again)]
-        some = np.flatnonzero((again & ~twice)[:-1])  # witnesses are in the runs already
-        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (doc, low, low)], _SPAN)
-    if last is not None and last[5][0] and not last[4][0]:
-        yield pa.RecordBatch.from_arrays([pa.array(last[i]) for i in (2, 3, 3)], _SPAN)
+        last = [x[-1:] for x in (code, check, doc, place, again)]
+        some = np.flatnonzero((again & (place & 1 == 0))[:-1])  # witnesses are in the runs already
+        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (doc, place >> 2, place >> 2)], _SPAN)
+    if last is not None and last[4][0] and not last[3][0] & 1:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (last[2], last[3] >> 2, last[3] >> 2)], _SPAN)
 
 
+_WINDOW = ["code", "check", "doc", "place"]
+_RUN = 2
 _SPAN = ["doc", "low", "high"]
 
 
@@ -113,9 +115,9 @@ def _repeated(rows: DataFrame, length: int) -> DataFrame:
                                docs[chunk.first_row + row], at)
 
     # runs need not meet others, so they are spread evenly
-    meet = F.when(F.col("found"), F.xxhash64("doc", "low")).otherwise(F.col("code"))
+    meet = F.when(F.col("place").bitwiseAND(_RUN) > 0, F.xxhash64("doc", "place")).otherwise(F.col("code"))
     return (rows.select("doc", "text", "places")
-            .mapInArrow(extend, "code long, check long, doc long, low long, high long, twice boolean, found boolean")
+            .mapInArrow(extend, ", ".join(f"{x} long" for x in _WINDOW))
             .repartition(meet).sortWithinPartitions("code", "check").mapInArrow(_met_again, "doc long, low long, high long"))
 
 
