@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import text as tx
 from tidemark.sources.fs import fresh_dir
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 2_000_000
 _SMALL_CHUNK = 1 << 18  # keeps the arrays of a chunk in the processor's cache
 
@@ -62,10 +63,19 @@ def stretches(prefix: np.ndarray, first: np.ndarray, length: int, seed: int) ->
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as a table in the shared checkpoint folder, and read from there."""
-    path = f"{fresh_dir(df.sparkSession, name)}/{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written once as a table in the shared checkpoint folder, and read from there.
+
+    The shuffle files of the write are removed when it ends, as nothing reads them again.
+    """
+    spark = df.sparkSession
+    path = f"{fresh_dir(spark, name)}/{uuid.uuid4().hex[:8]}"
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keyed(docs: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> DataFrame:
