@@ -3,21 +3,43 @@
 Buckets can be of any size. One that a task could not hold is cut into blocks, and each
 pair of blocks is a group of its own. No pairs leave a group: for each member it gives
 the number of its links and one neighbour to which chains of links lead, so the output
-grows with the members and not with their pairs, and no link is lost.
+grows with the members and not with their pairs, and no link is lost. Where a bucket, a
+component or a set of copies holds many of all rows, its rows are not joined in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.sources.fs import freeze
 
 BLOCK_ITEMS = 1024
+LARGE_GROUP = 1000
+MOST_LARGE_GROUPS = 1000
+
+
+def join_groups(rows: DataFrame, known: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with what is known of their group, without gathering a large group in one task.
+
+    ``known`` has one row for each group, with its number of rows in ``size``. The largest
+    of them, ``MOST_LARGE_GROUPS`` at most, are sent to every task, and their rows stay where
+    they are; the others are shuffled. ``how`` is ``inner`` or ``left``; null keys match nothing.
+    """
+    on = [on] if isinstance(on, str) else on
+    large = F.broadcast(known.where(F.col("size") > LARGE_GROUP)
+                        .orderBy(F.desc("size"), *on).limit(MOST_LARGE_GROUPS))
+    keyed = rows.dropna(subset=on)
+    joined = keyed.join(large, on).unionByName(keyed.join(large, on, "left_anti").join(known, on, how))
+    if how == "left":
+        without = reduce(Column.__or__, [F.col(c).isNull() for c in on])
+        joined = joined.unionByName(rows.where(without), allowMissingColumns=True)
+    return joined.drop("size")
 
 
 def shared_buckets(items: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -34,10 +56,10 @@ def shared_buckets(items: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFram
                .where("n > 1")
                .groupBy("n", "mix", "least")
                .agg(F.min(F.struct("table", "key")).alias("first"))
-               .select("first.*", "n"))
+               .select("first.*", "n", F.col("n").alias("size")))
     blocks = F.ceil(F.col("n") / block_items).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (members.join(buckets, ["table", "key"])
+    return (join_groups(members, buckets, ["table", "key"])
             .withColumn("blocks", blocks)
             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
             .withColumn("other", other)
@@ -122,25 +144,25 @@ def components(edges: DataFrame) -> DataFrame:
     ones and then the smaller ones, until all edges of a component meet in one node. The
     number of rounds grows with the logarithm of the graph's size.
     """
-    def rounds(found: DataFrame, larger: bool) -> DataFrame:
+    def half(found: DataFrame, larger: bool) -> DataFrame:
         both = found.union(found.select("neighbour", "node")) if larger else found
-        least = both.groupBy("node").agg(F.min("neighbour").alias("least")) \
-            .select("node", F.least("node", "least").alias("least"))
-        moved = both.join(least, "node")
+        least = both.groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("size")) \
+            .withColumn("least", F.least("node", "least"))
+        moved = join_groups(both, least, "node")
         if larger:
             moved = moved.where("neighbour > node").select(F.col("neighbour").alias("node"), "least")
         else:
-            moved = moved.select(F.col("neighbour").alias("node"), "least").union(least)
-        return moved.where("node != least").select("node", F.col("least").alias("neighbour")).distinct()
-
-    state = None
-    found = edges.where("node != neighbour").select(F.greatest("node", "neighbour").alias("node"),
-                                                    F.least("node", "neighbour").alias("neighbour")).distinct()
-    while True:
-        found = freeze(rounds(rounds(found, larger=True), larger=False))
-        now = found.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "neighbour"))).first()
-        if now == state:
-            break
-        state = now
+            moved = moved.select(F.col("neighbour").alias("node"), "least").union(least.select("node", "least"))
+        return freeze(moved.where("node != least").select("node", F.col("least").alias("neighbour")).distinct())
+
+    def state(found: DataFrame):
+        return found.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "neighbour"))).first()
+
+    found = freeze(edges.where("node != neighbour").select(F.greatest("node", "neighbour").alias("node"),
+                                                           F.least("node", "neighbour").alias("neighbour")).distinct())
+    before, now = None, state(found)
+    while now != before:
+        found = half(half(found, larger=True), larger=False)
+        before, now = now, state(found)
     roots = found.select(F.col("neighbour").alias("node")).distinct().withColumn("neighbour", F.col("node"))
     return found.union(roots).withColumnRenamed("neighbour", "component")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as tx
-from tidemark.llm.linking import components, links, shared_buckets
+from tidemark.llm.linking import components, join_groups, links, shared_buckets
 from tidemark.sources.fs import freeze
 
 WIDTH = 2.0
@@ -107,11 +107,12 @@ def linked_rows(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataF
     items = (distinct.select("node", "copies").join(counted, "node", "left").join(member, "node", "left")
              .withColumn("component", F.coalesce("component", "node"))
              .withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1))
+    items = freeze(items.where("links > 0"))
     least = rows.where("node is not null").groupBy("node").agg(F.min("key").alias("key"))
     names = (least.join(items.select("node", "component"), "node")
-             .groupBy("component").agg(F.min("key").alias("name")))
-    items = items.where("links > 0").join(names, "component").select("node", "links", "name")
-    return rows.join(items, "node", "left").select(
+             .groupBy("component").agg(F.min("key").alias("name"), F.count("*").alias("size")))
+    items = join_groups(items, names, "component").select("node", "links", "name", F.col("copies").alias("size"))
+    return join_groups(rows, items, "node", "left").select(
         "key", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("name", "key").alias("component_id")) \
         .withColumn("kept", F.col("component_id").eqNullSafe(F.col("key")))
