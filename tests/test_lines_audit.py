@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import audit as au
 from tidemark.operators import lines as ln
 
@@ -157,6 +159,27 @@ def test_split_hot_join_equals_a_plain_join(spark):
     assert got == want and len(got) == 601
 
 
+def test_reconcile_compares_copies_by_their_number(spark):
+    near = 1.0 + 1e-12
+    src = [(1, "a", 1.0)] * 5 + [(1, "b", 2.0)] + [(2, "a", 1.0)] * 3 + [(3, "a", 1.0)] * 2 + [(3, "a", 9.0)]
+    tgt = ([(1, "a", near)] * 3 + [(1, "a", 1.0)] * 2 + [(1, "b", 2.0)] + [(2, "a", near)] * 2
+           + [(3, "a", near)] + [(3, "a", 9.0)] * 2)
+    schema = "k long, name string, price double"
+    got = au.reconcile(spark.createDataFrame(src, schema), spark.createDataFrame(tgt, schema), "k",
+                       bags=True, tolerance=1e-9)
+    assert sorted(map(tuple, got.collect())) == [(2, "stale", 3, 2), (3, "stale", 3, 3)]
+
+
+def test_reconcile_of_a_key_with_very_many_copies(spark):
+    def copies(n, price):
+        return spark.range(n).select(F.lit(1).alias("k"), F.lit(price).alias("price"))
+
+    noisy = copies(3_000_000, 1.0 + 1e-12)
+    assert au.reconcile(copies(3_000_000, 1.0), noisy, "k", bags=True, tolerance=1e-9).count() == 0
+    got = au.reconcile(copies(2_999_999, 1.0).union(copies(1, 2.0)), noisy, "k", bags=True, tolerance=1e-9)
+    assert [tuple(r) for r in got.collect()] == [(1, "stale", 3_000_000, 3_000_000)]
+
+
 def test_reconcile_uses_a_relative_tolerance(spark):
     src = spark.createDataFrame([(1, 9.0), (2, 9.0), (3, 5.0), (3, 5.0)], "k long, v double")
     tgt = spark.createDataFrame([(1, 9.000000004), (2, 9.00000002), (3, 5.0)], "k long, v double")

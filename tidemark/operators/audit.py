@@ -31,16 +31,21 @@ def _unlike(per_row: DataFrame, key: str, tolerance: float) -> DataFrame:
     """Keys whose rows still differ once floats within ``tolerance`` count as equal.
 
     Rows that match exactly are gone by now. The others of each key are put in order on
-    both sides, the other columns first, and compared one by one.
+    both sides, the other columns first. A row with copies takes up as many places as it
+    has surplus copies, so rows are compared where places begin and copies are never written out.
     """
     floats = [f.name for f in per_row.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
     others = [c for c in per_row.columns if c not in (*floats, key, _SRC, _TGT)]
-    order = Window.partitionBy(key).orderBy(*others, *floats)
-
-    def side(more: str, less: str) -> DataFrame:
-        copies = F.explode(F.sequence(F.lit(1), (F.col(more) - F.col(less)).cast("int")))
-        return (per_row.where(F.col(more) > F.col(less)).withColumn(_ROWS, copies)
-                .select(key, F.row_number().over(order).alias(_ROWS), F.struct(*others, *floats).alias(more)))
+    surplus = F.col(_SRC) - F.col(_TGT)
+    earlier = (Window.partitionBy(key).orderBy(*others, *floats)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    place = F.coalesce(F.when(surplus > 0, F.sum(F.greatest(surplus, F.lit(0))).over(earlier))
+                       .otherwise(F.sum(F.greatest(-surplus, F.lit(0))).over(earlier)), F.lit(0))
+    row = F.struct(*others, *floats)
+    until = Window.partitionBy(key).orderBy(_ROWS)  # with all rows that begin at the same place
+    placed = per_row.select(key, place.alias(_ROWS), F.when(surplus > 0, row).alias(_SRC),
+                            F.when(surplus < 0, row).alias(_TGT))
+    pairs = placed.select(key, *(F.last(side, ignorenulls=True).over(until).alias(side) for side in (_SRC, _TGT)))
 
     def alike(c: str) -> Column:
         a, b = F.col(_SRC).getField(c), F.col(_TGT).getField(c)
@@ -50,7 +55,7 @@ def _unlike(per_row: DataFrame, key: str, tolerance: float) -> DataFrame:
     same = F.col(_SRC).isNotNull() & F.col(_TGT).isNotNull()
     for c in (*others, *floats):
         same = same & alike(c)
-    return side(_SRC, _TGT).join(side(_TGT, _SRC), [key, _ROWS], "full").where(~same).select(key).distinct()
+    return pairs.where(~same).select(key).distinct()
 
 
 def side_counts(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -90,7 +95,8 @@ def reconcile(source: DataFrame, target: DataFrame, key: str, *, bags: bool = Fa
         F.max(differs.cast("int")).alias(_DIFFERS))
     if bags and tolerance is not None:
         unlike = _unlike(per_row.where(differs), key, tolerance).withColumn(_ROWS, F.lit(1))
-        per_key = per_key.join(unlike, key, "left").withColumn(_DIFFERS, F.col(_ROWS)).drop(_ROWS)
+        unequal = (F.col("source_rows") != F.col("target_rows")) | F.col(_ROWS).isNotNull()
+        per_key = per_key.join(unlike, key, "left").withColumn(_DIFFERS, unequal.cast("int")).drop(_ROWS)
     status = (F.when(F.col("target_rows") == 0, F.lit(MISSING))
               .when(F.col("source_rows") == 0, F.lit(EXTRA))
               .when(F.col(_DIFFERS) == 1, F.lit(STALE)))
