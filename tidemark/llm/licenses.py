@@ -35,17 +35,41 @@ PHRASES = [
 ]
 # opening words of common licence notices
 NOTICES = [
+    Notice("agpl", "under the terms of the gnu affero general public license as published by the free software "
+           "foundation", "gnu affero general public license"),
     Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification "
            "are permitted provided that the following conditions are met", "source and binary forms"),
+    Notice("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license"),
     Notice("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license",
            "creative commons attribution 4 0"),
+    Notice("cc-by-nc-4.0", "licensed under a creative commons attribution noncommercial 4 0 international license",
+           "creative commons attribution noncommercial 4 0"),
+    Notice("cc-by-nc-sa-4.0", "licensed under a creative commons attribution noncommercial sharealike 4 0 "
+           "international license", "creative commons attribution noncommercial sharealike 4 0"),
+    Notice("cc-by-sa-4.0", "licensed under a creative commons attribution sharealike 4 0 international license",
+           "creative commons attribution sharealike 4 0"),
+    Notice("cc0", "has waived all copyright and related or neighboring rights to",
+           "waived all copyright and related or neighboring rights"),
+    Notice("epl", "this program and the accompanying materials are made available under the terms of the "
+           "eclipse public license", "eclipse public license"),
     Notice("gpl-3.0", "licensed under the gnu general public license version 3",
            "gnu general public license version 3"),
+    Notice("isc", "permission to use copy modify and distribute this software for any purpose with or without fee "
+           "is hereby granted", "for any purpose with or without fee"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without "
+           "fee is hereby granted", "and or distribute this software for any purpose with or without fee"),
+    Notice("lgpl", "under the terms of the gnu lesser general public license as published by the free software "
+           "foundation", "gnu lesser general public license"),
     Notice("mit", "released under the mit license", "mit license"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
            "software and associated documentation files", "permission is hereby granted free of charge"),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain",
+           "free and unencumbered software"),
+    Notice("zlib", "this software is provided as is without any express or implied warranty in no event will the "
+           "authors be held liable for any damages arising from the use of this software",
+           "provided as is without any express or implied warranty"),
 ]
 WORDS_IN_PLACE = 0.8
 PROBES = 3
@@ -155,7 +179,8 @@ def find_licences(docs: DataFrame, *, text: str = "text", phrases: list[Notice]
     Adds ``n_words``, ``phrases`` and ``notices`` (label and first word of each place
     found, in text order) and ``score``, from 0 without any to nearly 1 for a long notice
     of rare words. Words are runs of letters and digits, without case. Null and empty
-    texts have none. Added columns replace input columns of the same name.
+    texts have none. Rows may repeat, and each keeps its other columns; added columns
+    replace input columns of the same name.
     """
     phrases = PHRASES if phrases is None else phrases
     notices = NOTICES if notices is None else notices
