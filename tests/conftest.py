@@ -33,3 +33,13 @@ def data_root():
 def scratch(spark):
     from tidemark.sources import fs
     return fs.fresh_dir(spark, "test")
+
+
+@pytest.fixture
+def only_asked_broadcasts(spark):
+    """Spark broadcasts no small table by itself, so plans show what the library asks for."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)

@@ -82,7 +82,7 @@ def test_discount_gap(spark):
     assert got == [(10, 10.0, 2.5, 7.5)]
 
 
-def test_line_joins_never_shuffle_on_the_product(spark):
+def test_line_joins_never_shuffle_on_the_product(spark, only_asked_broadcasts):
     plan = ln.enrich_lines(*tables(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan

@@ -28,7 +28,7 @@ def test_mark_reads_only_two_columns(spark, data_root):
     assert schema.startswith("struct<order_id:bigint,updated:timestamp_ntz>")
 
 
-def test_enriched_lines_broadcast_the_product_lookup(spark, data_root):
+def test_enriched_lines_broadcast_the_product_lookup(spark, data_root, only_asked_broadcasts):
     cat = jobs.shop_catalog(spark, os.path.join(data_root, "sf0.001"))
     fact = retail.transform_order_details(cat.table("order_details"), cat.table)
     text = plan_text(fact)
@@ -36,7 +36,7 @@ def test_enriched_lines_broadcast_the_product_lookup(spark, data_root):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
 
 
-def test_upsert_broadcasts_bounded_batch_keys(spark, data_root, scratch):
+def test_upsert_broadcasts_bounded_batch_keys(spark, data_root, scratch, only_asked_broadcasts):
     ctx = jobs.warehouse_context(spark, os.path.join(data_root, "sf0.001"), "plan")
     spec = retail.ORDERS
     target = sy.current_target(ctx, spec)
