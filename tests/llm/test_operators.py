@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import (decontamination, licenses, packing, pages, passages, shingles, suffixes, token_files,
                           tokens, toxicity, vectors)
+from tidemark.llm.text import chunks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 BLANK = re.compile(r"[^\x20\x09-\x0D]+")
@@ -216,6 +217,18 @@ def test_tokens_survive_files_and_packing(docs, empty):
                 assert sum(n for _, n in own) <= 64
 
 
+@pytest.mark.parametrize("known_bytes", [0, tokens.KNOWN_BYTES])
+def test_known_pieces_are_those_of_the_tokenizer_in_use(monkeypatch, known_bytes):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", known_bytes)
+    texts = ["Known words, known words.", "", "and new ones: é, 1,000 <|endoftext|> known"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.json", "word_bpe_49k.json"):
+        spec = tokens.read_tokenizer(tokens.tokenizer_path(name))
+        encoder, plain = tokens.Encoder(spec), Tokenizer.from_str(spec)
+        expected = [i for t in texts for i in [*plain.encode(t, add_special_tokens=False).ids, 7]]
+        for chunk in chunks(pa.array(texts)):
+            assert encoder.encode(chunk, 7)[0].tolist() == expected
+
+
 def test_main_text_of_a_page():
     page = ("<body><header><h2>Site</h2></header><nav><a href='a>b'>Menu</a></nav><article><h1>A &amp; B</h1>"
             "<p>One,\n two <b>and</b> three.<p>Short.<div class='comments'>Nice!</div></article><footer>F</footer>")

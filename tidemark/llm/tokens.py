@@ -9,6 +9,7 @@ pieces are looked up instead of encoded again.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from itertools import chain
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import text as tx
 
-MOST_PIECES = 500_000
+KNOWN_BYTES = 32 << 20  # token ids of known pieces that a worker keeps from one task to the next
 _RECENT_BITS = 18
 
 _LETTER = tx.byte_class((0x41, 0x5A), (0x61, 0x7A))
@@ -72,10 +73,37 @@ def _cuts(chunk: tx.Chunk, special: re.Pattern[bytes] | None) -> np.ndarray:
     return np.flatnonzero(cut[:len(chunk.data)])
 
 
+class _Pieces:
+    """Pieces of text by their 64-bit codes, with their token ids."""
+
+    def __init__(self):
+        self.codes = np.empty(0, np.uint64)  # sorted
+        self.slots = np.empty(0, np.int32)
+        self.recent_codes = np.zeros(1 << _RECENT_BITS, np.uint64)
+        self.recent_slots = np.zeros(1 << _RECENT_BITS, np.int32)
+        self.begin = np.zeros(1, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def add(self, codes: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Add pieces that are not known yet, in ascending order of their codes."""
+        slots = np.arange(len(codes), dtype=np.int32) + np.int32(len(self.codes))
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, ids])
+        at = np.searchsorted(self.codes, codes)
+        self.codes, self.slots = np.insert(self.codes, at, codes), np.insert(self.slots, at, slots)
+
+    def size(self) -> int:
+        return self.codes.nbytes + self.slots.nbytes + self.begin.nbytes + self.ids.nbytes
+
+
+_known: dict[bytes, _Pieces] = {}  # of the tokenizer that this process used last
+
+
 class Encoder:
-    """A tokenizer with the token ids of the pieces met so far, ``MOST_PIECES`` at most.
+    """A tokenizer that encodes each piece once and looks it up from then on.
 
-    Each task has its own, so what it knows does not take memory from later tasks.
+    The tokenizer lives as long as its task. Known pieces stay for the worker's next tasks; above
+    ``KNOWN_BYTES`` they are dropped after the chunk and learnt anew.
     """
 
     def __init__(self, spec: str):
@@ -83,44 +111,30 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         special = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len)
         self.special = re.compile(b"|".join(map(re.escape, special[::-1]))) if special else None
-        self._forget()
+        self.name = hashlib.sha256(spec.encode()).digest()
 
     def _forget(self) -> None:
-        self.codes = np.empty(0, np.uint64)  # sorted
-        self.slots = np.empty(0, np.int64)
-        self.recent_codes = np.zeros(1 << _RECENT_BITS, np.uint64)
-        self.recent_slots = np.zeros(1 << _RECENT_BITS, np.int64)
-        self.begin = np.zeros(1, np.int64)
-        self.ids = np.empty(0, np.uint32)
+        _known.clear()
+        _known[self.name] = _Pieces()
 
-    def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-        slots = len(self.begin) - 1 + np.arange(len(codes))
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, ids])
-        at = np.searchsorted(self.codes, codes)
-        self.codes, self.slots = np.insert(self.codes, at, codes), np.insert(self.slots, at, slots)
-
-    def _slots(self, chunk: tx.Chunk, start, end, codes: np.ndarray) -> np.ndarray:
+    def _slots(self, known: _Pieces, chunk: tx.Chunk, start, end, codes: np.ndarray) -> np.ndarray:
         """The slot of every piece: from the table of recent ones, from all known ones, or learnt now."""
         recent = (codes >> np.uint64(64 - _RECENT_BITS)).astype(np.int64)
-        out = self.recent_slots[recent]
-        missed = np.flatnonzero(self.recent_codes[recent] != codes)
+        out = known.recent_slots[recent]
+        missed = np.flatnonzero(known.recent_codes[recent] != codes)
         distinct, example, which = np.unique(codes[missed], return_index=True, return_inverse=True)
         example = missed[example]
-        at = np.searchsorted(self.codes, distinct)
-        new = np.append(self.codes, np.uint64(0))[at] != distinct
-        if len(self.codes) + new.sum() > MOST_PIECES and len(self.codes):
-            self._forget()
-            return self._slots(chunk, start, end, codes)
+        at = np.searchsorted(known.codes, distinct)
+        new = np.append(known.codes, np.uint64(0))[at] != distinct
         if new.any():
             body = chunk.data.tobytes()
             spans = zip(start[example[new]].tolist(), end[example[new]].tolist(), strict=True)
-            self._learn(distinct[new], [body[s:e].decode() for s, e in spans])
-        found = self.slots[np.searchsorted(self.codes, distinct)]
-        self.recent_codes[recent[example]], self.recent_slots[recent[example]] = distinct, found
+            pieces = [body[s:e].decode() for s, e in spans]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            known.add(distinct[new], lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
+        found = known.slots[np.searchsorted(known.codes, distinct)]
+        known.recent_codes[recent[example]], known.recent_slots[recent[example]] = distinct, found
         out[missed] = found[which]
         return out
 
@@ -130,13 +144,18 @@ class Encoder:
         start = _cuts(chunk, self.special)
         end = np.append(start[1:], len(chunk.data))
         codes = tx.span_codes(tx.prefix_codes(chunk.data), start, end)
-        slot = self._slots(chunk, start, end, codes)
+        if self.name not in _known:  # none yet, or those of another tokenizer
+            self._forget()
+        known = _known[self.name]
+        slot = self._slots(known, chunk, start, end, codes)
         first = np.searchsorted(start, chunk.offsets)
-        begin, length = self.begin[slot], self.begin[slot + 1] - self.begin[slot]
+        begin, length = known.begin[slot], known.begin[slot + 1] - known.begin[slot]
         before = np.concatenate([[0], np.cumsum(length)])
         # every row also has its end id, which shifts all rows behind it
         shift = np.repeat(np.arange(rows), np.diff(first))
         out = np.full(before[-1] + rows, end_id, np.uint32)
         source = np.repeat(begin - before[:-1], length) + np.arange(before[-1])
-        out[np.arange(before[-1]) + np.repeat(shift, length)] = self.ids[source]
+        out[np.arange(before[-1]) + np.repeat(shift, length)] = known.ids[source]
+        if known.size() > KNOWN_BYTES:
+            self._forget()
         return out, before[first] + np.arange(rows + 1)
