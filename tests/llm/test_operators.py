@@ -129,9 +129,9 @@ def test_earlier_strings_are_removed(docs, empty, part_suffixes):
 
 def test_an_anchor_of_very_many_suffixes_is_dealt_to_several_merges():
     crowded, chunks = 77, np.random.default_rng(1).integers(0, 1 << 62, 1000).tolist()
-    deal = suffixes.Deal(1_000_000, {crowded: 1_000_000}, 100_000)
+    deal = suffixes.Deal(1_000_000, 1_000_000, 100_000)
     code = np.array([crowded, 5], np.uint64)
-    merges = np.array([deal.merge_of(code, chunk) for chunk in chunks])
+    merges = np.array([deal.merge_of(code, chunk, np.array([crowded]), np.array([1_000_000])) for chunk in chunks])
     assert max(Counter(merges[:, 0].tolist()).values()) < 200
     assert merges[:, 0].min() >= deal.whole > merges[:, 1].max() == merges[:, 1].min()
 

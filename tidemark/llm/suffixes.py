@@ -216,32 +216,34 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 class Deal:
     """Deals suffixes to merges by their anchors, and those of a crowded anchor to several merges.
 
-    ``total`` is the number of suffixes, and ``crowded`` has the number for anchors of very many.
+    ``total`` is the number of suffixes, and ``crowded`` that of suffixes at anchors of very many.
     Merges from number ``whole`` on take crowded anchors only.
     """
 
-    def __init__(self, total: int, crowded: dict[int, int], part_suffixes: int):
-        share = _crowd(part_suffixes)
+    def __init__(self, total: int, crowded: int, part_suffixes: int):
+        self.share = _crowd(part_suffixes)
         self.whole = total // part_suffixes + 1
-        self.merges = self.whole + (sum(crowded.values()) // share + 1 if crowded else 0)
-        self.anchors = np.array(sorted(crowded), np.int64)
-        self.shares = np.array([crowded[x] // share + 1 for x in self.anchors.tolist()], np.uint64)
+        self.merges = self.whole + (crowded // self.share + 1 if crowded else 0)
 
-    def merge_of(self, code: np.ndarray, chunk: int) -> np.ndarray:
-        """The merge for each anchor's code; a chunk of texts uses one of those of a crowded anchor."""
+    def merge_of(self, code: np.ndarray, chunk: int, anchors: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The merge for each anchor's code; a chunk of texts uses one of those of a crowded anchor.
+
+        ``anchors`` are the crowded ones among the codes, with the number of their suffixes.
+        """
         out = (code % np.uint64(self.whole)).astype(np.int64)
-        if len(self.anchors):
+        if len(anchors):
+            anchors, first = np.unique(anchors, return_index=True)
+            shares = (counts[first] // self.share + 1).astype(np.uint64)
             code = code.view(np.int64)
-            at = np.minimum(np.searchsorted(self.anchors, code), len(self.anchors) - 1)
-            dealt = self.anchors[at] == code
-            own = np.uint64(chunk % (1 << 32)) % self.shares[at[dealt]]
+            at = np.minimum(np.searchsorted(anchors, code), len(anchors) - 1)
+            dealt = anchors[at] == code
+            own = np.uint64(chunk % (1 << 32)) % shares[at[dealt]]
             own = tx.mixed(code[dealt].view(np.uint64) + own * np.uint64(_SPREAD))
             out[dealt] = self.whole + (own % np.uint64(self.merges - self.whole)).astype(np.int64)
         return out
 
 
-def _repeated(rows: DataFrame, total: int, crowded: dict[int, int], part_suffixes: int, length: int,
-              seed: int) -> DataFrame:
+def _repeated(rows: DataFrame, total: int, crowded: int, part_suffixes: int, length: int, seed: int) -> DataFrame:
     """Windows that occurred before, as ``doc`` with runs of windows ``low`` to ``high``."""
     deal = Deal(total, crowded, part_suffixes)
 
@@ -263,8 +265,10 @@ def _repeated(rows: DataFrame, total: int, crowded: dict[int, int], part_suffixe
                 places_of = np.stack([keys[row], docs[row], anchor, anchor - low, anchor - high,
                                       high + length - anchor], axis=1)
                 begin = first + anchor
+                many = batch["crowded"].slice(chunk.first_row, len(own)).flatten()
                 part = deal.merge_of(tx.span_codes(tx.prefix_codes(chunk.data), begin, begin + seed),
-                                     int(docs[chunk.first_row]))
+                                     int(docs[chunk.first_row]), many.field("anchor").to_numpy(),
+                                     many.field("count").to_numpy())
                 tagged = [(p, x, n) for p, x, n in zip(part.tolist(), strings, places_of[:, 5].tolist(), strict=True)]
                 order = sorted(range(len(tagged)), key=tagged.__getitem__)
                 group = np.cumsum([0, *(tagged[i] != tagged[j] for i, j in zip(order[1:], order, strict=False))])
@@ -331,7 +335,7 @@ def _repeated(rows: DataFrame, total: int, crowded: dict[int, int], part_suffixe
                                        part["group"][0].as_py() >= deal.whole)
 
     found = (rows.select(F.coalesce(F.col("key").cast("long"), F.lit(_LAST)).alias("order"), "doc", "text",
-                         "places")
+                         "places", "crowded")
              .mapInArrow(sort, "group long, shared binary, rest binary, lengths binary, places binary, "
                          "spans array<struct<doc: long, low: long, high: long>>")
              .repartition(deal.merges, "group").sortWithinPartitions("group")
@@ -373,9 +377,16 @@ def without_earlier_strings(docs: DataFrame, *, key: str = "doc_id", text: str =
     repeated = saved(repeated_stretches(rows, lambda chunk: (
         stretches(tx.prefix_codes(chunk.data), chunk.offsets, length, seed), chunk.offsets)), "repeats")
     total = repeated.agg(F.sum(F.size("places"))).first()[0] or 0
-    crowded = dict(repeated.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
-                   .where(F.col("count") > _crowd(part_suffixes)).collect())
+    many = saved(repeated.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+                 .where(F.col("count") > _crowd(part_suffixes)), "crowded")
+    crowded = many.agg(F.sum("count")).first()[0] or 0
     some = with_finds(rows, repeated.select("doc", "places"))
+    if crowded:  # each text comes with those of its anchors that are crowded
+        own = (repeated.select("doc", F.explode(F.array_distinct("anchors")).alias("anchor")).join(many, "anchor")
+               .groupBy("doc").agg(F.collect_list(F.struct("anchor", "count")).alias("crowded")))
+        some = with_finds(some, own, "left")
+    else:
+        some = some.withColumn("crowded", F.lit(None).cast("array<struct<anchor: long, count: long>>"))
     found = saved(_repeated(some, total, crowded, part_suffixes, length, seed).groupBy("doc").agg(
         F.collect_list(F.struct("low", "high")).alias("runs")), "runs")
 
