@@ -8,10 +8,13 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.llm import search
 from tidemark.llm.queries import documents_for_items
+from tidemark.llm.repeats import saved
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -58,6 +61,25 @@ def test_search_finds_the_best_of_all_documents(spark, range_bytes):
     assert search.search(empty, n, asked).count() == search.search(index, 300, asked.limit(0)).count() == 0
 
 
+def test_tasks_hold_one_range_of_the_index_at_a_time(spark, monkeypatch):
+    texts = [" ".join(map(str, range(i * 200_000, (i + 1) * 200_000))) for i in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    index, n = search.build_index(docs, range_bytes=1 << 20)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    assert [(m.num_rows, m.num_row_groups) for m in files] == [(4, 4)]
+
+    def rows_at_once(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    seen = []
+    monkeypatch.setattr(search, "saved", lambda df, *a, **k: seen.append(k) or saved(df, *a, **k))
+    asked = spark.createDataFrame([(1, "7 700000")], "item_id int, text string")
+    assert {r.doc_id for r in search.search(index, n, asked).collect()} == {0, 3}
+    sizes = saved(spark.range(4).coalesce(1).mapInArrow(rows_at_once, "n long"), "sizes", **seen[-1])
+    assert [r.n for r in sizes.collect()] == [1] * 4
+
+
 def test_a_tree_keeps_all_entries():
     rng = np.random.default_rng(4)
     for rows, columns, n in ((1, 1, 1), (9, 3, 20), (5000, 40, 900), (20, 7000, 900)):

@@ -9,18 +9,20 @@ Only stretches whose anchor occurs twice can hold repeated windows; the others a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as tx
 from tidemark.sources.fs import fresh_dir
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BROADCAST_ROWS = 2_000_000
 _SMALL_CHUNK = 1 << 18  # keeps the arrays of a chunk in the processor's cache
 
@@ -62,19 +64,34 @@ def stretches(prefix: np.ndarray, first: np.ndarray, length: int, seed: int) ->
     return Stretches(row[new], start[new], start[last], anchor[new], codes[anchor[new]])
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def settings(spark: SparkSession, wanted: Mapping[str, str | int]) -> Iterator[None]:
+    """Hold some of the session's settings for a while."""
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def saved(df: DataFrame, name: str, *, options: Mapping[str, int] | None = None,
+          batch_rows: int | None = None) -> DataFrame:
     """``df`` written once as a table in the shared checkpoint folder, and read from there.
 
     The shuffle files of the write are removed when it ends, as nothing reads them again.
+    ``options`` are for the Parquet writer. Python functions on the way get at most
+    ``batch_rows`` rows at once, which bounds the memory that very large rows take.
     """
     spark = df.sparkSession
     path = f"{fresh_dir(spark, name)}/{uuid.uuid4().hex[:8]}"
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEAN_UP, before)
+    with settings(spark, {_CLEAN_UP: "true"} | ({BATCH_ROWS: batch_rows} if batch_rows else {})):
+        df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as tx
-from tidemark.llm.repeats import saved
+from tidemark.llm.repeats import BATCH_ROWS, saved, settings
 
 RANKED_SEARCH_SQL = r"""
 WITH asked AS (
@@ -50,8 +50,11 @@ QUALIFY rank <= 10
 
 RANGE_BYTES = 16 << 20
 BLOCK_TERMS = 100_000
+_TEXTS = 1000  # texts that a task gets at once
 _SIDE = 3  # the smallest cells have 2 ** 3 rows and columns
 _OPENED = 64  # ranges that a search opens at once
+# a row group may end after any row, not only after the 100 that Parquet's writer waits for
+_ROW_GROUPS = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 _BITS = np.array([bin(x).count("1") for x in range(16)], np.uint8)
 
 
@@ -70,6 +73,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def impact(tf: np.ndarray, n: np.ndarray, documents: int, terms: int) -> np.ndarray:
     """What ``tf`` occurrences in a text of ``n`` terms are worth: up to a million, less in long texts."""
     length = 10 + (90 * n * documents) // max(terms, 1)
+    tf = tf.astype(np.int64)
     return (1_000_000_000 * tf) // (1000 * tf + 8 * length)
 
 
@@ -127,23 +131,23 @@ class Grid:
     """A tree ready for searches; the cell after the last stands for all empty ones."""
 
     def __init__(self, tree: Tree):
-        self.levels, self.places = tree.levels, tree.places.astype(np.int64)
-        self.values = tree.values.astype(np.float64)
-        count = _BITS[tree.children].astype(np.int64)
+        self.levels, self.places, self.values = tree.levels, tree.places, tree.values
+        count = _BITS[tree.children]
         inner, cells = len(tree.children), len(tree.less)
         self.empty = cells
-        self.children = np.append(tree.children, np.zeros(cells + 1 - inner, np.uint8)).astype(np.int64)
-        self.first = np.full(cells + 1, cells)
-        self.first[:inner] = 1 + np.cumsum(count) - count
-        self.most = np.append(-tree.less.astype(np.float64), 0)
+        self.children = np.append(tree.children, np.zeros(cells + 1 - inner, np.uint8))
+        self.first = np.full(cells + 1, cells, np.int32)
+        self.first[:inner] = 1 + np.cumsum(count, dtype=np.int32) - count
+        self.most = np.append(-tree.less, np.int32(0))
         start, stop = 0, 1
         for _ in range(tree.levels):
             after = stop + int(count[start:stop].sum())
             self.most[stop:after] += np.repeat(self.most[start:stop], count[start:stop])
             start, stop = stop, after
         self.leaves = start
-        ends = np.cumsum(tree.sizes, dtype=np.int64)
-        self.begin = np.concatenate([[0], ends, ends[-1:]])  # the empty cell has no entries
+        self.begin = np.zeros(len(tree.sizes) + 2, np.int32)
+        np.cumsum(tree.sizes, out=self.begin[1:-1])
+        self.begin[-1] = self.begin[-2]  # the empty cell has no entries
 
     def _open(self, cells: np.ndarray, row: np.ndarray, right: int) -> np.ndarray:
         """The left or right part of each cell in the half where its row is."""
@@ -159,7 +163,7 @@ class Grid:
         begin, size = self.begin[at].ravel(), (self.begin[at + 1] - self.begin[at]).ravel()
         entry = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
         which = np.repeat(np.arange(cells.size), size)
-        place, term = self.places[entry], which % len(rows)
+        place, term = self.places[entry].astype(np.int64), which % len(rows)
         own = place >> _SIDE == rows[term] & 7
         place, which, term, entry = place[own], which[own], term[own], entry[own]
         score = np.bincount((which // len(rows)) * 8 + (place & 7), weights[term] * self.values[entry],
@@ -204,15 +208,35 @@ class Grid:
         return columns, scores
 
 
+class Counts(NamedTuple):
+    """How often terms occur in some texts of ``n`` terms: term ``codes[term]`` is ``tf`` times in text ``text``."""
+
+    n: np.ndarray
+    codes: np.ndarray
+    term: np.ndarray
+    text: np.ndarray
+    tf: np.ndarray
+
+
+def _counted(w: tx.Words) -> Counts:
+    n = np.diff(w.first)
+    codes, term = np.unique(w.code, return_inverse=True)
+    cell, tf = np.unique(np.repeat(np.arange(len(n)), n) * len(codes) + term, return_counts=True)
+    text, term = np.divmod(cell, len(codes))
+    return Counts(n, codes, term.astype(np.int32), text.astype(np.int32), tf.astype(np.int32))
+
+
 def build_index(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                 range_bytes: int = RANGE_BYTES) -> tuple[DataFrame, int]:
     """The index of all texts, a row for each range of documents, and the number of texts with terms.
 
     Terms are runs of letters and digits, without case; null texts have none. A range is
-    about ``range_bytes`` of neighbouring rows. The index is written to the shared folder.
+    about ``range_bytes`` of neighbouring rows. The index is written to the shared folder,
+    a large range as a row group of its own, as readers hold a whole group in memory.
     """
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
-    total = rows.select("text").mapInArrow(_sizes, "n long, terms long").agg(F.sum("n"), F.sum("terms")).first()
+    with settings(docs.sparkSession, {BATCH_ROWS: _TEXTS}):
+        total = rows.select("text").mapInArrow(_sizes, "n long, terms long").agg(F.sum("n"), F.sum("terms")).first()
     documents, terms = total[0] or 0, total[1] or 0
     key_type = rows.schema["key"].dataType.simpleString()
 
@@ -221,19 +245,22 @@ def build_index(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
         def ready() -> pa.RecordBatch:
             names = pa.concat_arrays(keys)
-            n = np.concatenate([x for x, _ in parts])
-            codes, row = np.unique(np.concatenate([x for _, x in parts]), return_inverse=True)
+            n = np.concatenate([x.n for x in parts])
+            codes = np.unique(np.concatenate([x.codes for x in parts]))
+            row = np.concatenate([np.searchsorted(codes, x.codes).astype(np.int32)[x.term] for x in parts])
+            first = np.cumsum([0, *(len(x.n) for x in parts)])
             # columns in the order of keys, so that the first of equal documents has the smallest key
             order = pa.compute.sort_indices(names).to_numpy()
-            place = np.empty(len(order), np.int64)
+            place = np.empty(len(order), np.int32)
             place[order] = np.arange(len(order))
-            cell, tf = np.unique(row * len(n) + np.repeat(place, n), return_counts=True)
-            row, column = np.divmod(cell, len(n))
+            column = np.concatenate([place[i + x.text] for i, x in zip(first, parts, strict=False)])
+            tf = np.concatenate([x.tf for x in parts])
+            parts.clear()
             df = np.bincount(row, minlength=len(codes))
             common = np.argsort(df, kind="stable")  # rare terms share cells with rare ones
-            rank = np.empty(len(df), np.int64)
+            rank = np.empty(len(df), np.int32)
             rank[common] = np.arange(len(df))
-            tree = plant(rank[row], column, impact(tf, n[order][column], documents, terms))
+            tree = plant(rank[row], column, impact(tf, n[order][column], documents, terms).astype(np.int32))
             return pa.RecordBatch.from_arrays(
                 [pa.array([names.take(pa.array(order)).to_pylist()], pa.list_(names.type)),
                  pa.array([codes[common].view(np.int64)], pa.list_(pa.int64())),
@@ -245,18 +272,20 @@ def build_index(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             for chunk in tx.chunks(batch["text"], min(range_bytes, tx.CHUNK_BYTES)):
                 w = _terms(chunk)
                 if len(w.code):
-                    keys.append(batch["key"].slice(chunk.first_row, len(chunk.offsets) - 1))
-                    parts.append((np.diff(w.first), w.code))
+                    # copied, as a slice keeps the texts of its batch in memory
+                    keys.append(batch["key"].take(pa.array(np.arange(len(chunk.offsets) - 1) + chunk.first_row)))
+                    parts.append(_counted(w))
                     size += len(chunk.data)
                 if size >= range_bytes:
                     yield ready()
                     keys, parts, size = [], [], 0
+                    pa.default_memory_pool().release_unused()
         if size:
             yield ready()
 
     index = rows.mapInArrow(build, f"keys array<{key_type}>, codes array<long>, df array<long>, levels long, "
                             + ", ".join(f"{x} binary" for x in Tree._fields[1:]))
-    return saved(index, "search-index"), documents
+    return saved(index, "search-index", options=_ROW_GROUPS, batch_rows=_TEXTS), documents
 
 
 def _weighted(index: DataFrame, documents: int, queries: DataFrame, block_terms: int) -> DataFrame:
@@ -298,41 +327,46 @@ def search(index: DataFrame, documents: int, queries: DataFrame, *, key: str = "
     blocks = _weighted(index, documents, asked, block_terms)
     kinds = [asked.schema["query"].dataType.simpleString(), index.schema["keys"].dataType.elementType.simpleString()]
 
+    def look(part: pa.RecordBatch, best: dict) -> list[pa.DataType]:
+        """Take the results of one range into the ``best`` so far; in a function, so that its arrays go at the end."""
+        codes = part["codes"].flatten().to_numpy()
+        kind = (np.uint8, np.int32, np.uint8, np.uint8, np.int32)
+        grid = Grid(Tree(part["levels"][0].as_py(), *(np.frombuffer(part[x][0].as_buffer(), t) for x, t in zip(
+            Tree._fields[1:], kind, strict=True))))
+        by_code = np.argsort(codes)
+        keys, asked = part["keys"].flatten(), part["queries"].flatten()
+        for query, terms, weights in zip(asked.field("query").to_pylist(), asked.field("codes"),
+                                         asked.field("weights"), strict=True):
+            terms, weights = terms.values.to_numpy(), weights.values.to_numpy()
+            at = np.minimum(np.searchsorted(codes, terms, sorter=by_code), len(codes) - 1)
+            known = codes[by_code[at]] == terms
+            if not known.any():
+                continue
+            so_far = best.setdefault(query, [])
+            columns, scores = grid.best(by_code[at][known], weights[known], k,
+                                        -so_far[-1][0] if len(so_far) == k else 0)
+            names = keys.take(pa.array(columns)).to_pylist()
+            so_far += [(-int(s), name is None, name) for s, name in zip(scores.tolist(), names, strict=True)]
+            so_far.sort(key=lambda x: x if not x[1] else x[:2])
+            del so_far[k:]
+        return [asked.field("query").type, keys.type, pa.int64()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict = {}
         types: list[pa.DataType] = []
         for batch in batches:
             for i in range(batch.num_rows):
-                *arrays, queries = (batch[x].slice(i, 1) for x in ("codes", *Tree._fields, "queries"))
-                codes = arrays[0].flatten().to_numpy()
-                kind = (np.uint8, np.int32, np.uint8, np.uint8, np.int32)
-                grid = Grid(Tree(arrays[1][0].as_py(), *(np.frombuffer(x[0].as_buffer(), t) for x, t in zip(
-                    arrays[2:], kind, strict=True))))
-                by_code = np.argsort(codes)
-                keys = batch["keys"].slice(i, 1).flatten()
-                asked = queries.flatten()
-                types = [asked.field("query").type, keys.type, pa.int64()]
-                for query, terms, weights in zip(asked.field("query").to_pylist(), asked.field("codes"),
-                                                 asked.field("weights"), strict=True):
-                    terms, weights = terms.values.to_numpy(), weights.values.to_numpy()
-                    at = np.minimum(np.searchsorted(codes, terms, sorter=by_code), len(codes) - 1)
-                    known = codes[by_code[at]] == terms
-                    if not known.any():
-                        continue
-                    so_far = best.setdefault(query, [])
-                    columns, scores = grid.best(by_code[at][known], weights[known], k,
-                                                -so_far[-1][0] if len(so_far) == k else 0)
-                    names = keys.take(pa.array(columns)).to_pylist()
-                    so_far += [(-int(s), name is None, name) for s, name in zip(scores.tolist(), names, strict=True)]
-                    so_far.sort(key=lambda x: x if not x[1] else x[:2])
-                    del so_far[k:]
+                types = look(batch.slice(i, 1), best)
+            del batch  # before the next one is read
+            pa.default_memory_pool().release_unused()
         rows = [(query, x[2], -x[0]) for query, found in best.items() for x in found]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows, strict=True), types, strict=True)], ["query", "doc", "score"])
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc"))
-    return (index.drop("df").crossJoin(blocks.select("queries"))  # every range, for each block of queries
-            .mapInArrow(run, f"query {kinds[0]}, doc {kinds[1]}, score long")
+    found = (index.drop("df").crossJoin(blocks.select("queries"))  # every range, for each block of queries
+             .mapInArrow(run, f"query {kinds[0]}, doc {kinds[1]}, score long"))
+    return (saved(found, "ranked", batch_rows=1)  # a range is large enough to be a batch
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("query").alias(key), "rank", F.col("doc").alias(doc_key), "score"))
