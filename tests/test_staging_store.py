@@ -1,6 +1,7 @@
 """CSV staging round trips and the all-or-nothing target store."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -168,3 +169,17 @@ def test_compact_adopts_an_existing_table_with_stats(spark, scratch):
     v = store.compact("t", "adopt", stats_columns=["k"])
     assert store.entry_stats(v) == {"rows": 3, "max": {"k": 9}}
     assert store.maxima("t", ["k"]) == (3, {"k": 9})
+
+
+def test_listing_a_long_history_takes_no_more_calls(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    client = spark.sparkContext._gateway._gateway_client
+    calls, counts = [], []
+    monkeypatch.setattr(client, "send_command", lambda *a, f=client.send_command, **k: calls.append(a) or f(*a, **k))
+    for name, entries in (("short", 3), ("long", 300)):
+        for i in range(entries):
+            os.makedirs(f"{scratch}/{name}/a{i + 1:08d}-run")
+        calls.clear()
+        assert [v.number for v in store._entries(name)] == list(range(1, entries + 1))
+        counts.append(sum(not a[0].startswith("m\n") for a in calls))  # without the release of old objects
+    assert counts[0] == counts[1]
