@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tidemark.llm import linking
+from tidemark.llm.repeats import settings
 
 
 @pytest.fixture(params=[1, 1000])
@@ -45,3 +46,21 @@ def test_components_of_stars_chains_and_cycles(spark, large_group):
 
 def test_no_edges_make_no_components(spark):
     assert linking.components(spark.createDataFrame([], "node long, neighbour long")).count() == 0
+
+
+def test_rounds_on_a_small_graph_store_few_files(spark, monkeypatch):
+    files = []
+
+    def counted(df, freeze=linking.freeze):
+        out = freeze(df)
+        files.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(linking, "freeze", counted)
+    cores = spark.sparkContext.defaultParallelism
+    wanted = {"spark.sql.shuffle.partitions": 5 * cores, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, wanted):
+        chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "node long, neighbour long")
+        found = linking.components(chain).collect()
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(41)]
+    assert len(files) > 3 and max(files[1:]) <= cores

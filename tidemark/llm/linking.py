@@ -22,6 +22,7 @@ from tidemark.sources.fs import freeze
 BLOCK_ITEMS = 1024
 LARGE_GROUP = 1000
 MOST_LARGE_GROUPS = 1000
+PART_EDGES = 100_000  # edges that a file of a stored graph holds at least, if there are more files than cores
 
 
 def join_groups(rows: DataFrame, known: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -142,9 +143,12 @@ def components(edges: DataFrame) -> DataFrame:
     A component is named by its smallest node; nodes without edges are not in the result.
     Each round points every node's neighbours at the smallest of them, first the larger
     ones and then the smaller ones, until all edges of a component meet in one node. The
-    number of rounds grows with the logarithm of the graph's size.
+    number of rounds grows with the logarithm of the graph's size. What a round stores has
+    as many files as its edges need, as each file costs more than a few edges.
     """
-    def half(found: DataFrame, larger: bool) -> DataFrame:
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+
+    def half(found: DataFrame, larger: bool, files: int) -> DataFrame:
         both = found.union(found.select("neighbour", "node")) if larger else found
         least = both.groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("size")) \
             .withColumn("least", F.least("node", "least"))
@@ -153,7 +157,8 @@ def components(edges: DataFrame) -> DataFrame:
             moved = moved.where("neighbour > node").select(F.col("neighbour").alias("node"), "least")
         else:
             moved = moved.select(F.col("neighbour").alias("node"), "least").union(least.select("node", "least"))
-        return freeze(moved.where("node != least").select("node", F.col("least").alias("neighbour")).distinct())
+        moved = moved.where("node != least").select("node", F.col("least").alias("neighbour")).distinct()
+        return freeze(moved.coalesce(files))
 
     def state(found: DataFrame):
         return found.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "neighbour"))).first()
@@ -162,7 +167,8 @@ def components(edges: DataFrame) -> DataFrame:
                                                            F.least("node", "neighbour").alias("neighbour")).distinct())
     before, now = None, state(found)
     while now != before:
-        found = half(half(found, larger=True), larger=False)
+        files = max(now[0] // PART_EDGES, cores)
+        found = half(half(found, larger=True, files=files), larger=False, files=files)
         before, now = now, state(found)
     roots = found.select(F.col("neighbour").alias("node")).distinct().withColumn("neighbour", F.col("node"))
     return found.union(roots).withColumnRenamed("neighbour", "component")
